@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.columns import ARM, ITEM, MEASURES, STATUS_OK, UNIT
+from cohortlab.columns import ARM, ITEM, MEASURES, RESPONSE_COLUMNS, STATUS_OK, UNIT
 from cohortlab.functions.answers import parse_replies
 
 INGEST_COLUMNS = (UNIT, ITEM, ARM) + MEASURES + ("status", "attempts")
@@ -113,3 +113,23 @@ def first_k_files(archive: DataFrame, k: int = 2) -> DataFrame:
     return records.select(
         position.alias("position"), "file_name", UNIT, ITEM, "system_prompt", "task_prompt", "raw_response"
     )
+
+
+def merge_answers(stored: DataFrame, new: DataFrame, retry_failed: bool = False) -> DataFrame:
+    """Stored answer rows plus the new row of every pair not stored yet, aligned by column name.
+
+    Stored rows are kept unchanged, repeats included.  With ``retry_failed``,
+    a pair whose stored rows are all empty (every measure null) and whose new
+    row is answered has its stored rows replaced by the new row.  Pair keys
+    are reduced once (one shuffle) and reused for every anti- and semi-join.
+    """
+    cols = list(RESPONSE_COLUMNS)
+    has_answer = F.greatest(*[F.col(m).isNotNull() for m in MEASURES])
+    stored_pairs = stored.groupBy(UNIT, ITEM).agg(F.max(has_answer).alias("_answered"))
+    fresh = new.join(stored_pairs.select(UNIT, ITEM), [UNIT, ITEM], "left_anti").select(*cols)
+    if not retry_failed:
+        return stored.select(*cols).unionByName(fresh)
+    failed_pairs = stored_pairs.where(~F.col("_answered")).select(UNIT, ITEM)
+    retried = new.where(F.col("status") == "ok").join(failed_pairs, [UNIT, ITEM], "left_semi")
+    kept = stored.join(retried.select(UNIT, ITEM), [UNIT, ITEM], "left_anti")
+    return kept.select(*cols).unionByName(fresh).unionByName(retried.select(*cols))

@@ -55,8 +55,9 @@ def commit_table(df: DataFrame, table: str, fmt: str = "parquet", partition_by:
     finally:
         out.close()
     ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(root.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    ctx.rename(tmp, jvm.org.apache.hadoop.fs.Path(root, POINTER), [overwrite])
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    ctx.rename(tmp, jvm.org.apache.hadoop.fs.Path(root, POINTER), options)
     return target
 
 
