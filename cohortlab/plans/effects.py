@@ -129,3 +129,29 @@ def subgroup_effects_unit_level(spark: SparkSession, data_dir: str) -> DataFrame
     )
     long = _dimension_rows(means, SUBGROUP_DIMENSIONS, [ARM, "wtp"])
     return _subgroup_output(with_tests(min_per_arm(arm_moments(long, "wtp", by=["dimension", "level"]))))
+
+
+BOOTSTRAP_REPLICATES = 1000
+BOOTSTRAP_SEED = 42
+
+
+def _arm_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlab.columns import CONTROL, TREATMENT
+
+    return _frame(spark, data_dir, covariates=()).where(F.col(ARM).isin(TREATMENT, CONTROL))
+
+
+def bootstrap_arm_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean wtp per arm with a seeded 95% percentile bootstrap interval (1,000 replicates)."""
+    from cohortlab.operators.bootstrap import bootstrap_mean_ci
+
+    out = bootstrap_mean_ci(_arm_frame(spark, data_dir), "wtp", [ARM], BOOTSTRAP_REPLICATES, BOOTSTRAP_SEED)
+    return out.select(F.col(ARM).alias("condition"), "n", "mean", "ci_low", "ci_high")
+
+
+def bootstrap_item_arm_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean wtp per product and arm with a seeded 95% percentile bootstrap interval."""
+    from cohortlab.operators.bootstrap import bootstrap_mean_ci
+
+    out = bootstrap_mean_ci(_arm_frame(spark, data_dir), "wtp", [ITEM, ARM], BOOTSTRAP_REPLICATES, BOOTSTRAP_SEED)
+    return out.select(ITEM, F.col(ARM).alias("condition"), "n", "mean", "ci_low", "ci_high")
