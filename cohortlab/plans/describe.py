@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.columns import ARM, CONTROL, MEASURES, TREATMENT, UNIT
+from cohortlab.functions import sql
 from cohortlab.operators import describe as D
 from cohortlab.operators.frame import derive_columns, join_profiles
 from cohortlab.sources import tables
@@ -90,3 +91,68 @@ def arm_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("assigned", "recorded")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(UNIT).alias("units"))
     )
+
+
+# Reference SQL (DuckDB, over views named after the study tables) stating each job's result.
+
+SAMPLE_SIZES_SQL = """
+SELECT 'arm' AS scope, condition, count(*) AS rows, count(DISTINCT participant_id) AS units,
+       count(DISTINCT product_id) AS products
+FROM responses GROUP BY condition
+UNION ALL
+SELECT 'all', NULL, count(*), count(DISTINCT participant_id), count(DISTINCT product_id) FROM responses
+"""
+
+PROFILE_VALUE_COUNTS_SQL = """
+WITH long AS (
+  SELECT 'gender' AS "column", gender AS level FROM participants
+  UNION ALL SELECT 'education', education FROM participants
+  UNION ALL SELECT 'employment', employment FROM participants
+  UNION ALL SELECT 'relationship_status', relationship_status FROM participants
+  UNION ALL SELECT 'condition', condition FROM participants
+), c AS (SELECT "column", level, count(*) AS n FROM long WHERE level IS NOT NULL GROUP BY "column", level)
+SELECT "column", level, n, (row_number() OVER (PARTITION BY "column" ORDER BY n DESC, level ASC))::INTEGER AS rank FROM c
+"""
+
+PROFILE_NUMERIC_SUMMARY_SQL = """
+SELECT 'age' AS "column", count(age) AS n, avg(age) AS mean, stddev_samp(age) AS sd, min(age)::DOUBLE AS min,
+       max(age)::DOUBLE AS max, median(age)::DOUBLE AS median FROM participants
+UNION ALL
+SELECT 'income', count(income), avg(income), stddev_samp(income), min(income)::DOUBLE, max(income)::DOUBLE,
+       median(income)::DOUBLE FROM participants
+"""
+
+ARM_MEANS_SQL = "SELECT condition, measure, count(v) AS n, avg(v) AS mean FROM (\n" + "\nUNION ALL ".join(
+    f"SELECT condition, '{m}' AS measure, {m}::DOUBLE AS v FROM responses" for m in MEASURES
+) + "\n) GROUP BY condition, measure"
+
+ATTENTION_PASS_RATE_SQL = """
+SELECT passed, n, passed::DOUBLE / NULLIF(n, 0) AS rate FROM (
+  SELECT count(*) FILTER (WHERE r.attention_check = s.correct) AS passed, count(*) AS n
+  FROM responses r, (SELECT attention_check.correct_answer AS correct FROM study_specs) s)
+"""
+
+ARM_DESCRIPTIVES_SQL = f"""
+WITH {sql.FRAME_CTE}
+SELECT condition, avg(wtp) AS wtp_mean, stddev_samp(wtp) AS wtp_sd,
+       avg(purchase_intention) AS purchase_intention_mean, avg(appeal_composite) AS appeal_composite_mean,
+       count(*) AS rows
+FROM frame WHERE condition IN ('loneliness', 'control') GROUP BY condition
+"""
+
+COHORT_DESCRIPTION_SQL = """
+SELECT *, format('{:,.0f}', income_median) AS income_median_text FROM (
+  SELECT count(*) AS n, count(*) FILTER (WHERE condition = 'loneliness') AS n_treat,
+         count(*) FILTER (WHERE condition = 'control') AS n_control,
+         avg(age) AS age_mean, stddev_samp(age) AS age_sd, min(age) AS age_min, max(age) AS age_max,
+         count(*) FILTER (WHERE gender = 'male') AS n_male, count(*) FILTER (WHERE gender = 'female') AS n_female,
+         count(*) FILTER (WHERE gender = 'non-binary') AS n_nonbinary,
+         avg(income) AS income_mean, median(income)::DOUBLE AS income_median
+  FROM participants)
+"""
+
+ARM_AGREEMENT_SQL = """
+SELECT p.condition AS assigned, r.condition AS recorded, count(*) AS rows, count(DISTINCT r.participant_id) AS units
+FROM responses r JOIN participants p ON p.participant_id = r.participant_id
+GROUP BY p.condition, r.condition
+"""

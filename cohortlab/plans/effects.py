@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.columns import ARM, ITEM, UNIT
+from cohortlab.functions import sql
 from cohortlab.functions.text import format_p_value, round_stat, significance_stars
 from cohortlab.operators.frame import analysis_frame, derive_columns, join_profiles, unit_means
 from cohortlab.operators.twosample import TEST_COLUMNS, arm_moments, min_per_arm, with_tests
@@ -155,3 +156,100 @@ def bootstrap_item_arm_ci(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = bootstrap_mean_ci(_arm_frame(spark, data_dir), "wtp", [ITEM, ARM], BOOTSTRAP_REPLICATES, BOOTSTRAP_SEED)
     return out.select(ITEM, F.col(ARM).alias("condition"), "n", "mean", "ci_low", "ci_high")
+
+
+# Reference SQL (DuckDB, over views named after the study tables) stating each job's result.
+
+_TESTS = sql.test_columns()
+_PRODUCT_NAMES = """names AS (
+  SELECT product_id, product_name FROM (
+    SELECT p.product_id AS product_id, p.product_name AS product_name,
+           row_number() OVER (PARTITION BY p.product_id ORDER BY pos DESC) AS rn
+    FROM (SELECT unnest(products) AS p, unnest(generate_series(1, len(products))) AS pos FROM study_specs))
+  WHERE rn = 1 AND product_id IS NOT NULL)"""
+
+BUILD_ANALYSIS_FRAME_SQL = f"""
+WITH {sql.FRAME_CTE}, {_PRODUCT_NAMES}
+SELECT f.participant_id, f.product_id, f.condition, mc_lonely, mc_disconnected, mc_isolated, wtp, purchase_intention,
+       appeal_1, appeal_2, appeal_3, attention_check, med_nostalgia, med_comfort, med_surrogate,
+       age, gender, income, education, employment, relationship_status, n.product_name, appeal_composite, mc_composite,
+       (f.condition IS NOT DISTINCT FROM 'loneliness')::INTEGER AS condition_code, age_group, income_group
+FROM frame f LEFT JOIN names n ON n.product_id = f.product_id
+"""
+
+UNIT_MEANS_SQL = f"""
+WITH {sql.FRAME_CTE}
+SELECT participant_id, condition, count(*) AS rows, avg(wtp) AS wtp, avg(purchase_intention) AS purchase_intention,
+       avg(appeal_composite) AS appeal_composite, avg(mc_composite) AS mc_composite,
+       avg(med_nostalgia) AS med_nostalgia, avg(med_comfort) AS med_comfort, avg(med_surrogate) AS med_surrogate
+FROM frame WHERE participant_id IS NOT NULL GROUP BY participant_id, condition
+"""
+
+PRIMARY_EFFECT_SQL = f"""
+WITH {sql.FRAME_CTE},
+um AS (SELECT participant_id, condition, avg(wtp) AS y FROM frame GROUP BY participant_id, condition),
+{sql.two_sample('um', 'y')}
+SELECT {_TESTS},
+       (mean_treat - mean_control) - 1.96 * sqrt(var_treat / NULLIF(n_treat, 0) + var_control / NULLIF(n_control, 0)) AS ci_low,
+       (mean_treat - mean_control) + 1.96 * sqrt(var_treat / NULLIF(n_treat, 0) + var_control / NULLIF(n_control, 0)) AS ci_high
+FROM res
+"""
+
+MANIPULATION_CHECK_SQL = f"""
+WITH {sql.FRAME_CTE},
+um AS (SELECT participant_id, condition, avg(mc_composite) AS y FROM frame GROUP BY participant_id, condition),
+{sql.two_sample('um', 'y')}
+SELECT {_TESTS} FROM res
+"""
+
+MULTI_OUTCOME_EFFECTS_SQL = f"""
+WITH {sql.FRAME_CTE},
+um AS (SELECT participant_id, condition, avg(purchase_intention) AS pi, avg(appeal_composite) AS ac
+       FROM frame GROUP BY participant_id, condition),
+long AS (SELECT 'purchase_intention' AS outcome, condition, pi AS y FROM um
+         UNION ALL SELECT 'appeal_composite', condition, ac FROM um),
+{sql.two_sample('long', 'y', ('outcome',))}
+SELECT outcome, {_TESTS} FROM res
+"""
+
+PER_ITEM_EFFECTS_SQL = f"""
+WITH {sql.FRAME_CTE}, {_PRODUCT_NAMES},
+{sql.two_sample('frame', 'wtp', ('product_id',), min_n=2)}
+SELECT res.product_id, n.product_name, {sql.test_columns('res.')} FROM res LEFT JOIN names n ON n.product_id = res.product_id
+"""
+
+PER_ITEM_EFFECT_LABELS_SQL = f"""
+WITH {sql.FRAME_CTE},
+{sql.two_sample('frame', 'wtp', ('product_id',), min_n=2)}
+SELECT product_id, round_even(mean_treat * 100, 0) / 100 AS mean_treat, round_even(mean_control * 100, 0) / 100 AS mean_control,
+       round_even(t * 1000, 0) / 1000 AS t, round_even(p * 1000000, 0) / 1000000 AS p,
+       CASE WHEN p IS NULL THEN NULL WHEN p < 0.001 THEN 'p < .001' ELSE 'p = ' || format('{{:.3f}}', p) END AS p_text,
+       CASE WHEN p IS NULL THEN NULL WHEN p < 0.001 THEN '***' WHEN p < 0.01 THEN '**' WHEN p < 0.05 THEN '*'
+            ELSE '(ns)' END AS stars
+FROM res
+"""
+
+_SUBGROUP_LONG = """long AS (
+  SELECT 'gender' AS dimension, gender AS level, condition, y FROM src
+  UNION ALL SELECT 'age_group', age_group, condition, y FROM src
+  UNION ALL SELECT 'income_group', income_group, condition, y FROM src
+  UNION ALL SELECT 'relationship_status', relationship_status, condition, y FROM src)"""
+
+SUBGROUP_EFFECTS_SQL = f"""
+WITH {sql.FRAME_CTE},
+src AS (SELECT *, wtp AS y FROM frame),
+{_SUBGROUP_LONG},
+lv AS (SELECT * FROM long WHERE level IS NOT NULL),
+{sql.two_sample('lv', 'y', ('dimension', 'level'), min_n=2)}
+SELECT dimension, level, n_treat + n_control AS n, {_TESTS} FROM res
+"""
+
+SUBGROUP_EFFECTS_UNIT_LEVEL_SQL = f"""
+WITH {sql.FRAME_CTE},
+src AS (SELECT participant_id, condition, gender, relationship_status, age_group, income_group, avg(wtp) AS y
+        FROM frame GROUP BY participant_id, condition, gender, relationship_status, age_group, income_group),
+{_SUBGROUP_LONG},
+lv AS (SELECT * FROM long WHERE level IS NOT NULL),
+{sql.two_sample('lv', 'y', ('dimension', 'level'), min_n=2)}
+SELECT dimension, level, n_treat + n_control AS n, {_TESTS} FROM res
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.columns import MEDIATORS
+from cohortlab.functions import sql
 from cohortlab.functions.stats import f_upper_p, normal_two_sided_p, t_two_sided_p
 from cohortlab.operators import linear as L
 from cohortlab.operators.anova import interaction_test
@@ -146,3 +147,64 @@ def mediation_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = derive_columns(join_profiles(tables.responses(spark, data_dir), tables.participants(spark, data_dir), ()))
     means = unit_means(frame, ["wtp", *MEDIATORS.values()])
     return mediation(means, "wtp", MEDIATORS)
+
+
+# Reference SQL (DuckDB, over views named after the study tables) stating each job's result.
+
+MODEL_FACTOR_LEVELS_SQL = f"""
+WITH {sql.FRAME_CTE},
+kept AS (SELECT * FROM frame WHERE wtp IS NOT NULL AND age IS NOT NULL AND income IS NOT NULL AND gender IS NOT NULL
+         AND education IS NOT NULL AND employment IS NOT NULL AND relationship_status IS NOT NULL AND product_id IS NOT NULL),
+lv AS (SELECT DISTINCT 'gender' AS factor, gender AS level, 0 AS num FROM kept
+       UNION SELECT DISTINCT 'education', education, 0 FROM kept
+       UNION SELECT DISTINCT 'employment', employment, 0 FROM kept
+       UNION SELECT DISTINCT 'relationship_status', relationship_status, 0 FROM kept
+       UNION SELECT DISTINCT 'product_id', product_id::VARCHAR, product_id FROM kept)
+SELECT factor, level, position, position = 1 AS baseline FROM (
+  SELECT factor, level, (row_number() OVER (PARTITION BY factor ORDER BY num, level))::INTEGER AS position FROM lv)
+"""
+
+ANOVA_INTERACTION_SQL = f"""
+WITH {sql.FRAME_CTE},
+cells AS ({sql.moments('(SELECT * FROM frame WHERE wtp IS NOT NULL)', 'wtp', ('product_id',))}),
+c2 AS (SELECT mean_treat - mean_control AS d, n_treat * n_control::DOUBLE / (n_treat + n_control) AS w,
+              coalesce(var_treat, 0) * (n_treat - 1) + coalesce(var_control, 0) * (n_control - 1) AS ss,
+              n_treat + n_control AS n
+       FROM cells WHERE n_treat >= 1 AND n_control >= 1),
+tot AS (SELECT sum(w * d * d) - sum(w * d) * sum(w * d) / sum(w) AS ssi, (count(*) - 1)::BIGINT AS df_num,
+               (sum(n) - 2 * count(*))::BIGINT AS df_den, sum(ss) AS ss_resid FROM c2),
+fs AS (SELECT 1 AS _k, greatest(ssi, 0) AS ss_interaction, df_num, df_den,
+              (greatest(ssi, 0) / NULLIF(df_num, 0)) / NULLIF(ss_resid / NULLIF(df_den, 0), 0) AS f FROM tot),
+pv AS ({sql.f_tail('fs', ('_k',), 'f', 'df_num', 'df_den')})
+SELECT ss_interaction, df_num, df_den, f, pv.p FROM fs LEFT JOIN pv ON pv._k = fs._k
+"""
+
+MEDIATION_PATHS_SQL = f"""
+WITH {sql.FRAME_CTE},
+um AS (SELECT participant_id, condition, avg(wtp) AS y, avg(med_nostalgia) AS nostalgia, avg(med_comfort) AS comfort,
+              avg(med_surrogate) AS surrogate
+       FROM frame WHERE condition IN ('loneliness', 'control') GROUP BY participant_id, condition),
+long AS (SELECT (condition = 'loneliness')::DOUBLE AS x, y, 'nostalgia' AS mediator, nostalgia AS m FROM um
+         UNION ALL SELECT (condition = 'loneliness')::DOUBLE, y, 'comfort', comfort FROM um
+         UNION ALL SELECT (condition = 'loneliness')::DOUBLE, y, 'surrogate', surrogate FROM um),
+mo AS (SELECT mediator, count(m) AS na,
+              var_pop(x) FILTER (WHERE m IS NOT NULL) * count(m) AS sxx_a, covar_pop(x, m) * count(m) AS sxm_a,
+              var_pop(m) * count(m) AS smm_a,
+              count(*) FILTER (WHERE m IS NOT NULL AND y IS NOT NULL) AS nb,
+              var_pop(x) FILTER (WHERE m IS NOT NULL AND y IS NOT NULL) AS vxx, covar_pop(x, m) FILTER (WHERE y IS NOT NULL) AS vxm,
+              var_pop(m) FILTER (WHERE y IS NOT NULL) AS vmm, covar_pop(x, y) FILTER (WHERE m IS NOT NULL) AS vxy,
+              covar_pop(m, y) AS vmy, var_pop(y) FILTER (WHERE m IS NOT NULL) AS vyy
+       FROM long GROUP BY mediator),
+s AS (SELECT mediator, na, sxx_a, sxm_a, smm_a, nb, vxx * nb AS sxx, vxm * nb AS sxm, vmm * nb AS smm, vxy * nb AS sxy,
+             vmy * nb AS smy, vyy * nb AS syy FROM mo),
+e AS (SELECT *, sxm_a / NULLIF(sxx_a, 0) AS a, sxx * smm - sxm * sxm AS det FROM s),
+e2 AS (SELECT *, (sxx * smy - sxm * sxy) / NULLIF(det, 0) AS b, (smm * sxy - sxm * smy) / NULLIF(det, 0) AS direct FROM e),
+e3 AS (SELECT *, a / NULLIF(sqrt(((smm_a - a * sxm_a) / NULLIF(na - 2, 0)) / NULLIF(sxx_a, 0)), 0) AS ta,
+              (na - 2) AS dfa,
+              b / NULLIF(sqrt(((syy - b * smy - direct * sxy) / NULLIF(nb - 3, 0)) * sxx / NULLIF(det, 0)), 0) AS tb,
+              (nb - 3) AS dfb FROM e2),
+pa AS ({sql.t_tail('e3', ('mediator',), 'ta', 'dfa')}),
+pb AS ({sql.t_tail('e3', ('mediator',), 'tb', 'dfb')})
+SELECT e3.mediator, a, pa.p AS a_p, b, pb.p AS b_p, direct, a * b AS indirect
+FROM e3 LEFT JOIN pa ON pa.mediator = e3.mediator LEFT JOIN pb ON pb.mediator = e3.mediator
+"""
