@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlab.plans import describe, design, effects, models
+from cohortlab.plans import calls, describe, design, effects, models
 from tests.compare import check_against_sql
 
 CASES = [
@@ -45,3 +45,18 @@ CASES = [
 @pytest.mark.parametrize("fn,query", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_matches_reference_sql(spark, sf001, fn, query):
     check_against_sql(spark, fn, query, sf001)
+
+
+CALL_CASES = [
+    (calls.parse_call_answers, calls.PARSE_CALL_ANSWERS_SQL),
+    (calls.quarantine_bad_replies, calls.QUARANTINE_BAD_REPLIES_SQL),
+    (calls.ingest_call_archive, calls.INGEST_CALL_ARCHIVE_SQL),
+    (calls.append_responses, calls.APPEND_RESPONSES_SQL),
+    (calls.retry_outcomes, calls.RETRY_OUTCOMES_SQL),
+    (calls.first_k_calls, calls.FIRST_K_CALLS_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,query", CALL_CASES, ids=[f.__name__ for f, _ in CALL_CASES])
+def test_call_jobs_match_reference_sql(spark, sf001, fn, query):
+    check_against_sql(spark, fn, query, sf001)
