@@ -61,3 +61,12 @@ INCOME_BINS = (
 
 # Model call statuses in the call log; only ``ok`` carries a reply.
 STATUS_OK = "ok"
+
+# Profile distributions of a generated cohort.
+AGE_NORMAL = (35.0, 12.0)            # mean, SD; clipped to AGE_RANGE and truncated to an integer
+INCOME_LOGNORMAL = (10.9, 0.7)       # mu, sigma of log income; clipped to INCOME_RANGE and truncated
+GENDER_WEIGHTS = (("male", 0.48), ("female", 0.48), ("non-binary", 0.04))
+EDUCATION_WEIGHTS = (("high_school", 0.25), ("bachelors", 0.40), ("masters", 0.25), ("phd", 0.10))
+EMPLOYMENT_WEIGHTS = (("full_time", 0.55), ("part_time", 0.15), ("student", 0.15), ("retired", 0.08),
+                      ("unemployed", 0.07))
+RELATIONSHIP_WEIGHTS = (("single", 0.35), ("in_relationship", 0.20), ("married", 0.35), ("divorced", 0.10))

@@ -222,3 +222,11 @@ UNION ALL SELECT participant_id, product_id, 'all_missing', copies FROM j
     AND attention_check IS NULL AND med_nostalgia IS NULL AND med_comfort IS NULL AND med_surrogate IS NULL
 UNION ALL SELECT participant_id, product_id, 'repeated_row', copies FROM j WHERE copies > 1
 """
+
+
+COHORT_SEED = 42
+
+
+def generate_cohort(spark: SparkSession, data_dir: str, seed: int = COHORT_SEED) -> DataFrame:
+    """Fresh covariate draws from the profile distributions for every participant id of the cohort."""
+    return D.draw_profiles(tables.participants(spark, data_dir).select(UNIT), seed)

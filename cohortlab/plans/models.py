@@ -46,8 +46,8 @@ def ols_classical(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classical(spark, fit)
 
 
-def _robust(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
-    cov, g = L.cluster_covariance(fit)
+def _robust(spark: SparkSession, fit: L.OLSFit, clustered=None) -> DataFrame:
+    cov, g = clustered or L.cluster_covariance(fit)
     rows = []
     for i, term in enumerate(fit.design.terms):
         v = float(cov[i, i])
@@ -86,8 +86,8 @@ def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_stats(spark, fit_adjusted_model(spark, data_dir))
 
 
-def _wald(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
-    cov, g = L.cluster_covariance(fit)
+def _wald(spark: SparkSession, fit: L.OLSFit, clustered=None) -> DataFrame:
+    cov, g = clustered or L.cluster_covariance(fit)
     f, q = L.wald_all_slopes(fit.beta, cov)
     df = spark.createDataFrame([(f, q, g - 1)], "f double, df_num int, df_den long")
     return df.withColumn("p", f_upper_p(F.col("f"), F.col("df_num"), F.col("df_den")))

@@ -63,9 +63,10 @@ def study_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     )
     out["arm_means"] = D.arm_means(responses, MEASURES)
     fit = L.fit_ols(frame)
-    out["regression"] = _robust(spark, fit)
+    clustered = L.cluster_covariance(fit)
+    out["regression"] = _robust(spark, fit, clustered)
     out["regression_fit"] = _fit_stats(spark, fit)
-    out["regression_wald"] = _wald(spark, fit)
+    out["regression_wald"] = _wald(spark, fit, clustered)
     return out
 
 

@@ -46,3 +46,16 @@ def test_grid_has_every_pair_once(spark, sf0001):
 
     grid = design.design_grid(spark, sf0001)
     assert grid.count() == grid.select("participant_id", "product_id").distinct().count()
+
+
+def test_generated_cohort_moments_bounds_and_partitioning(spark):
+    cohort = D.generate_cohort(spark, 20000, seed=5)
+    s = cohort.agg(F.avg("age").alias("a"), F.min("age").alias("lo"), F.max("age").alias("hi"),
+                   F.min("income").alias("ilo"), F.max("income").alias("ihi"),
+                   F.avg((F.col("gender") == "non-binary").cast("double")).alias("nb"),
+                   F.avg((F.col("education") == "bachelors").cast("double")).alias("ba")).first()
+    assert 34.0 < s.a < 36.5 and s.lo == 18 and s.hi == 75
+    assert s.ilo == 15000 and s.ihi <= 300000
+    assert abs(s.nb - 0.04) < 0.01 and abs(s.ba - 0.40) < 0.02
+    again = D.draw_profiles(cohort.select("participant_id").repartition(9), seed=5)
+    assert cohort.exceptAll(again).count() == 0
