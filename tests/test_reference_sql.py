@@ -42,11 +42,6 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("fn,query", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, sf001, fn, query):
-    check_against_sql(spark, fn, query, sf001)
-
-
 CALL_CASES = [
     (calls.parse_call_answers, calls.PARSE_CALL_ANSWERS_SQL),
     (calls.quarantine_bad_replies, calls.QUARANTINE_BAD_REPLIES_SQL),
@@ -57,6 +52,16 @@ CALL_CASES = [
 ]
 
 
+
+@pytest.mark.parametrize("fn,query", CASES, ids=[f.__name__ for f, _ in CASES])
+def test_matches_reference_sql(spark, sf001, fn, query):
+    check_against_sql(spark, fn, query, sf001)
+
+
+@pytest.mark.parametrize("fn,query", CASES + CALL_CASES, ids=[f.__name__ for f, _ in CASES + CALL_CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd, fn, query):
+    check_against_sql(spark, fn, query, odd)
+
 @pytest.mark.parametrize("fn,query", CALL_CASES, ids=[f.__name__ for f, _ in CALL_CASES])
 def test_call_jobs_match_reference_sql(spark, sf001, fn, query):
     check_against_sql(spark, fn, query, sf001)
