@@ -57,19 +57,20 @@ def answers_per_pair(archive: DataFrame) -> DataFrame:
     record share (called_at, call_id), so they cannot change either maximum.
     """
     is_ok = F.col("status") == STATUS_OK
-    # One shuffle on the pair key carries only the reply text (never the
-    # prompts); parsing then runs at shuffle parallelism, and the copy
-    # collapse and the pair reduction need no further exchange.
+    # Copies are collapsed by call id first: that shuffle spreads evenly even
+    # when one pair holds a large share of the log, and it carries only the
+    # reply text (never the prompts).  Replies are parsed after it, at shuffle
+    # parallelism, and the per-pair reduction then pre-aggregates map-side.
     narrow = archive.select(
         UNIT, ITEM, ARM, "call_id", "called_at", F.when(is_ok, F.col("raw_response")).alias("_raw")
-    ).repartition(UNIT, ITEM)
-    parsed = parse_replies(narrow, "_raw")
+    )
+    parsed = parse_replies(narrow.dropDuplicates(["call_id"]), "_raw")
     best = F.max_by(
         F.struct(*[F.col(m) for m in MEASURES], F.col(ARM).alias(ARM)),
         F.when(F.col("valid"), _order()),
     )
     reduced = parsed.groupBy(UNIT, ITEM).agg(
-        F.count_distinct("call_id").alias("attempts"),
+        F.count(F.lit(1)).alias("attempts"),
         best.alias("best"),
         F.max_by(F.col(ARM), _order()).alias("_last_arm"),
     )

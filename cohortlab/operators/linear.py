@@ -267,15 +267,16 @@ def _kurtosis_z(b2: float, n: int) -> float:
 def durbin_watson(fit: OLSFit, order: Sequence[str] = (UNIT, ITEM), partitions: int | None = None) -> float:
     """Sum of squared successive residual differences in (unit, item) order, over SSE.
 
-    Rows are range-partitioned on the order keys and sorted within each
-    partition; each partition returns its inner sum and its first and last
+    Rows are range-partitioned on the order keys (ties broken by the residual,
+    as the order among equal keys is open) and sorted within each partition; each partition returns its inner sum and its first and last
     residual, and only those few numbers per partition are stitched on the
     driver.  No window puts all rows in one partition.
     """
     e = fit.residual()
     keyed = fit.rows.select(*order, e.alias("e"))
     parts = partitions or max(1, int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order, "e")
+    # The residual is the last range key, so rows repeating one (unit, item) can split across partitions.
+    ranged = keyed.repartitionByRange(parts, *order, "e").sortWithinPartitions(*order, "e")
     keys = list(order)
 
     def inner(batches):

@@ -1,14 +1,16 @@
 """Stream the call log into an upserted per-pair answer table.
 
-The log is read as a file stream.  Replies are parsed as records arrive (a
+The log is read as a file stream in archive order (logged_at).  A
+re-delivered record repeats with every column equal, so copies are dropped
+by call id within a watermark on logged_at; the dedup state is spread by call
+id and bounded by the watermark.  Replies are parsed as records arrive (a
 stateless projection), then one stateful aggregation keyed by the
-(unit, item) pair keeps, per pair: the set of call ids seen (so a
-re-delivered record counts once), the latest valid reply by
-(called_at, call_id), and the latest record's arm and any ok status.
-Because the state is per pair and ordered by called_at, a record that
-arrives days late still updates its pair, and an old late record never
-replaces a newer answer.  No watermark is used, since lateness is unbounded;
-the state holds one small row per pair.
+(unit, item) pair keeps, per pair: the record count, the latest valid reply
+by (called_at, call_id), and the latest record's arm and any ok status.
+Every part merges partially, so the per-pair state is one small row even for
+a pair with very many records.  Lateness is measured on called_at, which the
+aggregation orders by, so a record called days earlier still updates its
+pair and never replaces a newer answer.
 
 Each micro-batch emits only the pairs it changed (update mode).  The sink
 writes them to a folder named after the batch id, overwriting that folder
@@ -30,21 +32,25 @@ from cohortlab.functions.answers import parse_replies
 from cohortlab.session import checkpoint_dir
 from cohortlab.sources.tables import CALL_ARCHIVE_SCHEMA
 
-PAIR_STATE_COLUMNS = (UNIT, ITEM, "call_ids", "best", "last_arm", "any_ok")
+PAIR_STATE_COLUMNS = (UNIT, ITEM, "calls", "best", "last_arm", "any_ok")
+# How far behind the newest archived record a re-delivered copy may arrive and still be recognised.
+REDELIVERY_WINDOW = "1 day"
 
 
 def pair_state(records: DataFrame) -> DataFrame:
-    """Per-pair aggregation of call records; works on a batch or a streaming DataFrame."""
+    """Per-pair aggregation of distinct call records; works on a batch or a streaming DataFrame."""
     is_ok = F.col("status") == STATUS_OK
-    parsed = parse_replies(
-        records.select(UNIT, ITEM, ARM, "call_id", "called_at", "status",
-                       F.when(is_ok, F.col("raw_response")).alias("_raw")),
-        "_raw",
-    )
+    narrow = records.select(UNIT, ITEM, ARM, "call_id", "called_at", "logged_at", "status",
+                            F.when(is_ok, F.col("raw_response")).alias("_raw"))
+    if records.isStreaming:
+        distinct = narrow.withWatermark("logged_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["call_id"])
+    else:
+        distinct = narrow.dropDuplicates(["call_id"])
+    parsed = parse_replies(distinct, "_raw")
     order = F.struct("called_at", "call_id")
     best = F.max_by(F.struct(*[F.col(m) for m in MEASURES], F.col(ARM).alias(ARM)), F.when(F.col("valid"), order))
     return parsed.groupBy(UNIT, ITEM).agg(
-        F.collect_set("call_id").alias("call_ids"),
+        F.count(F.lit(1)).alias("calls"),
         best.alias("best"),
         F.max_by(F.col(ARM), order).alias("last_arm"),
         F.max(is_ok).alias("any_ok"),
@@ -87,14 +93,14 @@ def answers_view(pairs: DataFrame) -> DataFrame:
         F.when(answered, F.col(f"best.{ARM}")).otherwise(F.col("last_arm")).alias(ARM),
         *[F.col(f"best.{m}").alias(m) for m in MEASURES],
         F.when(answered, F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
-        F.size("call_ids").cast("long").alias("attempts"),
+        F.col("calls").cast("long").alias("attempts"),
     )
 
 
 def status_view(pairs: DataFrame) -> DataFrame:
     """Collection progress per arm (the arm of each pair's latest record)."""
     return pairs.groupBy(F.col("last_arm").alias("condition")).agg(
-        F.sum(F.size("call_ids")).cast("long").alias("calls"),
+        F.sum("calls").cast("long").alias("calls"),
         F.count(F.lit(1)).alias("pairs"),
         F.count_if(F.col("any_ok")).alias("answered_pairs"),
         F.count_if(~F.col("any_ok")).alias("given_up_pairs"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators.calls import answers_per_pair
 from cohortlab.sources import tables
 from cohortlab.streaming import calllog
+from tests.compare import assert_same_rows
 
 
 def test_restart_and_late_records_match_batch(spark, sf0001, scratch):
@@ -27,8 +28,7 @@ def test_restart_and_late_records_match_batch(spark, sf0001, scratch):
             calllog.run_stream(spark, os.path.join(source, "*"), table, ckpt, max_files_per_trigger=1)
     streamed = calllog.answers_view(calllog.current_pairs(spark, table))
     batch = answers_per_pair(log)
-    assert streamed.count() == batch.count()
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert_same_rows(streamed.collect(), batch.collect(), streamed.columns, rel=0.0, abs_=0.0)
     status = {r.condition: r for r in calllog.status_view(calllog.current_pairs(spark, table)).collect()}
     assert sum(r.pairs for r in status.values()) == batch.count()
     assert sum(r.calls for r in status.values()) == log.select("call_id").distinct().count()
