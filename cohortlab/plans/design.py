@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortlab.columns import ARM, ITEM, UNIT
+from cohortlab.columns import ARM, UNIT
 from cohortlab.operators import design as D
 from cohortlab.operators.prompts import system_prompt, task_prompts
 from cohortlab.operators.validate import flag_responses, invalid_participant_values

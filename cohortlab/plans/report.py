@@ -36,6 +36,7 @@ def study_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     frame = analysis_frame(responses, tables.participants(spark, data_dir), products).persist(StorageLevel.MEMORY_AND_DISK)
     arms_only = frame.where(F.col(ARM).isin(TREATMENT, CONTROL))
     means = unit_means(frame, ["wtp", "purchase_intention", "appeal_composite", "mc_composite", *MEDIATORS.values()])
+    means = means.persist(StorageLevel.MEMORY_AND_DISK)
     expected = spec.select(F.col("attention_check.correct_answer")).scalar()
     out: dict[str, DataFrame] = {}
     out["attention"] = responses.agg(

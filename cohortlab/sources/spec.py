@@ -92,9 +92,3 @@ def product_list_text(spec: DataFrame) -> DataFrame:
 
     return spec.select("study_id", F.array_join(F.transform("products", entry), ", ").alias("text"))
 
-
-def expected_attention_answer(spec: DataFrame) -> DataFrame:
-    """The attention check's correct answer per study."""
-    return spec.select("study_id", F.col("attention_check.correct_answer").alias("correct_answer"))
-
-
