@@ -90,3 +90,18 @@ def test_second_collection_run_makes_no_calls(spark, sf0001, scratch):
     assert len(new_runs) == 1
     # The second run's archive snapshot holds no call records: nothing was pending.
     assert spark.read.parquet(sinks.current_snapshot(spark, os.path.join(archive, new_runs[0]))).count() == 0
+
+
+def test_assignment_written_back_and_ingest_rerun_is_equal(spark, sf0001, scratch):
+    from cohortlab.plans import design
+
+    table = os.path.join(scratch, "participants")
+    design.write_assignment(spark, sf0001, table)
+    people = sinks.read_committed(spark, table, tables.PARTICIPANTS_SCHEMA)
+    counts = sorted(r["count"] for r in people.groupBy("condition").count().collect())
+    assert people.count() == tables.participants(spark, sf0001).count() and counts[-1] - counts[0] <= 1
+    ingested = os.path.join(scratch, "ingested")
+    call_jobs.write_ingested(spark, sf0001, ingested)
+    first = sorted(map(tuple, sinks.read_committed(spark, ingested).collect()), key=str)
+    call_jobs.write_ingested(spark, sf0001, ingested)
+    assert sorted(map(tuple, sinks.read_committed(spark, ingested).collect()), key=str) == first
