@@ -156,3 +156,66 @@ SELECT p.condition AS assigned, r.condition AS recorded, count(*) AS rows, count
 FROM responses r JOIN participants p ON p.participant_id = r.participant_id
 GROUP BY p.condition, r.condition
 """
+
+
+def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Randomisation check: per covariate (and level), arm means or shares and the standardised difference.
+
+    Numeric covariates compare means, SMD = (m1 - m0) / sqrt((v1 + v0) / 2);
+    each level of a categorical covariate compares shares among participants
+    with a non-null value, SMD = (p1 - p0) / sqrt((p1 (1 - p1) + p0 (1 - p0)) / 2).
+    One pass per kind: numeric values and observed levels are unpivoted and
+    aggregated per (covariate, level); only participants in the two arms count.
+    """
+    from pyspark.sql import Window
+
+    from cohortlab.operators.twosample import arm_moments
+
+    people = tables.participants(spark, data_dir).where(F.col(ARM).isin(TREATMENT, CONTROL))
+    nums = people.select(ARM, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("covariate"), F.col(c).cast("double").alias("v")) for c in ("age", "income")
+    ])).alias("x")).select(ARM, "x.covariate", "x.v")
+    num = arm_moments(nums, "v", by=["covariate"]).select(
+        "covariate", F.lit(None).cast("string").alias("level"), "mean_treat", "mean_control",
+        F.try_divide(F.col("mean_treat") - F.col("mean_control"),
+                     F.sqrt((F.col("var_treat") + F.col("var_control")) / 2.0)).alias("smd"),
+    )
+    cats = people.select(ARM, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("covariate"), F.col(c).alias("level")) for c in ("gender", "education", "employment", "relationship_status")
+    ])).alias("x")).select(ARM, "x.covariate", "x.level").where(F.col("level").isNotNull())
+    counts = cats.groupBy("covariate", "level").agg(
+        F.count_if(F.col(ARM) == TREATMENT).alias("c1"), F.count_if(F.col(ARM) == CONTROL).alias("c0")
+    )
+    per = Window.partitionBy("covariate")
+    shares = counts.select(
+        "covariate", "level",
+        F.try_divide(F.col("c1").cast("double"), F.sum("c1").over(per).cast("double")).alias("mean_treat"),
+        F.try_divide(F.col("c0").cast("double"), F.sum("c0").over(per).cast("double")).alias("mean_control"),
+    )
+    p1, p0 = F.col("mean_treat"), F.col("mean_control")
+    cat = shares.select("covariate", "level", "mean_treat", "mean_control",
+                        F.try_divide(p1 - p0, F.sqrt((p1 * (1 - p1) + p0 * (1 - p0)) / 2.0)).alias("smd"))
+    return num.unionByName(cat)
+
+
+COVARIATE_BALANCE_SQL = """
+WITH p AS (SELECT * FROM participants WHERE condition IN ('loneliness', 'control')),
+num AS (
+  SELECT covariate, NULL::VARCHAR AS level,
+         avg(v) FILTER (WHERE condition = 'loneliness') AS mean_treat, avg(v) FILTER (WHERE condition = 'control') AS mean_control,
+         (avg(v) FILTER (WHERE condition = 'loneliness') - avg(v) FILTER (WHERE condition = 'control'))
+           / NULLIF(sqrt((var_samp(v) FILTER (WHERE condition = 'loneliness') + var_samp(v) FILTER (WHERE condition = 'control')) / 2), 0) AS smd
+  FROM (SELECT condition, 'age' AS covariate, age::DOUBLE AS v FROM p UNION ALL SELECT condition, 'income', income::DOUBLE FROM p)
+  GROUP BY covariate),
+cats AS (SELECT condition, 'gender' AS covariate, gender AS level FROM p UNION ALL SELECT condition, 'education', education FROM p
+         UNION ALL SELECT condition, 'employment', employment FROM p
+         UNION ALL SELECT condition, 'relationship_status', relationship_status FROM p),
+c AS (SELECT covariate, level, count(*) FILTER (WHERE condition = 'loneliness') AS c1, count(*) FILTER (WHERE condition = 'control') AS c0
+      FROM cats WHERE level IS NOT NULL GROUP BY covariate, level),
+s AS (SELECT covariate, level, c1::DOUBLE / NULLIF(sum(c1) OVER (PARTITION BY covariate), 0) AS mean_treat,
+             c0::DOUBLE / NULLIF(sum(c0) OVER (PARTITION BY covariate), 0) AS mean_control FROM c)
+SELECT * FROM num
+UNION ALL
+SELECT covariate, level, mean_treat, mean_control,
+       (mean_treat - mean_control) / NULLIF(sqrt((mean_treat * (1 - mean_treat) + mean_control * (1 - mean_control)) / 2), 0) FROM s
+"""

@@ -253,3 +253,53 @@ lv AS (SELECT * FROM long WHERE level IS NOT NULL),
 {sql.two_sample('lv', 'y', ('dimension', 'level'), min_n=2)}
 SELECT dimension, level, n_treat + n_control AS n, {_TESTS} FROM res
 """
+
+
+def attention_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The primary wtp effect on unit means for all rows and for attentive rows only, side by side.
+
+    Attentive rows answer the spec's attention check correctly.  Both samples
+    are tested in one grouped pass: each row is tagged with the samples it
+    belongs to and the unit means are grouped by sample.
+    """
+    expected = tables.study_specs(spark, data_dir).select(F.col("attention_check.correct_answer")).scalar()
+    frame = _frame(spark, data_dir, covariates=())
+    attentive = F.coalesce(F.col("attention_check") == expected, F.lit(False))
+    samples = F.when(attentive, F.array(F.lit("all"), F.lit("attentive"))).otherwise(F.array(F.lit("all")))
+    tagged = frame.select(UNIT, ARM, "wtp", F.explode(samples).alias("sample"))
+    means = tagged.where(F.col(UNIT).isNotNull()).groupBy("sample", UNIT, ARM).agg(F.avg("wtp").alias("wtp"))
+    tests = with_tests(arm_moments(means, "wtp", by=["sample"]), ci=True)
+    return tests.select("sample", *TEST_COLUMNS, "ci_low", "ci_high")
+
+
+def item_effects_unit_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product wtp tests where a unit's repeated rows for the product count once (pair means)."""
+    frame = _frame(spark, data_dir, covariates=())
+    pairs = frame.where(F.col(UNIT).isNotNull()).groupBy(UNIT, ITEM, ARM).agg(F.avg("wtp").alias("wtp"))
+    tests = with_tests(min_per_arm(arm_moments(pairs, "wtp", by=[ITEM])))
+    names = specs.products(tables.study_specs(spark, data_dir)).select(ITEM, "product_name")
+    return tests.join(F.broadcast(names), ITEM, "left").select(ITEM, "product_name", *TEST_COLUMNS)
+
+
+ATTENTION_SENSITIVITY_SQL = f"""
+WITH {sql.FRAME_CTE},
+tagged AS (SELECT 'all' AS sample, * FROM frame
+           UNION ALL
+           SELECT 'attentive', f.* FROM frame f, (SELECT attention_check.correct_answer AS c FROM study_specs) s
+           WHERE f.attention_check = s.c),
+um AS (SELECT sample, participant_id, condition, avg(wtp) AS y FROM tagged WHERE participant_id IS NOT NULL
+       GROUP BY sample, participant_id, condition),
+{sql.two_sample('um', 'y', ('sample',))}
+SELECT sample, {_TESTS},
+       (mean_treat - mean_control) - 1.96 * sqrt(var_treat / NULLIF(n_treat, 0) + var_control / NULLIF(n_control, 0)) AS ci_low,
+       (mean_treat - mean_control) + 1.96 * sqrt(var_treat / NULLIF(n_treat, 0) + var_control / NULLIF(n_control, 0)) AS ci_high
+FROM res
+"""
+
+ITEM_EFFECTS_UNIT_LEVEL_SQL = f"""
+WITH {sql.FRAME_CTE}, {_PRODUCT_NAMES},
+pm AS (SELECT participant_id, product_id, condition, avg(wtp) AS y FROM frame WHERE participant_id IS NOT NULL
+       GROUP BY participant_id, product_id, condition),
+{sql.two_sample('pm', 'y', ('product_id',), min_n=2)}
+SELECT res.product_id, n.product_name, {sql.test_columns('res.')} FROM res LEFT JOIN names n ON n.product_id = res.product_id
+"""

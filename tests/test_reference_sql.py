@@ -37,6 +37,9 @@ CASES = [
     (effects.subgroup_effects, effects.SUBGROUP_EFFECTS_SQL),
     (effects.subgroup_effects_unit_level, effects.SUBGROUP_EFFECTS_UNIT_LEVEL_SQL),
     (models.model_factor_levels, models.MODEL_FACTOR_LEVELS_SQL),
+    (effects.attention_sensitivity, effects.ATTENTION_SENSITIVITY_SQL),
+    (effects.item_effects_unit_level, effects.ITEM_EFFECTS_UNIT_LEVEL_SQL),
+    (describe.covariate_balance, describe.COVARIATE_BALANCE_SQL),
     (models.anova_interaction, models.ANOVA_INTERACTION_SQL),
     (models.mediation_paths, models.MEDIATION_PATHS_SQL),
 ]
