@@ -24,6 +24,11 @@ from cohortlab.operators.twosample import arm_moments
 def interaction_test(frame: DataFrame, y: str = "wtp", item: str = ITEM, arm: str = ARM,
                      treatment: str = TREATMENT, control: str = CONTROL) -> DataFrame:
     cells = arm_moments(frame.where(F.col(y).isNotNull()), y, by=[item], arm=arm, treatment=treatment, control=control)
+    return interaction_from_cells(cells)
+
+
+def interaction_from_cells(cells: DataFrame) -> DataFrame:
+    """The interaction test from per-item arm moments (n, mean, variance per arm)."""
     cells = cells.where((F.col("n_treat") >= 1) & (F.col("n_control") >= 1))
     n1, n0 = F.col("n_treat").cast("double"), F.col("n_control").cast("double")
     cells = cells.select(

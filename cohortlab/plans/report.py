@@ -15,7 +15,7 @@ from cohortlab.columns import ARM, CONTROL, ITEM, MEASURES, MEDIATORS, TREATMENT
 from cohortlab.functions.text import direction_label, format_fixed, format_p_value, significance_stars
 from cohortlab.operators import describe as D
 from cohortlab.operators import linear as L
-from cohortlab.operators.anova import interaction_test
+from cohortlab.operators.anova import interaction_from_cells
 from cohortlab.operators.calls import first_k_files
 from cohortlab.operators.frame import analysis_frame, unit_means
 from cohortlab.operators.mediation import mediation_paths
@@ -43,19 +43,28 @@ def study_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         F.count_if(F.coalesce(F.col("attention_check") == expected, F.lit(False))).alias("passed"),
         F.count(F.lit(1)).alias("n"),
     ).withColumn("rate", F.try_divide(F.col("passed").cast("double"), F.col("n").cast("double")))
-    out["manipulation_check"] = with_tests(arm_moments(means, "mc_composite")).select(*TEST_COLUMNS)
-    out["primary_effect"] = with_tests(arm_moments(means, "wtp"), ci=True).select(*TEST_COLUMNS, "ci_low", "ci_high")
-    long = means.select(ARM, F.explode(F.array(*[
-        F.struct(F.lit(o).alias("outcome"), F.col(o).alias("y")) for o in ("purchase_intention", "appeal_composite")
+    # One grouped pass tests every unit-level outcome; the tiny result is cached and split.
+    unit_outcomes = ("mc_composite", "wtp", "purchase_intention", "appeal_composite")
+    unit_long = means.select(ARM, F.explode(F.array(*[
+        F.struct(F.lit(o).alias("outcome"), F.col(o).alias("y")) for o in unit_outcomes
     ])).alias("o")).select(ARM, "o.outcome", "o.y")
-    out["secondary_effects"] = with_tests(arm_moments(long, "y", by=["outcome"])).select("outcome", *TEST_COLUMNS)
-    items = with_tests(min_per_arm(arm_moments(frame, "wtp", by=[ITEM])))
-    out["per_item_effects"] = items.join(F.broadcast(products.select(ITEM, "product_name")), ITEM, "left").select(
+    unit_tests = with_tests(arm_moments(unit_long, "y", by=["outcome"]), ci=True).cache()
+    out["manipulation_check"] = unit_tests.where(F.col("outcome") == "mc_composite").select(*TEST_COLUMNS)
+    out["primary_effect"] = unit_tests.where(F.col("outcome") == "wtp").select(*TEST_COLUMNS, "ci_low", "ci_high")
+    out["secondary_effects"] = unit_tests.where(F.col("outcome").isin("purchase_intention", "appeal_composite")).select(
+        "outcome", *TEST_COLUMNS
+    )
+    # One observation-level pass gives the product cells and every subgroup level.
+    obs_long = _dimension_rows(frame, (*SUBGROUP_DIMENSIONS, ITEM), [ARM, "wtp"])
+    cells = arm_moments(obs_long, "wtp", by=["dimension", "level"]).cache()
+    items = cells.where(F.col("dimension") == ITEM).select(F.col("level").cast("long").alias(ITEM), *cells.columns[2:])
+    item_tests = with_tests(min_per_arm(items))
+    out["per_item_effects"] = item_tests.join(F.broadcast(products.select(ITEM, "product_name")), ITEM, "left").select(
         ITEM, "product_name", *TEST_COLUMNS
     )
-    sub = _dimension_rows(frame, SUBGROUP_DIMENSIONS, [ARM, "wtp"])
-    out["subgroup_effects"] = _subgroup_output(with_tests(min_per_arm(arm_moments(sub, "wtp", by=["dimension", "level"]))))
-    out["interaction"] = interaction_test(frame)
+    groups = cells.where(F.col("dimension") != ITEM)
+    out["subgroup_effects"] = _subgroup_output(with_tests(min_per_arm(groups)))
+    out["interaction"] = interaction_from_cells(items)
     out["mediation"] = mediation_paths(means, "wtp", MEDIATORS)
     out["descriptives"] = arms_only.groupBy(ARM).agg(
         F.avg("wtp").alias("wtp_mean"), F.stddev_samp("wtp").alias("wtp_sd"),

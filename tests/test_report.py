@@ -55,3 +55,22 @@ def test_rendered_persona_prompts_equal_archived_when_profile_complete(spark, sf
     assert joined.count() > 1000
     mismatch = joined.where(F.col("archived") != F.col("system_prompt")).count()
     assert mismatch <= joined.count() * 0.02
+
+
+def test_full_analysis_equals_standalone_jobs(spark, sf001):
+    from cohortlab.plans import effects, models
+    from tests.compare import assert_same_rows
+
+    res = report.study_results(spark, sf001)
+    pairs = [
+        (res["primary_effect"], effects.primary_effect(spark, sf001)),
+        (res["manipulation_check"], effects.manipulation_check(spark, sf001)),
+        (res["secondary_effects"], effects.multi_outcome_effects(spark, sf001)),
+        (res["per_item_effects"], effects.per_item_effects(spark, sf001)),
+        (res["subgroup_effects"], effects.subgroup_effects(spark, sf001)),
+        (res["interaction"], models.anova_interaction(spark, sf001)),
+        (res["mediation"], models.mediation_paths(spark, sf001)),
+    ]
+    for merged, alone in pairs:
+        assert merged.columns == alone.columns
+        assert_same_rows(merged.collect(), alone.collect(), alone.columns, rel=1e-9, abs_=1e-12)
