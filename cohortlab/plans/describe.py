@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.columns import ARM, CONTROL, MEASURES, TREATMENT, UNIT
 from cohortlab.functions import sql
 from cohortlab.operators import describe as D
 from cohortlab.operators.frame import derive_columns, join_profiles
+from cohortlab.operators.twosample import arm_moments
 from cohortlab.sources import tables
 
 PROFILE_LEVEL_COLUMNS = ("gender", "education", "employment", "relationship_status", "condition")
@@ -167,10 +168,6 @@ def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass per kind: numeric values and observed levels are unpivoted and
     aggregated per (covariate, level); only participants in the two arms count.
     """
-    from pyspark.sql import Window
-
-    from cohortlab.operators.twosample import arm_moments
-
     people = tables.participants(spark, data_dir).where(F.col(ARM).isin(TREATMENT, CONTROL))
     nums = people.select(ARM, F.explode(F.array(*[
         F.struct(F.lit(c).alias("covariate"), F.col(c).cast("double").alias("v")) for c in ("age", "income")

@@ -6,9 +6,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.columns import ARM, ITEM, UNIT
+from cohortlab.columns import ARM, CONTROL, ITEM, TREATMENT, UNIT
 from cohortlab.functions import sql
 from cohortlab.functions.text import format_p_value, round_stat, significance_stars
+from cohortlab.operators.bootstrap import bootstrap_mean_ci
 from cohortlab.operators.frame import analysis_frame, derive_columns, join_profiles, unit_means
 from cohortlab.operators.twosample import TEST_COLUMNS, arm_moments, min_per_arm, with_tests
 from cohortlab.sources import spec as specs
@@ -137,23 +138,17 @@ BOOTSTRAP_SEED = 42
 
 
 def _arm_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cohortlab.columns import CONTROL, TREATMENT
-
     return _frame(spark, data_dir, covariates=()).where(F.col(ARM).isin(TREATMENT, CONTROL))
 
 
 def bootstrap_arm_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean wtp per arm with a seeded 95% percentile bootstrap interval (1,000 replicates)."""
-    from cohortlab.operators.bootstrap import bootstrap_mean_ci
-
     out = bootstrap_mean_ci(_arm_frame(spark, data_dir), "wtp", [ARM], BOOTSTRAP_REPLICATES, BOOTSTRAP_SEED)
     return out.select(F.col(ARM).alias("condition"), "n", "mean", "ci_low", "ci_high")
 
 
 def bootstrap_item_arm_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean wtp per product and arm with a seeded 95% percentile bootstrap interval."""
-    from cohortlab.operators.bootstrap import bootstrap_mean_ci
-
     out = bootstrap_mean_ci(_arm_frame(spark, data_dir), "wtp", [ITEM, ARM], BOOTSTRAP_REPLICATES, BOOTSTRAP_SEED)
     return out.select(ITEM, F.col(ARM).alias("condition"), "n", "mean", "ci_low", "ci_high")
 

@@ -8,6 +8,8 @@ baseline).  Results are small tables of k rows built from k x k aggregates.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,8 +72,6 @@ def ols_cluster_robust(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_stats(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
-    import math
-
     n, r, sse, sst = fit.n, fit.rank, fit.sse, fit.sst
     r2 = 1 - sse / sst if sst else None
     r2_adj = 1 - (1 - r2) * (n - 1) / (n - r) if r2 is not None and n > r else None
