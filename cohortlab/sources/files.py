@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.columns import MEASURES
+from cohortlab.functions.scores import null_if_nan
 
 CALL_FILE_GLOB = "p*_prod*.json"
 
@@ -27,8 +28,14 @@ CALL_FILE_SCHEMA = T.StructType([
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A CSV table with a header row, read with an explicit schema; empty fields are null."""
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    """A CSV table with a header row, read with an explicit schema; empty fields and NaN are null.
+
+    NaN becomes null because Spark's averages propagate NaN, whereas a missing
+    answer must be skipped.
+    """
+    df = spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+    return df.withColumns({c: null_if_nan(c) for c in doubles}) if doubles else df
 
 
 def read_json_document(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -53,3 +53,13 @@ def test_results_document_written_as_json(spark, scratch):
     write_results_document(doc, path)
     back = spark.read.json(path).first()
     assert back.a == 1 and back.c == "é"
+
+
+def test_csv_nan_reads_as_null(spark, scratch):
+    path = os.path.join(scratch, "answers.csv")
+    with open(path, "w") as fh:
+        fh.write("participant_id,wtp\n1,NaN\n2,\n3,4.5\n")
+    schema = tables.T.StructType([tables.T.StructField("participant_id", tables.T.LongType()),
+                                  tables.T.StructField("wtp", tables.T.DoubleType())])
+    rows = files.read_csv(spark, path, schema).orderBy("participant_id").collect()
+    assert [r.wtp for r in rows] == [None, None, 4.5]
