@@ -1,63 +1,51 @@
 """Committed table writes.
 
-A table is a folder of immutable snapshot folders plus a small pointer file
-naming the current one.  A job writes its whole result into a fresh snapshot
-folder first and only then replaces the pointer, so readers see the old table
-or the new one, never a half-written mix, and a job stopped midway leaves the
-current table untouched.  Rerunning the same job writes an equal snapshot.
+A table is a folder of immutable snapshot folders plus an append-only commit
+log.  A job writes its whole result into a fresh snapshot folder first; only
+after that write has succeeded does it append one commit record naming the
+snapshot.  Readers take the snapshot of the newest commit record, so they see
+the old table or the new one, never a half-written mix, and a job stopped
+midway leaves the current table untouched.  Each append is its own Spark
+write, made visible by the output committer only when it completes.
 """
 
 from __future__ import annotations
 
+import os
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jvm, hpath.getFileSystem(conf), hpath
+COMMITS = "_commits"
 
 
 def current_snapshot(spark: SparkSession, table: str) -> str | None:
     """Folder of the current snapshot of ``table``, or None if nothing was committed."""
-    jvm, fs, root = _fs(spark, table)
-    pointer = jvm.org.apache.hadoop.fs.Path(root, POINTER)
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
-    finally:
-        stream.close()
-    return f"{table.rstrip('/')}/{name.strip()}"
+        log = spark.read.schema("seq long, snapshot string").json(os.path.join(table, COMMITS))
+        latest = log.agg(F.max_by("snapshot", "seq").alias("s")).first()
+    except AnalysisException:
+        return None
+    if latest is None or latest["s"] is None:
+        return None
+    return os.path.join(table, latest["s"])
 
 
 def commit_table(df: DataFrame, table: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new snapshot of ``table`` and make it current atomically."""
+    """Write ``df`` as a new snapshot of ``table``, then record it as current."""
     spark = df.sparkSession
-    name = f"snapshot-{uuid.uuid4().hex}"
-    target = f"{table.rstrip('/')}/{name}"
+    seq = time.time_ns()
+    name = f"snapshot-{seq}-{uuid.uuid4().hex[:12]}"
+    target = os.path.join(table, name)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
-    jvm, fs, root = _fs(spark, table)
-    tmp = jvm.org.apache.hadoop.fs.Path(root, f".{POINTER}.{uuid.uuid4().hex}")
-    out = fs.create(tmp, False)
-    try:
-        out.write(bytearray(name.encode("utf-8")))
-    finally:
-        out.close()
-    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(root.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    ctx.rename(tmp, jvm.org.apache.hadoop.fs.Path(root, POINTER), options)
+    record = spark.createDataFrame([(seq, name)], "seq long, snapshot string")
+    record.coalesce(1).write.mode("append").json(os.path.join(table, COMMITS))
     return target
 
 
