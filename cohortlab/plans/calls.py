@@ -117,7 +117,7 @@ SELECT call_id, participant_id, product_id, valid, {", ".join(_MEASURES)} FROM p
 
 QUARANTINE_BAD_REPLIES_SQL = f"""
 WITH {_parsed_cte(_OK_CALLS)}
-SELECT call_id, participant_id, product_id, called_at, raw_response FROM parsed WHERE NOT valid
+SELECT call_id, participant_id, product_id, timezone('UTC', called_at) AS called_at, raw_response FROM parsed WHERE NOT valid
 """
 
 _INGEST_CTE = f"""{_parsed_cte(_ALL_CALLS)},
