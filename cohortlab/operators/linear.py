@@ -32,6 +32,8 @@ from cohortlab.columns import ARM, ITEM, TREATMENT, UNIT
 MODEL_NUMERIC = ("age", "income")
 MODEL_FACTORS = ("gender", "education", "employment", "relationship_status", "product_id")
 RANK_TOLERANCE = 1e-10
+# Widest design whose k x k partial matrices are summed per partition; a wider one is refused, never trimmed.
+MAX_DESIGN_COLUMNS = 2000
 
 
 def cross_products(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
@@ -148,6 +150,8 @@ def fit_ols(frame: DataFrame, y: str = "wtp", treatment: str = TREATMENT, numeri
     rows = model_rows(frame, y, numeric, factors).persist(StorageLevel.MEMORY_AND_DISK)
     levels = observed_levels(rows, factors)
     design = build_design(levels, treatment, numeric=numeric)
+    if design.k > MAX_DESIGN_COLUMNS:
+        raise ValueError(f"design has {design.k} columns (more than {MAX_DESIGN_COLUMNS}); recode high-cardinality factors")
     names = [f"_x{i}" for i in range(design.k)]
     aug = rows.select(*[c.alias(n) for c, n in zip(design.columns, names)], F.col(y).cast("double").alias("_y"))
     m = cross_products(aug, names + ["_y"])
@@ -204,16 +208,19 @@ def cluster_covariance(fit: OLSFit, cluster: str = UNIT) -> tuple[np.ndarray, in
 
 
 def wald_all_slopes(beta: np.ndarray, cov: np.ndarray) -> tuple[float, int]:
-    """F = b' pinv(Vs) b / q over every slope (all terms but the intercept), with q = rank(Vs)."""
+    """F = b' pinv(Vs) b / q over every slope (all terms but the intercept), with q = rank(Vs).
+
+    Rank and pseudo-inverse use NumPy's default tolerances on the unscaled
+    slope block, the numerical rank a least-squares library reports.  A slope
+    whose variance is tiny next to the largest one (raw income beside dummies)
+    can fall under that tolerance and leave q below the slope count.
+    """
     b = beta[1:]
     vs = cov[1:, 1:]
-    d = np.sqrt(np.clip(np.diag(vs), 0, None))
-    d[d == 0] = 1.0
-    scaled = vs / np.outer(d, d)
-    sv = np.linalg.svd(scaled, compute_uv=False, hermitian=True)
-    q = int((sv > 1e-12 * sv.max()).sum()) if sv.size else 0
-    inv = np.linalg.pinv(scaled, rcond=1e-12, hermitian=True) / np.outer(d, d)
-    f = float(b @ inv @ b / q) if q > 0 else float("nan")
+    if vs.size == 0:
+        return float("nan"), 0
+    q = int(np.linalg.matrix_rank(vs))
+    f = float(b @ np.linalg.pinv(vs) @ b / q) if q > 0 else float("nan")
     return f, q
 
 

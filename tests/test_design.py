@@ -59,3 +59,14 @@ def test_generated_cohort_moments_bounds_and_partitioning(spark):
     assert abs(s.nb - 0.04) < 0.01 and abs(s.ba - 0.40) < 0.02
     again = D.draw_profiles(cohort.select("participant_id").repartition(9), seed=5)
     assert cohort.exceptAll(again).count() == 0
+
+
+def test_assignment_equals_a_global_rank_of_the_same_hashes(spark):
+    units = spark.range(1, 5000).select((F.col("id") * 104729 + 7).alias("participant_id"))
+    got = {r.participant_id: r.condition for r in D.assign_balanced(units, seed=11, buckets=64).collect()}
+    hashed = units.select("participant_id", D.keyed_hash(11, "assign", "participant_id").alias("h")).toPandas()
+    # Unsigned order of the 64-bit hash, then the id: one global sort, alternating arms.
+    hashed["u"] = hashed["h"].astype("int64").astype("uint64")
+    ordered = hashed.sort_values(["u", "participant_id"]).reset_index(drop=True)
+    expected = {pid: ("loneliness", "control")[i % 2] for i, pid in enumerate(ordered["participant_id"])}
+    assert got == expected

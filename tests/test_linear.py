@@ -104,3 +104,18 @@ def test_omnibus_on_known_sample():
     k = (c ** 4).mean() / (c ** 2).mean() ** 2
     z2 = L._skew_z(s, 500) ** 2 + L._kurtosis_z(k, 500) ** 2
     assert z2 > 100
+
+
+def test_wald_f_matches_numpy(spark, sf001, dense):
+    fit, pdf, x, y, beta, e = dense
+    n, k = x.shape
+    bread = inverse_gram(x)
+    scores = pdf.assign(**{f"s{i}": x[:, i] * e for i in range(k)}).groupby("participant_id")[[f"s{i}" for i in range(k)]].sum().to_numpy()
+    g = scores.shape[0]
+    v = g / (g - 1) * (n - 1) / (n - k) * bread @ (scores.T @ scores) @ bread
+    vs, b = v[1:, 1:], beta[1:]
+    q = np.linalg.matrix_rank(vs)
+    f = b @ np.linalg.pinv(vs) @ b / q
+    got = models.ols_wald_f(spark, sf001).first()
+    assert got.df_num == q and got.df_den == g - 1
+    assert got.f == pytest.approx(f, rel=1e-5)

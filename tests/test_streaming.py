@@ -32,3 +32,20 @@ def test_restart_and_late_records_match_batch(spark, sf0001, scratch):
     status = {r.condition: r for r in calllog.status_view(calllog.current_pairs(spark, table)).collect()}
     assert sum(r.pairs for r in status.values()) == batch.count()
     assert sum(r.calls for r in status.values()) == log.select("call_id").distinct().count()
+
+
+def test_status_equals_a_pandas_reading(spark, sf0001, scratch):
+    pdf = tables.call_archive(spark, sf0001).select(
+        "call_id", "participant_id", "product_id", "condition", "status", "called_at"
+    ).toPandas().drop_duplicates("call_id")
+    pdf = pdf.sort_values(["called_at", "call_id"])
+    per_pair = pdf.groupby(["participant_id", "product_id"], dropna=False).agg(
+        arm=("condition", "last"), calls=("call_id", "size"), any_ok=("status", lambda s: (s == "ok").any())
+    )
+    expected = {}
+    for arm, g in per_pair.groupby("arm", dropna=False):
+        key = None if not isinstance(arm, str) else arm
+        expected[key] = (int(g["calls"].sum()), len(g), int(g["any_ok"].sum()), int((~g["any_ok"]).sum()))
+    got = {r.condition: (r.calls, r.pairs, r.answered_pairs, r.given_up_pairs)
+           for r in calllog.stream_collection_status(spark, sf0001).collect()}
+    assert got == expected
