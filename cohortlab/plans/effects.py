@@ -97,14 +97,14 @@ def per_item_effect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _dimension_rows(df: DataFrame, dims, keep) -> DataFrame:
+def dimension_rows(df: DataFrame, dims, keep) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("level")) for d in dims])
     return df.select(*keep, F.explode(pairs).alias("g")).select(*keep, "g.dimension", "g.level").where(
         F.col("level").isNotNull()
     )
 
 
-def _subgroup_output(tests: DataFrame) -> DataFrame:
+def subgroup_table(tests: DataFrame) -> DataFrame:
     return tests.withColumn("n", F.col("n_treat") + F.col("n_control")).select(
         "dimension", "level", "n", *TEST_COLUMNS
     )
@@ -117,8 +117,8 @@ def subgroup_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     instead of one scan per level.
     """
     frame = _frame(spark, data_dir, covariates=("age", "gender", "income", "relationship_status"))
-    long = _dimension_rows(frame, SUBGROUP_DIMENSIONS, [ARM, "wtp"])
-    return _subgroup_output(with_tests(min_per_arm(arm_moments(long, "wtp", by=["dimension", "level"]))))
+    long = dimension_rows(frame, SUBGROUP_DIMENSIONS, [ARM, "wtp"])
+    return subgroup_table(with_tests(min_per_arm(arm_moments(long, "wtp", by=["dimension", "level"]))))
 
 
 def subgroup_effects_unit_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +129,8 @@ def subgroup_effects_unit_level(spark: SparkSession, data_dir: str) -> DataFrame
         .groupBy(UNIT, ARM, *SUBGROUP_DIMENSIONS)
         .agg(F.avg("wtp").alias("wtp"))
     )
-    long = _dimension_rows(means, SUBGROUP_DIMENSIONS, [ARM, "wtp"])
-    return _subgroup_output(with_tests(min_per_arm(arm_moments(long, "wtp", by=["dimension", "level"]))))
+    long = dimension_rows(means, SUBGROUP_DIMENSIONS, [ARM, "wtp"])
+    return subgroup_table(with_tests(min_per_arm(arm_moments(long, "wtp", by=["dimension", "level"]))))
 
 
 BOOTSTRAP_REPLICATES = 1000

@@ -35,7 +35,7 @@ def fit_adjusted_model(spark: SparkSession, data_dir: str) -> L.OLSFit:
     return L.fit_ols(_model_frame(spark, data_dir))
 
 
-def _classical(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
+def classical_terms(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
     rows = [(t, b, se, tv) for t, b, se, tv in L.classical_table(fit)]
     schema = "term string, coef double, se double, t double"
     df = spark.createDataFrame(rows, schema)
@@ -45,10 +45,10 @@ def _classical(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
 def ols_classical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients with classical standard errors, t and p on N - rank degrees of freedom."""
     fit = fit_adjusted_model(spark, data_dir)
-    return _classical(spark, fit)
+    return classical_terms(spark, fit)
 
 
-def _robust(spark: SparkSession, fit: L.OLSFit, clustered=None) -> DataFrame:
+def robust_table(spark: SparkSession, fit: L.OLSFit, clustered=None) -> DataFrame:
     cov, g = clustered or L.cluster_covariance(fit)
     rows = []
     for i, term in enumerate(fit.design.terms):
@@ -68,10 +68,10 @@ def _robust(spark: SparkSession, fit: L.OLSFit, clustered=None) -> DataFrame:
 
 def ols_cluster_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients with standard errors clustered by participant (normal-law z and p)."""
-    return _robust(spark, fit_adjusted_model(spark, data_dir))
+    return robust_table(spark, fit_adjusted_model(spark, data_dir))
 
 
-def _fit_stats(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
+def fit_stats_table(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
     n, r, sse, sst = fit.n, fit.rank, fit.sse, fit.sst
     r2 = 1 - sse / sst if sst else None
     r2_adj = 1 - (1 - r2) * (n - 1) / (n - r) if r2 is not None and n > r else None
@@ -83,10 +83,10 @@ def _fit_stats(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
 
 def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, rank, residual df, R-squared, adjusted R-squared, log-likelihood, AIC and BIC."""
-    return _fit_stats(spark, fit_adjusted_model(spark, data_dir))
+    return fit_stats_table(spark, fit_adjusted_model(spark, data_dir))
 
 
-def _wald(spark: SparkSession, fit: L.OLSFit, clustered=None) -> DataFrame:
+def wald_table(spark: SparkSession, fit: L.OLSFit, clustered=None) -> DataFrame:
     cov, g = clustered or L.cluster_covariance(fit)
     f, q = L.wald_all_slopes(fit.beta, cov)
     df = spark.createDataFrame([(f, q, g - 1)], "f double, df_num int, df_den long")
@@ -95,10 +95,10 @@ def _wald(spark: SparkSession, fit: L.OLSFit, clustered=None) -> DataFrame:
 
 def ols_wald_f(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint cluster-robust F test that every slope is zero, on (rank of the slope block, G - 1) df."""
-    return _wald(spark, fit_adjusted_model(spark, data_dir))
+    return wald_table(spark, fit_adjusted_model(spark, data_dir))
 
 
-def _normality(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
+def normality_table(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
     s = L.normality(fit)
     schema = "skew double, kurtosis double, jb double, jb_p double, omnibus double, omnibus_p double"
     return spark.createDataFrame([tuple(s[k] for k in ("skew", "kurtosis", "jb", "jb_p", "omnibus", "omnibus_p"))], schema)
@@ -106,7 +106,7 @@ def _normality(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
 
 def residual_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skew, kurtosis, Jarque-Bera and omnibus normality tests of the residuals."""
-    return _normality(spark, fit_adjusted_model(spark, data_dir))
+    return normality_table(spark, fit_adjusted_model(spark, data_dir))
 
 
 def durbin_watson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def condition_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(L.condition_number(fit),)], "cond double")
 
 
-def _levels(spark: SparkSession, levels: dict[str, list[str]]) -> DataFrame:
+def levels_table(spark: SparkSession, levels: dict[str, list[str]]) -> DataFrame:
     rows = [(f, lv, i + 1, i == 0) for f, vals in levels.items() for i, lv in enumerate(vals)]
     schema = T.StructType([
         T.StructField("factor", T.StringType()), T.StructField("level", T.StringType()),
@@ -133,7 +133,7 @@ def _levels(spark: SparkSession, levels: dict[str, list[str]]) -> DataFrame:
 def model_factor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed levels of each model factor, their sort position and the baseline flag."""
     rows = L.model_rows(_model_frame(spark, data_dir))
-    return _levels(spark, L.observed_levels(rows))
+    return levels_table(spark, L.observed_levels(rows))
 
 
 def anova_interaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ from cohortlab.operators.calls import first_k_files
 from cohortlab.operators.frame import analysis_frame, unit_means
 from cohortlab.operators.mediation import mediation_paths
 from cohortlab.operators.twosample import TEST_COLUMNS, arm_moments, min_per_arm, with_tests
-from cohortlab.plans.effects import SUBGROUP_DIMENSIONS, _dimension_rows, _subgroup_output
-from cohortlab.plans.models import _fit_stats, _robust, _wald
+from cohortlab.plans.effects import SUBGROUP_DIMENSIONS, dimension_rows, subgroup_table
+from cohortlab.plans.models import fit_stats_table, robust_table, wald_table
 from cohortlab.sources import spec as specs
 from cohortlab.sources import tables
 
@@ -55,7 +55,7 @@ def study_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "outcome", *TEST_COLUMNS
     )
     # One observation-level pass gives the product cells and every subgroup level.
-    obs_long = _dimension_rows(frame, (*SUBGROUP_DIMENSIONS, ITEM), [ARM, "wtp"])
+    obs_long = dimension_rows(frame, (*SUBGROUP_DIMENSIONS, ITEM), [ARM, "wtp"])
     cells = arm_moments(obs_long, "wtp", by=["dimension", "level"]).cache()
     items = cells.where(F.col("dimension") == ITEM).select(F.col("level").cast("long").alias(ITEM), *cells.columns[2:])
     item_tests = with_tests(min_per_arm(items))
@@ -63,7 +63,7 @@ def study_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         ITEM, "product_name", *TEST_COLUMNS
     )
     groups = cells.where(F.col("dimension") != ITEM)
-    out["subgroup_effects"] = _subgroup_output(with_tests(min_per_arm(groups)))
+    out["subgroup_effects"] = subgroup_table(with_tests(min_per_arm(groups)))
     out["interaction"] = interaction_from_cells(items)
     out["mediation"] = mediation_paths(means, "wtp", MEDIATORS)
     out["descriptives"] = arms_only.groupBy(ARM).agg(
@@ -74,9 +74,9 @@ def study_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     out["arm_means"] = D.arm_means(responses, MEASURES)
     fit = L.fit_ols(frame)
     clustered = L.cluster_covariance(fit)
-    out["regression"] = _robust(spark, fit, clustered)
-    out["regression_fit"] = _fit_stats(spark, fit)
-    out["regression_wald"] = _wald(spark, fit, clustered)
+    out["regression"] = robust_table(spark, fit, clustered)
+    out["regression_fit"] = fit_stats_table(spark, fit)
+    out["regression_wald"] = wald_table(spark, fit, clustered)
     return out
 
 
