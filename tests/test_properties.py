@@ -58,3 +58,47 @@ def test_kernel_matches_numpy(spark, treat, control):
         assert math.isclose(r.d, (a.mean() - b.mean()) / math.sqrt((v1 + v0) / 2), rel_tol=1e-7, abs_tol=1e-9)
     half = 1.96 * math.sqrt(v1 / n1 + v0 / n0)
     assert math.isclose(r.ci_high - r.ci_low, 2 * half, rel_tol=1e-7, abs_tol=1e-9)
+
+
+PAIR = st.tuples(st.integers(1, 6), st.integers(1, 4))
+STORED = st.lists(st.tuples(PAIR, st.booleans()), max_size=25)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(STORED, st.lists(st.tuples(PAIR, st.booleans()), max_size=15))
+def test_pending_and_merge_agree_with_set_logic(spark, stored, new):
+    from cohortlab.operators.calls import merge_answers
+    from cohortlab.operators.design import pending_pairs
+
+    measure_cols = ", ".join(f"{m} {'double' if m == 'wtp' else 'int'}" for m in MEASURES)
+    schema = f"{measure_cols}, participant_id long, product_id long, condition string"
+
+    def row(pair, answered):
+        values = [1.5 if m == "wtp" else 3 for m in MEASURES] if answered else [None] * len(MEASURES)
+        return (*values, pair[0], pair[1], "control")
+
+    stored_df = spark.createDataFrame([row(p, a) for p, a in stored], schema)
+    grid = spark.createDataFrame([(u, i, None) for u in range(1, 6) for i in range(1, 4)],
+                                 "participant_id long, product_id long, condition string")
+    grid_pairs = {(u, i) for u in range(1, 6) for i in range(1, 4)}
+    done = {p for p, _ in stored}
+    answered = {p for p, a in stored if a}
+    plain = {(r.participant_id, r.product_id) for r in pending_pairs(grid, stored_df).collect()}
+    retry = {(r.participant_id, r.product_id) for r in pending_pairs(grid, stored_df, True).collect()}
+    assert plain == grid_pairs - done and retry == grid_pairs - answered
+
+    # One new row per pair (the latest wins), with an ok status when answered.
+    latest = {}
+    for p, a in new:
+        latest[p] = a
+    new_df = spark.createDataFrame([(*row(p, a), "ok" if a else "failed") for p, a in latest.items()], f"{schema}, status string")
+    merged = [(r.participant_id, r.product_id, r.wtp is not None) for r in merge_answers(stored_df, new_df).collect()]
+    expect = [(p[0], p[1], a) for p, a in stored] + [(p[0], p[1], a) for p, a in latest.items() if p not in done]
+    assert sorted(merged) == sorted(expect)
+    retried = [(r.participant_id, r.product_id, r.wtp is not None) for r in merge_answers(stored_df, new_df, True).collect()]
+    failed_only = done - answered
+    replaced = {p for p, a in latest.items() if a and p in failed_only}
+    expect_retry = ([(p[0], p[1], a) for p, a in stored if p not in replaced]
+                    + [(p[0], p[1], a) for p, a in latest.items() if p not in done]
+                    + [(p[0], p[1], True) for p in replaced])
+    assert sorted(retried) == sorted(expect_retry)
