@@ -7,6 +7,8 @@ becomes one struct or array field through a scalar subquery.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,20 @@ from cohortlab.sources import spec as specs
 from cohortlab.sources import tables
 
 SUMMARY_COLUMNS = ("section", "name", "estimate", "p", "direction", "line")
+CONCURRENT_JOBS = 8
+
+
+def materialize(results: dict[str, DataFrame], threads: int = CONCURRENT_JOBS) -> dict[str, DataFrame]:
+    """Cache every small result and compute them as concurrent Spark jobs.
+
+    Each result is a few rows, so one job leaves most cores idle; submitting
+    the jobs from several threads lets the scheduler run them side by side.
+    The cached results are then reused by every consumer of the analysis.
+    """
+    cached = {name: df.cache() for name, df in results.items()}
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(lambda df: df.count(), cached.values()))
+    return cached
 
 
 def study_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -77,7 +93,7 @@ def study_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     out["regression"] = robust_table(spark, fit, clustered)
     out["regression_fit"] = fit_stats_table(spark, fit)
     out["regression_wald"] = wald_table(spark, fit, clustered)
-    return out
+    return materialize(out)
 
 
 def _document(spark: SparkSession, results: dict[str, DataFrame]) -> DataFrame:
