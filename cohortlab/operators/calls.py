@@ -2,9 +2,10 @@
 
 The log holds one row per model call attempt.  A record re-delivered by the
 archiver repeats with every column equal, so ``call_id`` identifies a
-record.  Replies are parsed map-side (a narrow projection), and only the
-small parsed columns, never the prompt texts, travel through the shuffle on
-the pair key.
+record.  Copies are collapsed by call id first, in a shuffle that carries
+only the reply text (never the prompts) and spreads evenly however the log is
+skewed across pairs; replies are parsed after it, and per-pair reductions
+pre-aggregate map-side.
 """
 
 from __future__ import annotations
@@ -53,8 +54,7 @@ def answers_per_pair(archive: DataFrame) -> DataFrame:
 
     The latest valid reply by (called_at, call_id) supplies measures and arm;
     a pair with none is ``failed`` with null measures and the arm of its latest
-    record.  ``attempts`` counts the pair's distinct records.  Copies of a
-    record share (called_at, call_id), so they cannot change either maximum.
+    record.  ``attempts`` counts the pair's distinct records.
     """
     is_ok = F.col("status") == STATUS_OK
     # Copies are collapsed by call id first: that shuffle spreads evenly even

@@ -10,7 +10,11 @@ by (called_at, call_id), and the latest record's arm and any ok status.
 Every part merges partially, so the per-pair state is one small row even for
 a pair with very many records.  Lateness is measured on called_at, which the
 aggregation orders by, so a record called days earlier still updates its
-pair and never replaces a newer answer.
+pair and never replaces a newer answer.  The archive appends in logged_at
+order, so the only records that arrive more than the window behind the newest
+logged_at seen are re-delivered copies; such a record is dropped as late.  A
+source that can deliver new records out of logged_at order needs a window at
+least as long as that disorder.
 
 Each micro-batch emits only the pairs it changed (update mode).  The sink
 writes them to a folder named after the batch id, overwriting that folder
