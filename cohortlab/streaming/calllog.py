@@ -134,3 +134,15 @@ def stream_ingest_call_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_collection_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live collection progress per arm, maintained from the call-log stream."""
     return status_view(stream_call_log(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over views named after the study tables) stating the final status result.
+STREAM_COLLECTION_STATUS_SQL = """
+WITH c AS (SELECT DISTINCT call_id, participant_id, product_id, condition, status, called_at FROM call_archive),
+p AS (SELECT participant_id, product_id, arg_max_null(condition, (called_at, call_id)) AS arm, count(*) AS calls,
+             bool_or(status = 'ok') AS any_ok
+      FROM c GROUP BY participant_id, product_id)
+SELECT arm AS condition, sum(calls)::BIGINT AS calls, count(*) AS pairs,
+       count(*) FILTER (WHERE any_ok) AS answered_pairs, count(*) FILTER (WHERE NOT any_ok) AS given_up_pairs
+FROM p GROUP BY arm
+"""

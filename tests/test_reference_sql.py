@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlab.plans import calls, describe, design, effects, models
+from cohortlab.streaming import calllog
 from tests.compare import check_against_sql
 
 CASES = [
@@ -52,6 +53,8 @@ CALL_CASES = [
     (calls.append_responses, calls.APPEND_RESPONSES_SQL),
     (calls.retry_outcomes, calls.RETRY_OUTCOMES_SQL),
     (calls.first_k_calls, calls.FIRST_K_CALLS_SQL),
+    (calllog.stream_ingest_call_archive, calls.INGEST_CALL_ARCHIVE_SQL),
+    (calllog.stream_collection_status, calllog.STREAM_COLLECTION_STATUS_SQL),
 ]
 
 
