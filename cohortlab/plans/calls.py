@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.operators import calls as C
 from cohortlab.sources import sinks, tables
@@ -162,3 +163,29 @@ SELECT (row_number() OVER (ORDER BY file_name))::INTEGER AS position, file_name,
        system_prompt, task_prompt, raw_response
 FROM latest ORDER BY file_name LIMIT 2
 """
+
+
+def collection_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls, successful calls and distinct answered pairs per hour of call time (UTC).
+
+    The hourly profile of a collection run, used to size the concurrency of
+    the next one.  Re-delivered copies count once; the distinct pair count
+    shuffles on (hour, pair), so a busy hour is spread across tasks.
+    """
+    calls = C.distinct_calls(tables.call_archive(spark, data_dir).select(
+        "call_id", "participant_id", "product_id", "status", "called_at"
+    )).withColumn("hour", F.date_trunc("hour", "called_at"))
+    ok = F.col("status") == "ok"
+    return calls.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(ok).alias("ok_calls"),
+        F.count_distinct(F.when(ok, F.struct("participant_id", "product_id"))).alias("answered_pairs"),
+    )
+
+
+COLLECTION_THROUGHPUT_SQL = """
+WITH c AS (SELECT DISTINCT call_id, participant_id, product_id, status, timezone('UTC', called_at) AS called_at FROM call_archive)
+SELECT date_trunc('hour', called_at) AS hour, count(*) AS calls, count(*) FILTER (WHERE status = 'ok') AS ok_calls,
+       count(DISTINCT (participant_id, product_id)) FILTER (WHERE status = 'ok') AS answered_pairs
+FROM c GROUP BY date_trunc('hour', called_at)
+"""

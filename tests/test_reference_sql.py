@@ -53,6 +53,7 @@ CALL_CASES = [
     (calls.append_responses, calls.APPEND_RESPONSES_SQL),
     (calls.retry_outcomes, calls.RETRY_OUTCOMES_SQL),
     (calls.first_k_calls, calls.FIRST_K_CALLS_SQL),
+    (calls.collection_throughput, calls.COLLECTION_THROUGHPUT_SQL),
     (calllog.stream_ingest_call_archive, calls.INGEST_CALL_ARCHIVE_SQL),
     (calllog.stream_collection_status, calllog.STREAM_COLLECTION_STATUS_SQL),
 ]
