@@ -90,3 +90,15 @@ def unit_means(frame: DataFrame, outcomes: Sequence[str], arm: str = ARM, rows:
     if rows:
         aggs = [F.count(F.lit(1)).alias("rows")] + aggs
     return frame.where(F.col(UNIT).isNotNull()).groupBy(UNIT, arm).agg(*aggs)
+
+
+def pair_means(answers: DataFrame, outcomes: Sequence[str], arm: str = ARM) -> DataFrame:
+    """One row per (unit, item, arm) with the row count and the mean of each outcome's non-null values.
+
+    Repeated answers of one pair (resumed runs, retries) then count once in a
+    model.  Run it on the answer table before joining profiles: the join then
+    carries pairs instead of rows, and partial aggregation before the shuffle
+    keeps a hot pair to one buffer per map task.
+    """
+    aggs = [F.avg(F.col(o).cast("double")).alias(o) for o in outcomes]
+    return answers.where(F.col(UNIT).isNotNull()).groupBy(UNIT, ITEM, arm).agg(F.count(F.lit(1)).alias("rows"), *aggs)

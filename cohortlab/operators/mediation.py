@@ -16,10 +16,14 @@ Each fit uses its own complete units, so path a may use more units than b.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.columns import ARM, CONTROL, TREATMENT
+from cohortlab.columns import ARM, CONTROL, TREATMENT, UNIT
+from cohortlab.operators.bootstrap import poisson_weights
 from cohortlab.functions.stats import safe_sqrt, t_two_sided_p
 
 
@@ -69,3 +73,109 @@ def mediation_paths(unit_table: DataFrame, y: str, mediators: dict[str, str], ar
         "direct",
         (c("a") * c("b")).alias("indirect"),
     )
+
+
+# Weighted moment sums per replicate: path a needs units with m; path b needs units with m and y.
+_A_SUMS = ("a_w", "a_x", "a_m", "a_xx", "a_xm", "a_mm")
+_B_SUMS = ("b_w", "b_x", "b_m", "b_y", "b_xx", "b_xm", "b_mm", "b_xy", "b_my", "b_yy")
+# Units per NumPy block inside a partition, so a block's weight matrix stays near 16 MB at B = 1000.
+_BLOCK_UNITS = 2048
+
+
+def _weighted_centred(s, w: str, u: str, v: str, uv: str) -> Column:
+    """Centred weighted sum of products: sum w u v - (sum w u)(sum w v) / sum w."""
+    return s(uv) - F.try_divide(s(u) * s(v), s(w))
+
+
+def bootstrap_indirect_ci(unit_table: DataFrame, y: str, mediators: dict[str, str], replicates: int = 1000,
+                          seed: int = 42, level: float = 0.95, arm: str = ARM, unit: str = UNIT,
+                          treatment: str = TREATMENT, control: str = CONTROL) -> DataFrame:
+    """Percentile bootstrap interval of each mediator's indirect effect a*b, resampling units.
+
+    The product of paths has no normal-theory test, so its interval comes from
+    refitting both paths on B resamples of the units.  Resampling is the
+    Poisson bootstrap: each unit gets an independent Poisson(1) weight per
+    replicate, keyed by (seed, unit, arm), and one unit carries the same
+    weight for every mediator, so the mediators share each resample.  Both
+    paths are closed forms in weighted centred sums, so each partition
+    reduces its units to (mediator, replicate) moment sums with NumPy and
+    Spark adds them up; only B rows per mediator are shuffled, whatever the
+    number of units.  Values are centred on their overall means first, which
+    keeps the one-pass sums of squares accurate for large amounts.
+    """
+    names = list(mediators)
+    units = unit_table.where(F.col(arm).isin(treatment, control)).select(
+        F.xxhash64(F.lit(int(seed)), F.col(unit), F.col(arm)).alias("_key"),
+        (F.col(arm) == F.lit(treatment)).cast("double").alias("_x"),
+        F.col(y).cast("double").alias("_y"),
+        *[F.col(col).cast("double").alias(f"_m{i}") for i, col in enumerate(mediators.values())],
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    centre = units.agg(*[F.avg(c).alias(c) for c in ["_x", "_y", *[f"_m{i}" for i in range(len(names))]]]).first()
+    shifted = units.select("_key", *[(F.col(c) - F.lit(centre[c] or 0.0)).alias(c) for c in centre.asDict()])
+
+    def partial(batches):
+        acc_a = np.zeros((len(names), replicates, len(_A_SUMS)))
+        acc_b = np.zeros((len(names), replicates, len(_B_SUMS)))
+        seen = False
+        for pdf in batches:
+            seen = seen or len(pdf) > 0
+            for start in range(0, len(pdf), _BLOCK_UNITS):
+                block = pdf.iloc[start:start + _BLOCK_UNITS]
+                keys = block["_key"].to_numpy().astype(np.int64).view(np.uint64)
+                w = poisson_weights(keys, np.ones(len(block)), replicates)
+                x = block["_x"].to_numpy(dtype=float)
+                yv = block["_y"].to_numpy(dtype=float)
+                for j in range(len(names)):
+                    m = block[f"_m{j}"].to_numpy(dtype=float)
+                    has_a = ~np.isnan(m) & ~np.isnan(x)
+                    xa, ma = x[has_a], m[has_a]
+                    acc_a[j] += w[has_a].T @ np.column_stack([np.ones(len(xa)), xa, ma, xa * xa, xa * ma, ma * ma])
+                    has_b = has_a & ~np.isnan(yv)
+                    xb, mb, yb = x[has_b], m[has_b], yv[has_b]
+                    acc_b[j] += w[has_b].T @ np.column_stack(
+                        [np.ones(len(xb)), xb, mb, yb, xb * xb, xb * mb, mb * mb, xb * yb, mb * yb, yb * yb])
+        if not seen:
+            return
+        out = pd.DataFrame({
+            "mediator": np.repeat(np.array(names, dtype=object), replicates),
+            "_b": np.tile(np.arange(replicates, dtype=np.int32), len(names)),
+        })
+        for i, s in enumerate(_A_SUMS):
+            out[s] = acc_a[:, :, i].ravel()
+        for i, s in enumerate(_B_SUMS):
+            out[s] = acc_b[:, :, i].ravel()
+        yield out
+
+    schema = "mediator string, _b int, " + ", ".join(f"{s} double" for s in _A_SUMS + _B_SUMS)
+    sums = shifted.mapInPandas(partial, schema).groupBy("mediator", "_b").agg(
+        *[F.sum(s).alias(s) for s in _A_SUMS + _B_SUMS]
+    )
+    c = F.col
+    sxx_a = _weighted_centred(c, "a_w", "a_x", "a_x", "a_xx")
+    sxm_a = _weighted_centred(c, "a_w", "a_x", "a_m", "a_xm")
+    sxx = _weighted_centred(c, "b_w", "b_x", "b_x", "b_xx")
+    sxm = _weighted_centred(c, "b_w", "b_x", "b_m", "b_xm")
+    smm = _weighted_centred(c, "b_w", "b_m", "b_m", "b_mm")
+    sxy = _weighted_centred(c, "b_w", "b_x", "b_y", "b_xy")
+    smy = _weighted_centred(c, "b_w", "b_m", "b_y", "b_my")
+    a = F.try_divide(sxm_a, sxx_a)
+    b = F.try_divide(sxx * smy - sxm * sxy, sxx * smm - sxm * sxm)
+    draws = sums.select("mediator", (a * b).alias("_ab")).where(F.col("_ab").isNotNull() & ~F.isnan("_ab"))
+    alpha = (1 - level) / 2
+    bounds = draws.groupBy("mediator").agg(
+        F.percentile("_ab", F.array(F.lit(alpha), F.lit(1 - alpha))).alias("_q"),
+        F.stddev_samp("_ab").alias("boot_se"),
+        F.count(F.lit(1)).alias("replicates"),
+        # Two-sided share of replicates on the other side of zero, a bootstrap p for a*b.
+        F.least(F.lit(1.0), 2 * F.least(F.avg((F.col("_ab") <= 0).cast("double")),
+                                        F.avg((F.col("_ab") >= 0).cast("double")))).alias("boot_p"),
+    )
+    point = mediation_paths(unit_table, y, mediators, arm, treatment, control).select("mediator", "indirect")
+    counts = units.agg(*[F.count(F.when(F.col(f"_m{i}").isNotNull() & F.col("_y").isNotNull(), 1)).alias(n)
+                         for i, n in enumerate(names)])
+    n_units = counts.select(F.explode(F.map_from_arrays(
+        F.array(*[F.lit(n) for n in names]), F.array(*[F.col(n) for n in names]))).alias("mediator", "n_units"))
+    return point.join(n_units, "mediator").join(bounds, "mediator", "left").select(
+        "mediator", "n_units", "indirect", F.col("_q")[0].alias("ci_low"), F.col("_q")[1].alias("ci_high"),
+        "boot_se", "boot_p", "replicates",
+    )

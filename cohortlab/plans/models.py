@@ -19,7 +19,8 @@ from cohortlab.functions import sql
 from cohortlab.functions.stats import f_upper_p, normal_two_sided_p, t_two_sided_p
 from cohortlab.operators import linear as L
 from cohortlab.operators.anova import interaction_test
-from cohortlab.operators.frame import derive_columns, join_profiles, unit_means
+from cohortlab.operators.frame import derive_columns, join_profiles, pair_means, unit_means
+from cohortlab.operators.mediation import bootstrap_indirect_ci
 from cohortlab.operators.mediation import mediation_paths as mediation
 from cohortlab.sources import tables
 
@@ -149,6 +150,24 @@ def mediation_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return mediation(means, "wtp", MEDIATORS)
 
 
+def mediation_indirect_ci(spark: SparkSession, data_dir: str, replicates: int = 1000, seed: int = 42) -> DataFrame:
+    """Bootstrap interval of each mediator's indirect effect a*b on wtp, resampling units (on unit means)."""
+    frame = derive_columns(join_profiles(tables.responses(spark, data_dir), tables.participants(spark, data_dir), ()))
+    means = unit_means(frame, ["wtp", *MEDIATORS.values()])
+    return bootstrap_indirect_ci(means, "wtp", MEDIATORS, replicates=replicates, seed=seed)
+
+
+def fit_pair_level_model(spark: SparkSession, data_dir: str) -> L.OLSFit:
+    """The adjusted wtp regression on participant x product means, so repeated answers of a pair weigh once."""
+    pairs = pair_means(tables.responses(spark, data_dir), ["wtp"])
+    return L.fit_ols(join_profiles(pairs, tables.participants(spark, data_dir)))
+
+
+def ols_unit_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted wtp regression on participant x product means, standard errors clustered by participant."""
+    return robust_table(spark, fit_pair_level_model(spark, data_dir))
+
+
 # Reference SQL (DuckDB, over views named after the study tables) stating each job's result.
 
 MODEL_FACTOR_LEVELS_SQL = f"""
