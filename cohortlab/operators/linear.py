@@ -139,6 +139,10 @@ class OLSFit:
     def df_resid(self) -> int:
         return self.n - self.rank
 
+    def release(self) -> None:
+        """Drop the cached model rows once every pass over them is done."""
+        self.rows.unpersist()
+
     def residual(self) -> Column:
         """The residual y - X beta as a Spark expression."""
         fitted = sum((F.lit(float(b)) * c for b, c in zip(self.beta, self.design.columns)), F.lit(0.0))

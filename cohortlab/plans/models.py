@@ -36,6 +36,19 @@ def fit_adjusted_model(spark: SparkSession, data_dir: str) -> L.OLSFit:
     return L.fit_ols(_model_frame(spark, data_dir))
 
 
+def table_from_fit(spark: SparkSession, fit: L.OLSFit, build) -> DataFrame:
+    """Build a result table from the fit's driver-side numbers, then release the cached model rows.
+
+    Every table below is made from k x k numbers already on the driver, so it
+    no longer reads the rows; releasing them keeps a long-lived session from
+    holding one cached copy of the model rows per query.
+    """
+    try:
+        return build(spark, fit)
+    finally:
+        fit.release()
+
+
 def classical_terms(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
     rows = [(t, b, se, tv) for t, b, se, tv in L.classical_table(fit)]
     schema = "term string, coef double, se double, t double"
@@ -45,8 +58,7 @@ def classical_terms(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
 
 def ols_classical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients with classical standard errors, t and p on N - rank degrees of freedom."""
-    fit = fit_adjusted_model(spark, data_dir)
-    return classical_terms(spark, fit)
+    return table_from_fit(spark, fit_adjusted_model(spark, data_dir), classical_terms)
 
 
 def robust_table(spark: SparkSession, fit: L.OLSFit, clustered=None) -> DataFrame:
@@ -69,7 +81,7 @@ def robust_table(spark: SparkSession, fit: L.OLSFit, clustered=None) -> DataFram
 
 def ols_cluster_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients with standard errors clustered by participant (normal-law z and p)."""
-    return robust_table(spark, fit_adjusted_model(spark, data_dir))
+    return table_from_fit(spark, fit_adjusted_model(spark, data_dir), robust_table)
 
 
 def fit_stats_table(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
@@ -84,7 +96,7 @@ def fit_stats_table(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
 
 def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, rank, residual df, R-squared, adjusted R-squared, log-likelihood, AIC and BIC."""
-    return fit_stats_table(spark, fit_adjusted_model(spark, data_dir))
+    return table_from_fit(spark, fit_adjusted_model(spark, data_dir), fit_stats_table)
 
 
 def wald_table(spark: SparkSession, fit: L.OLSFit, clustered=None) -> DataFrame:
@@ -96,7 +108,7 @@ def wald_table(spark: SparkSession, fit: L.OLSFit, clustered=None) -> DataFrame:
 
 def ols_wald_f(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint cluster-robust F test that every slope is zero, on (rank of the slope block, G - 1) df."""
-    return wald_table(spark, fit_adjusted_model(spark, data_dir))
+    return table_from_fit(spark, fit_adjusted_model(spark, data_dir), wald_table)
 
 
 def normality_table(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
@@ -107,19 +119,19 @@ def normality_table(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
 
 def residual_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skew, kurtosis, Jarque-Bera and omnibus normality tests of the residuals."""
-    return normality_table(spark, fit_adjusted_model(spark, data_dir))
+    return table_from_fit(spark, fit_adjusted_model(spark, data_dir), normality_table)
 
 
 def durbin_watson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Durbin-Watson statistic of the residuals in participant, product order."""
-    fit = fit_adjusted_model(spark, data_dir)
-    return spark.createDataFrame([(L.durbin_watson(fit),)], "dw double")
+    return table_from_fit(spark, fit_adjusted_model(spark, data_dir),
+                          lambda s, fit: s.createDataFrame([(L.durbin_watson(fit),)], "dw double"))
 
 
 def condition_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition number of the unscaled design (income in dollars)."""
-    fit = fit_adjusted_model(spark, data_dir)
-    return spark.createDataFrame([(L.condition_number(fit),)], "cond double")
+    return table_from_fit(spark, fit_adjusted_model(spark, data_dir),
+                          lambda s, fit: s.createDataFrame([(L.condition_number(fit),)], "cond double"))
 
 
 def levels_table(spark: SparkSession, levels: dict[str, list[str]]) -> DataFrame:
@@ -165,7 +177,7 @@ def fit_pair_level_model(spark: SparkSession, data_dir: str) -> L.OLSFit:
 
 def ols_unit_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted wtp regression on participant x product means, standard errors clustered by participant."""
-    return robust_table(spark, fit_pair_level_model(spark, data_dir))
+    return table_from_fit(spark, fit_pair_level_model(spark, data_dir), robust_table)
 
 
 # Reference SQL (DuckDB, over views named after the study tables) stating each job's result.

@@ -93,7 +93,12 @@ def study_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     out["regression"] = robust_table(spark, fit, clustered)
     out["regression_fit"] = fit_stats_table(spark, fit)
     out["regression_wald"] = wald_table(spark, fit, clustered)
-    return materialize(out)
+    results = materialize(out)
+    # Every result is now cached in full, so the large persisted inputs can go.
+    for df in (frame, means, unit_tests, cells):
+        df.unpersist()
+    fit.release()
+    return results
 
 
 def _document(spark: SparkSession, results: dict[str, DataFrame]) -> DataFrame:
