@@ -191,6 +191,22 @@ def classical_table(fit: OLSFit) -> list[tuple]:
     return out
 
 
+def design_and_residual(fit: OLSFit, *keep: str) -> tuple[list[str], DataFrame]:
+    """The model rows as design columns ``_x0..`` plus the residual ``_e``, each computed once per row.
+
+    The residual is built from the already projected design columns in a
+    projection of its own; Catalyst keeps a non-trivial column that later
+    expressions use many times in its own projection, so each of the k
+    per-row products that follow reads ``_e`` instead of re-deriving the
+    k-term fitted value.
+    """
+    xs = [f"_x{i}" for i in range(fit.design.k)]
+    design = fit.rows.select(*[F.col(c) for c in keep], *[c.alias(x) for c, x in zip(fit.design.columns, xs)],
+                             F.col(fit.y).cast("double").alias("_y"))
+    fitted = sum((F.lit(float(b)) * F.col(x) for b, x in zip(fit.beta, xs)), F.lit(0.0))
+    return xs, design.select(*keep, *xs, (F.col("_y") - fitted).alias("_e"))
+
+
 def cluster_covariance(fit: OLSFit, cluster: str = UNIT) -> tuple[np.ndarray, int]:
     """Cluster-robust covariance G/(G-1) (N-1)/(N-K) B (sum s s') B and the cluster count G.
 
@@ -198,9 +214,9 @@ def cluster_covariance(fit: OLSFit, cluster: str = UNIT) -> tuple[np.ndarray, in
     before the shuffle keeps a hot cluster from landing whole in one task's
     buffer); their cross-product matrix is summed per partition.
     """
-    e = fit.residual()
     names = [f"_s{i}" for i in range(fit.design.k)]
-    scores = fit.rows.select(F.col(cluster), *[(c * e).alias(n) for c, n in zip(fit.design.columns, names)])
+    xs, e = design_and_residual(fit, cluster)
+    scores = e.select(F.col(cluster), *[(F.col(x) * F.col("_e")).alias(n) for x, n in zip(xs, names)])
     sums = scores.groupBy(cluster).agg(*[F.sum(n).alias(n) for n in names])
     meat = cross_products(sums.select(*names, F.lit(1.0).alias("_one")), names + ["_one"])
     k = fit.design.k
