@@ -16,6 +16,7 @@ logged_at seen are re-delivered copies; such a record is dropped as late.  A
 source that can deliver new records out of logged_at order needs a window at
 least as long as that disorder.
 
+State lives in RocksDB unless the session names another state store.
 Each micro-batch emits only the pairs it changed (update mode).  The sink
 writes them to a folder named after the batch id, overwriting that folder
 if the batch is replayed after a failure, so the sink is idempotent and the
@@ -37,6 +38,13 @@ from cohortlab.session import checkpoint_dir
 from cohortlab.sources.tables import CALL_ARCHIVE_SCHEMA
 
 PAIR_STATE_COLUMNS = (UNIT, ITEM, "calls", "best", "last_arm", "any_ok")
+# State store for the per-pair state when the session names none: RocksDB keeps state on local disk
+# with changelog checkpoints, so billions of pairs do not have to fit in executor heap.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+LARGE_STATE_STORE = {
+    STATE_STORE_KEY: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # How far behind the newest archived record a re-delivered copy may arrive and still be recognised.
 REDELIVERY_WINDOW = "1 day"
 
@@ -72,14 +80,23 @@ def run_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
 
-    query = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    # A provider the session sets stays in force; otherwise RocksDB, for this query only.
+    chosen = spark.conf.getAll
+    added = {} if STATE_STORE_KEY in chosen else {k: v for k, v in LARGE_STATE_STORE.items() if k not in chosen}
+    for key, value in added.items():
+        spark.conf.set(key, value)
+    try:
+        query = (
+            state.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(upsert)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        for key in added:
+            spark.conf.unset(key)
 
 
 def current_pairs(spark: SparkSession, table: str) -> DataFrame:

@@ -49,3 +49,16 @@ def test_status_equals_a_pandas_reading(spark, sf0001, scratch):
     got = {r.condition: (r.calls, r.pairs, r.answered_pairs, r.given_up_pairs)
            for r in calllog.stream_collection_status(spark, sf0001).collect()}
     assert got == expected
+
+
+def test_state_in_rocksdb_unless_the_session_chooses(spark, sf0001, scratch):
+    log = tables.call_archive(spark, sf0001)
+    source = os.path.join(scratch, "source")
+    log.write.parquet(os.path.join(source, "part-000"))
+    ckpt = os.path.join(scratch, "ckpt")
+    calllog.run_stream(spark, os.path.join(source, "*"), os.path.join(scratch, "pairs"), ckpt)
+    offsets = os.path.join(ckpt, "offsets")
+    recorded = "".join(open(os.path.join(offsets, f)).read() for f in os.listdir(offsets) if not f.startswith("."))
+    assert "RocksDBStateStoreProvider" in recorded
+    # The session's own settings are left as they were.
+    assert calllog.STATE_STORE_KEY not in spark.conf.getAll
