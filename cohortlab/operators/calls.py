@@ -2,7 +2,7 @@
 
 The log holds one row per model call attempt.  A record re-delivered by the
 archiver repeats with every column equal, so ``call_id`` identifies a
-record.  Copies are collapsed by call id first, in a shuffle that carries
+record.  Copies are collapsed first (a hash distinct that includes the call id), in a shuffle that carries
 only the reply text (never the prompts) and spreads evenly however the log is
 skewed across pairs; replies are parsed after it, and per-pair reductions
 pre-aggregate map-side.
@@ -24,8 +24,16 @@ def _order() -> Column:
 
 
 def distinct_calls(archive: DataFrame) -> DataFrame:
-    """One row per call id (re-delivered copies are equal in every column)."""
-    return archive.dropDuplicates(["call_id"])
+    """One row per call id, for a projection of the log that includes ``call_id``.
+
+    A re-delivered record repeats with every column equal, so the distinct
+    rows of any projection holding the call id are exactly one per call.
+    Grouping on every projected column is a hash aggregation that collapses
+    copies map-side; a ``dropDuplicates`` on the id alone would have to keep
+    the other columns' values in its buffer, and with text columns Spark
+    plans that as a sort of the whole log on both sides of the shuffle.
+    """
+    return archive.distinct()
 
 
 def parse_ok_calls(archive: DataFrame) -> DataFrame:
@@ -64,7 +72,7 @@ def answers_per_pair(archive: DataFrame) -> DataFrame:
     narrow = archive.select(
         UNIT, ITEM, ARM, "call_id", "called_at", F.when(is_ok, F.col("raw_response")).alias("_raw")
     )
-    parsed = parse_replies(narrow.dropDuplicates(["call_id"]), "_raw")
+    parsed = parse_replies(distinct_calls(narrow), "_raw")
     best = F.max_by(
         F.struct(*[F.col(m) for m in MEASURES], F.col(ARM).alias(ARM)),
         F.when(F.col("valid"), _order()),

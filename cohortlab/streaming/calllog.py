@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.columns import ARM, ITEM, MEASURES, STATUS_OK, UNIT
 from cohortlab.functions.answers import parse_replies
+from cohortlab.operators.calls import distinct_calls
 from cohortlab.session import checkpoint_dir
 from cohortlab.sources.tables import CALL_ARCHIVE_SCHEMA
 
@@ -57,7 +58,7 @@ def pair_state(records: DataFrame) -> DataFrame:
     if records.isStreaming:
         distinct = narrow.withWatermark("logged_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["call_id"])
     else:
-        distinct = narrow.dropDuplicates(["call_id"])
+        distinct = distinct_calls(narrow)
     parsed = parse_replies(distinct, "_raw")
     order = F.struct("called_at", "call_id")
     best = F.max_by(F.struct(*[F.col(m) for m in MEASURES], F.col(ARM).alias(ARM)), F.when(F.col("valid"), order))
