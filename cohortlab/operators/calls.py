@@ -2,10 +2,10 @@
 
 The log holds one row per model call attempt.  A record re-delivered by the
 archiver repeats with every column equal, so ``call_id`` identifies a
-record.  Copies are collapsed first (a hash distinct that includes the call id), in a shuffle that carries
-only the reply text (never the prompts) and spreads evenly however the log is
-skewed across pairs; replies are parsed after it, and per-pair reductions
-pre-aggregate map-side.
+record.  Copies are collapsed first, by a hash distinct that includes the
+call id, in a shuffle that carries only the reply text (never the prompts)
+and spreads evenly however the log is skewed across pairs; replies are
+parsed after it, and per-pair reductions pre-aggregate map-side.
 """
 
 from __future__ import annotations
