@@ -2,7 +2,7 @@
 
 The answer table carries twelve measures per unit x product pair.  Eleven are
 1..7 rating-scale items; ``wtp`` (willingness to pay, dollars) is unbounded
-above.  The two arms of the reference study are ``loneliness`` (treatment)
+above.  The two arms of the study are ``loneliness`` (treatment)
 and ``control``; every effect is treatment minus control.
 """
 
