@@ -101,7 +101,9 @@ def bootstrap_indirect_ci(unit_table: DataFrame, y: str, mediators: dict[str, st
     reduces its units to (mediator, replicate) moment sums with NumPy and
     Spark adds them up; only B rows per mediator are shuffled, whatever the
     number of units.  Values are centred on their overall means first, which
-    keeps the one-pass sums of squares accurate for large amounts.
+    keeps the one-pass sums of squares accurate for large amounts.  One extra
+    weight column of ones gives the full-sample fit in the same pass, so the
+    reported estimate equals ``mediation_paths`` without a second scan.
     """
     names = list(mediators)
     units = unit_table.where(F.col(arm).isin(treatment, control)).select(
@@ -114,15 +116,16 @@ def bootstrap_indirect_ci(unit_table: DataFrame, y: str, mediators: dict[str, st
     shifted = units.select("_key", *[(F.col(c) - F.lit(centre[c] or 0.0)).alias(c) for c in centre.asDict()])
 
     def partial(batches):
-        acc_a = np.zeros((len(names), replicates, len(_A_SUMS)))
-        acc_b = np.zeros((len(names), replicates, len(_B_SUMS)))
+        acc_a = np.zeros((len(names), replicates + 1, len(_A_SUMS)))
+        acc_b = np.zeros((len(names), replicates + 1, len(_B_SUMS)))
         seen = False
         for pdf in batches:
             seen = seen or len(pdf) > 0
             for start in range(0, len(pdf), _BLOCK_UNITS):
                 block = pdf.iloc[start:start + _BLOCK_UNITS]
                 keys = block["_key"].to_numpy().astype(np.int64).view(np.uint64)
-                w = poisson_weights(keys, np.ones(len(block)), replicates)
+                # Column 0 weighs every unit once: the full-sample fit, reported as the estimate.
+                w = np.column_stack([np.ones(len(block)), poisson_weights(keys, np.ones(len(block)), replicates)])
                 x = block["_x"].to_numpy(dtype=float)
                 yv = block["_y"].to_numpy(dtype=float)
                 for j in range(len(names)):
@@ -137,8 +140,8 @@ def bootstrap_indirect_ci(unit_table: DataFrame, y: str, mediators: dict[str, st
         if not seen:
             return
         out = pd.DataFrame({
-            "mediator": np.repeat(np.array(names, dtype=object), replicates),
-            "_b": np.tile(np.arange(replicates, dtype=np.int32), len(names)),
+            "mediator": np.repeat(np.array(names, dtype=object), replicates + 1),
+            "_b": np.tile(np.arange(-1, replicates, dtype=np.int32), len(names)),
         })
         for i, s in enumerate(_A_SUMS):
             out[s] = acc_a[:, :, i].ravel()
@@ -160,22 +163,20 @@ def bootstrap_indirect_ci(unit_table: DataFrame, y: str, mediators: dict[str, st
     smy = _weighted_centred(c, "b_w", "b_m", "b_y", "b_my")
     a = F.try_divide(sxm_a, sxx_a)
     b = F.try_divide(sxx * smy - sxm * sxy, sxx * smm - sxm * sxm)
-    draws = sums.select("mediator", (a * b).alias("_ab")).where(F.col("_ab").isNotNull() & ~F.isnan("_ab"))
+    fits = sums.select("mediator", "_b", (a * b).alias("_ab"), F.col("b_w").cast("long").alias("_n"))
+    # Replicate -1 is the full-sample fit; the others are bootstrap draws (a degenerate draw is skipped).
+    draw = F.when((F.col("_b") >= 0) & ~F.isnan("_ab"), F.col("_ab"))
+    full = F.col("_b") == -1
     alpha = (1 - level) / 2
-    bounds = draws.groupBy("mediator").agg(
-        F.percentile("_ab", F.array(F.lit(alpha), F.lit(1 - alpha))).alias("_q"),
-        F.stddev_samp("_ab").alias("boot_se"),
-        F.count(F.lit(1)).alias("replicates"),
-        # Two-sided share of replicates on the other side of zero, a bootstrap p for a*b.
-        F.least(F.lit(1.0), 2 * F.least(F.avg((F.col("_ab") <= 0).cast("double")),
-                                        F.avg((F.col("_ab") >= 0).cast("double")))).alias("boot_p"),
-    )
-    point = mediation_paths(unit_table, y, mediators, arm, treatment, control).select("mediator", "indirect")
-    counts = units.agg(*[F.count(F.when(F.col(f"_m{i}").isNotNull() & F.col("_y").isNotNull(), 1)).alias(n)
-                         for i, n in enumerate(names)])
-    n_units = counts.select(F.explode(F.map_from_arrays(
-        F.array(*[F.lit(n) for n in names]), F.array(*[F.col(n) for n in names]))).alias("mediator", "n_units"))
-    return point.join(n_units, "mediator").join(bounds, "mediator", "left").select(
+    return fits.groupBy("mediator").agg(
+        F.max(F.when(full, F.col("_n"))).alias("n_units"),
+        F.max(F.when(full, F.col("_ab"))).alias("indirect"),
+        F.percentile(draw, F.array(F.lit(alpha), F.lit(1 - alpha))).alias("_q"),
+        F.stddev_samp(draw).alias("boot_se"),
+        # Two-sided share of draws on the other side of zero, a bootstrap p for a*b.
+        F.least(F.lit(1.0), 2 * F.least(F.avg((draw <= 0).cast("double")), F.avg((draw >= 0).cast("double")))).alias("boot_p"),
+        F.count(draw).alias("replicates"),
+    ).select(
         "mediator", "n_units", "indirect", F.col("_q")[0].alias("ci_low"), F.col("_q")[1].alias("ci_high"),
         "boot_se", "boot_p", "replicates",
     )
