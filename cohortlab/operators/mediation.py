@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.columns import ARM, CONTROL, TREATMENT, UNIT
-from cohortlab.operators.bootstrap import poisson_weights
+from cohortlab.operators.bootstrap import poisson_weights, release_after
 from cohortlab.functions.stats import safe_sqrt, t_two_sided_p
 
 
@@ -168,7 +168,7 @@ def bootstrap_indirect_ci(unit_table: DataFrame, y: str, mediators: dict[str, st
     draw = F.when((F.col("_b") >= 0) & ~F.isnan("_ab"), F.col("_ab"))
     full = F.col("_b") == -1
     alpha = (1 - level) / 2
-    return fits.groupBy("mediator").agg(
+    result = fits.groupBy("mediator").agg(
         F.max(F.when(full, F.col("_n"))).alias("n_units"),
         F.max(F.when(full, F.col("_ab"))).alias("indirect"),
         F.percentile(draw, F.array(F.lit(alpha), F.lit(1 - alpha))).alias("_q"),
@@ -180,3 +180,4 @@ def bootstrap_indirect_ci(unit_table: DataFrame, y: str, mediators: dict[str, st
         "mediator", "n_units", "indirect", F.col("_q")[0].alias("ci_low"), F.col("_q")[1].alias("ci_high"),
         "boot_se", "boot_p", "replicates",
     )
+    return release_after(result, units)
