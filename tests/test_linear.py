@@ -119,3 +119,13 @@ def test_wald_f_matches_numpy(spark, sf001, dense):
     got = models.ols_wald_f(spark, sf001).first()
     assert got.df_num == q and got.df_den == g - 1
     assert got.f == pytest.approx(f, rel=1e-5)
+
+
+def test_tables_outlive_the_released_model_rows(spark, sf0001):
+    fit = models.fit_adjusted_model(spark, sf0001)
+    assert fit.rows.storageLevel.useMemory or fit.rows.storageLevel.useDisk
+    table = models.table_from_fit(spark, fit, models.robust_table)
+    level = fit.rows.storageLevel
+    assert not (level.useMemory or level.useDisk)
+    rows = {r.term: r for r in table.collect()}
+    assert rows["treatment"].n_obs == fit.n and rows["treatment"].se > 0
