@@ -74,3 +74,14 @@ def test_same_on_any_partitioning_and_ignores_other_arms(spark, units):
     for name in MEDIATORS:
         for field in ("n_units", "indirect", "ci_low", "ci_high", "boot_se", "boot_p"):
             assert getattr(again[name], field) == pytest.approx(getattr(base[name], field), rel=1e-9, abs=1e-12)
+
+
+def test_study_job_estimate_equals_the_paths_on_odd_tables(spark, odd):
+    from cohortlab.plans import models
+
+    paths = {r.mediator: r for r in models.mediation_paths(spark, odd).collect()}
+    got = {r.mediator: r for r in models.mediation_indirect_ci(spark, odd, replicates=200).collect()}
+    assert set(got) == set(paths)
+    for name, r in got.items():
+        assert r.indirect == pytest.approx(paths[name].indirect, rel=1e-9, abs=1e-12)
+        assert r.replicates == 200 and r.ci_low <= r.ci_high and r.boot_se > 0

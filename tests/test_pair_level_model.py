@@ -14,9 +14,11 @@ from cohortlab.plans import models
 FACTORS = ("gender", "education", "employment", "relationship_status", "product_id")
 
 
-def test_pair_level_ols_matches_numpy(spark, sf001):
-    resp = pd.read_parquet(os.path.join(sf001, "responses.parquet"), columns=["participant_id", "product_id", "condition", "wtp"])
-    people = pd.read_parquet(os.path.join(sf001, "participants.parquet")).drop(columns=["condition"])
+@pytest.mark.parametrize("tables_dir", ["sf001", "odd"])
+def test_pair_level_ols_matches_numpy(spark, request, tables_dir):
+    folder = request.getfixturevalue(tables_dir)
+    resp = pd.read_parquet(os.path.join(folder, "responses.parquet"), columns=["participant_id", "product_id", "condition", "wtp"])
+    people = pd.read_parquet(os.path.join(folder, "participants.parquet")).drop(columns=["condition"])
     pairs = resp.groupby(["participant_id", "product_id", "condition"], dropna=False)["wtp"].mean().reset_index()
     df = pairs.merge(people, on="participant_id").dropna(subset=["wtp", "age", "income", *FACTORS])
     cols = {"Intercept": np.ones(len(df)), "treatment": (df["condition"] == "loneliness").to_numpy(float),
@@ -35,12 +37,12 @@ def test_pair_level_ols_matches_numpy(spark, sf001):
     scores = pd.DataFrame(x * e[:, None]).groupby(df["participant_id"].to_numpy()).sum().to_numpy()
     g = scores.shape[0]
     cov = g / (g - 1) * (n - 1) / (n - k) * bread @ (scores.T @ scores) @ bread
-    got = {r.term: r for r in models.ols_unit_level(spark, sf001).collect()}
+    got = {r.term: r for r in models.ols_unit_level(spark, folder).collect()}
     assert set(got) == set(cols)
     for i, term in enumerate(cols):
         assert got[term].coef == pytest.approx(beta[i], rel=1e-6, abs=1e-8)
         assert got[term].se == pytest.approx(math.sqrt(cov[i, i]), rel=1e-5)
         assert got[term].n_obs == n and got[term].n_clusters == g
     # Fewer model rows than the row-level fit: repeated answers of a pair collapse to one.
-    rows_fit = {r.term: r for r in models.ols_cluster_robust(spark, sf001).collect()}
+    rows_fit = {r.term: r for r in models.ols_cluster_robust(spark, folder).collect()}
     assert got["treatment"].n_obs < rows_fit["treatment"].n_obs
