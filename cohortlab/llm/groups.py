@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.staging import staged
 
-PIVOTS = 3
+#: Nodes drawn for each key, at first and in later rounds.
+PIVOTS, LATER_PIVOTS = 3, 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,49 +44,47 @@ def _differing_bits(x: str, y: str) -> F.Column:
 
 
 def link_members(members: DataFrame, most_bits: int, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Verified links ``a``, ``b`` that join every two similar nodes that share a key, directly or through others.
+    """Verified links ``a``, ``b`` that join similar nodes that share a key, directly or through others.
 
     ``members`` has a row (key, node, s1, s2) for each key of a node, s1 and s2 being a 128-bit sketch
     of it.  Pairs whose sketches differ in more than ``most_bits`` bits are not looked at;
     ``verify`` keeps those of the pairs ``a``, ``b`` that are truly similar.
 
     Comparing all pairs that share a key would grow with the square of the group.  So each member is first
-    compared with three nodes drawn from the key's members.  The links found make components, and
-    only where members of one key still lie in different components, those outside the key's largest
-    component are compared with all others.
+    compared with a few nodes drawn from the key's members.  The links found make components.
+    Where members of a key still lie in different components, those outside the key's largest component are
+    compared with nodes drawn anew from other components, until a round finds no further link.
+    A round's work grows with the number of members only, and a key with few members is compared completely.
     """
     repeated = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    members = staged(members.join(repeated.select("key"), "key"))
-    node = F.struct("node", "s1", "s2")
-    pivots = members.groupBy("key").agg(
-        F.array(*(F.min_by(node, F.xxhash64("node", F.lit(i))) for i in range(PIVOTS))).alias("pivots")
-    )
-    pairs = staged(
-        members.join(pivots, "key")
-        .select(node.alias("m"), F.explode("pivots").alias("p"))
-        .where((F.col("m.node") != F.col("p.node")) & (_differing_bits("m", "p") <= most_bits))
-        .select(F.least("m.node", "p.node").alias("a"), F.greatest("m.node", "p.node").alias("b"))
-        .distinct()
-    )
-    links = staged(verify(pairs))
-    found = connected_components(links)
-    placed = staged(
-        members.join(found, "node", "left")
-        .select("key", "node", "s1", "s2", F.coalesce("component", "node").alias("component"))
-    )
-    largest = (
-        placed.groupBy("key", "component").count().groupBy("key")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-        .where("parts > 1")
-    )
-    outside = placed.join(largest.select("key", "main"), "key").where("component != main").drop("main")
-    rest = staged(
-        outside.alias("m").join(
-            placed.alias("p"),
-            (F.col("m.key") == F.col("p.key")) & (F.col("m.component") != F.col("p.component"))
-            & (_differing_bits("m", "p") <= most_bits),
+    members = staged(members.join(repeated.select("key"), "key").withColumn("component", F.col("node")))
+    node = F.struct("node", "s1", "s2", "component")
+    asking, placed, seen, links = members, members, None, None
+    for turn in count():
+        drawn = placed.groupBy("key").agg(F.array(*(
+            F.min_by(node, F.xxhash64("node", F.lit(turn * LATER_PIVOTS + i))) for i in range(LATER_PIVOTS if turn else PIVOTS)
+        )).alias("pivots"))
+        pairs = (
+            asking.join(drawn, "key").select(node.alias("m"), F.explode("pivots").alias("p"))
+            .where((F.col("m.component") != F.col("p.component")) & (_differing_bits("m", "p") <= most_bits))
+            .select(F.least("m.node", "p.node").alias("a"), F.greatest("m.node", "p.node").alias("b")).distinct()
         )
-        .select(F.least("m.node", "p.node").alias("a"), F.greatest("m.node", "p.node").alias("b"))
-        .distinct().join(pairs, ["a", "b"], "left_anti")
-    )
-    return links if rest.isEmpty() else links.unionByName(verify(rest))
+        pairs = staged(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"))
+        if turn and pairs.isEmpty():
+            return links
+        new = staged(verify(pairs))
+        if turn and new.isEmpty():
+            return links
+        seen = pairs if seen is None else seen.unionByName(pairs)
+        links = new if links is None else links.unionByName(new)
+        found = connected_components(links)
+        located = staged(
+            members.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        )
+        mixed = (
+            located.groupBy("key", "component").count().groupBy("key")
+            .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+            .select("key", F.col("largest.component").alias("main"))
+        )
+        placed = staged(located.join(mixed, "key"))
+        asking = placed.where("component != main")
