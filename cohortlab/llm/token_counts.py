@@ -257,7 +257,10 @@ class TokenCounter:
         return np.array(found, np.int64).reshape(-1, 2)
 
 
-_counter = cache(TokenCounter)
+@cache
+def _counter(vocabulary: str) -> TokenCounter:
+    """The counter that a worker process compiles once and uses for all its tasks."""
+    return TokenCounter(vocabulary)
 
 
 def _counted(vocabulary: str):
