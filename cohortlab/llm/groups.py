@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.staging import staged
 
-#: Nodes drawn for each key, at first and in later rounds.
-PIVOTS, LATER_PIVOTS = 3, 8
+#: Nodes drawn for each key in the first and in the second round.
+PIVOTS = (3, 16)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,41 +42,39 @@ def _differing_bits(x: str, y: str) -> F.Column:
     return bits
 
 
-def link_members(members: DataFrame, most_bits: int, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_members(
+    members: DataFrame, most_bits: int, verifier: Callable[[DataFrame], Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
     """Verified links ``a``, ``b`` that join similar nodes that share a key, directly or through others.
 
     ``members`` has a row (key, node, s1, s2) for each key of a node, s1 and s2 being a 128-bit sketch
-    of it.  Pairs whose sketches differ in more than ``most_bits`` bits are not looked at;
-    ``verify`` keeps those of the pairs ``a``, ``b`` that are truly similar.
+    of it.  Pairs whose sketches differ in more than ``most_bits`` bits are not looked at.  ``verifier`` gets
+    every ``node`` that shares a key, and returns a function that keeps the truly similar ones of the pairs ``a``, ``b``.
 
     Comparing all pairs that share a key would grow with the square of the group.  So each member is first
     compared with a few nodes drawn from the key's members.  The links found make components.
     Where members of a key still lie in different components, those outside the key's largest component are
-    compared with nodes drawn anew from other components, until a round finds no further link.
-    A round's work grows with the number of members only, and a key with few members is compared completely.
+    compared once more, with sixteen nodes drawn from other components.  The work grows with the number of members only.
+    In keys with more members than that, a node that is similar to very few of them can stay on its own.
     """
     repeated = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     members = staged(members.join(repeated.select("key"), "key").withColumn("component", F.col("node")))
     node = F.struct("node", "s1", "s2", "component")
-    asking, placed, seen, links = members, members, None, None
-    for turn in count():
+    verify = verifier(members.select("node").distinct())
+    asking, placed, links = members, members, []
+    for turn, pivots in enumerate(PIVOTS):
         drawn = placed.groupBy("key").agg(F.array(*(
-            F.min_by(node, F.xxhash64("node", F.lit(turn * LATER_PIVOTS + i))) for i in range(LATER_PIVOTS if turn else PIVOTS)
+            F.min_by(node, F.xxhash64("node", F.lit(100 * turn + i))) for i in range(pivots)
         )).alias("pivots"))
         pairs = (
             asking.join(drawn, "key").select(node.alias("m"), F.explode("pivots").alias("p"))
             .where((F.col("m.component") != F.col("p.component")) & (_differing_bits("m", "p") <= most_bits))
             .select(F.least("m.node", "p.node").alias("a"), F.greatest("m.node", "p.node").alias("b")).distinct()
         )
-        pairs = staged(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"))
-        if turn and pairs.isEmpty():
-            return links
-        new = staged(verify(pairs))
-        if turn and new.isEmpty():
-            return links
-        seen = pairs if seen is None else seen.unionByName(pairs)
-        links = new if links is None else links.unionByName(new)
-        found = connected_components(links)
+        links.append(staged(verify(staged(pairs))))
+        if turn:
+            break
+        found = connected_components(links[0])
         located = staged(
             members.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         )
@@ -88,3 +85,4 @@ def link_members(members: DataFrame, most_bits: int, verify: Callable[[DataFrame
         )
         placed = staged(located.join(mixed, "key"))
         asking = placed.where("component != main")
+    return links[0].unionByName(links[1])

@@ -187,20 +187,24 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, by_co
     one = worded.join(nodes.select("node", "doc_id"), ["node", "doc_id"]).dropDuplicates(["node"])
     members = one.select(F.explode("bands").alias("key"), "node", "s1", "s2")
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("doc_id").distinct()
+    def verifier(shared: DataFrame):
+        wanted = shared.join(nodes, "node").select("doc_id").distinct()
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         sets = staged(
             texts.join(wanted, "doc_id").select("text").mapInArrow(_sets(by_count), "node long, elements array<long>")
             .dropDuplicates(["node"])
         )
-        both = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a").join(
-            sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b"
-        )
-        shared = F.size(F.array_intersect("x", "y"))
-        return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
-    components = connected_components(link_members(members, MOST_BITS, verify))
+        def verify(pairs: DataFrame) -> DataFrame:
+            both = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a").join(
+                sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b"
+            )
+            common = F.size(F.array_intersect("x", "y"))
+            return both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
+
+        return verify
+
+    components = connected_components(link_members(members, MOST_BITS, verifier))
     placed = described.select("doc_id", "node", "n_shingles").join(components, "node", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component"),
