@@ -109,14 +109,14 @@ def _scored(names: np.ndarray, values: np.ndarray, bias: float):
                 feature, sentence, text, begin = _sentences(data, starts)
                 feature, sentence = _known(weights, feature, sentence)
                 p = _probability(weights, bias, feature, sentence, len(text))
-                clean = np.bincount(text, np.log1p(-np.minimum(p, 1 - 1e-9)), end - row)
+                clean = np.bincount(text, np.log1p(-np.minimum(p, 1 - 1e-9)), end - row) * bool(len(names))
                 found = np.flatnonzero(p >= 0.5)
                 stops = np.flatnonzero(ENDS[data])
                 stop = np.append(stops + 1, len(data))[np.searchsorted(stops, begin[found])]
                 spans = [bytes(data[b:e]).decode() for b, e in zip(begin[found], np.minimum(stop, starts[text[found] + 1]))]
                 offsets = np.searchsorted(text[found], np.arange(end - row + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, end - row), pa.array(-np.expm1(clean)),
+                    [batch.column(0).slice(row, end - row), pa.array(1 - np.exp(clean)),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(spans, pa.string()))],
                     names=["doc_id", "score", "sentences"],
                 )

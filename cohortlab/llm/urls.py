@@ -106,7 +106,7 @@ def judged_addresses(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES)
         *(F.count_if(F.col("verdict") == c).alias(c) for c in CLASSES)
     )
     below, every = Window.orderBy("level").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
-    share = lambda c, window: F.coalesce(F.sum(c).over(window), F.lit(0)) / F.sum(c).over(every)
+    share = lambda c, window: F.coalesce(F.try_divide(F.sum(c).over(window), F.sum(c).over(every)), F.lit(0.0))
     threshold = levels.select("level", (share("block", below) - share("allow", below)).alias("gain")).agg(
         F.coalesce(F.max_by("level", F.struct("gain", -F.abs("level"))), F.lit(0.0)).alias("threshold")
     ).first()["threshold"]
