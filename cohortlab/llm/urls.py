@@ -107,9 +107,9 @@ def judged_addresses(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES)
     )
     below, every = Window.orderBy("level").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     share = lambda c, window: F.coalesce(F.try_divide(F.sum(c).over(window), F.sum(c).over(every)), F.lit(0.0))
-    # The threshold lies midway between the levels that it parts.
+    # The threshold lies midway between the levels that it parts; it is 0 if no level parts the classes.
     middle = (F.col("level") + F.coalesce(F.lag("level").over(Window.orderBy("level")), F.col("level"))) / 2
-    threshold = levels.select(middle.alias("level"), (share("block", below) - share("allow", below)).alias("gain")).agg(
+    threshold = levels.select(middle.alias("level"), (share("block", below) - share("allow", below)).alias("gain")).where("gain > 0").agg(
         F.coalesce(F.max_by("level", F.struct("gain", -F.abs("level"))), F.lit(0.0)).alias("threshold")
     ).first()["threshold"]
     verdict = F.when(F.coalesce("score", F.lit(0.0)) < threshold, "block").otherwise("allow")

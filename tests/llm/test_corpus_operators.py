@@ -47,13 +47,14 @@ def test_toxicity_finds_held_out_documents_and_their_sentence(spark):
 
 
 def test_urls_follow_rules_then_the_models(spark):
-    rows = [(i, f"https://news{i % 7}.example.net/en/{i}") for i in range(150)]
-    rows += [(1000 + i, f"http://pills{i % 7}.shop.net/buy/{i}") for i in range(150)]
-    rows += [(1, "https://news3.example.com/en/77"), (2, "http://pills2.shop.com/buy/4"), (3, None), (4, "no address"), (5, "X://A.ORG/fr/?q#z")]
-    found = judged_addresses(spark.createDataFrame(rows[2:3] + rows[6:], "page_id long, url string")).collect()
+    name = lambda i: "abcdefghijklm"[i % 13] + "nopqrstuvwxyz"[i // 13 % 13]
+    rows = [(10 + i, f"https://news.example.net/en/{name(i)}") for i in range(150)]
+    rows += [(1000 + i, f"http://pills.shop.net/buy/{name(i)}") for i in range(150)]
+    rows += [(1, "https://news.example.com/en/story"), (2, "http://pills.shop.com/buy/now"), (3, None), (4, "no address"), (5, "X://A.ORG/fr/?q#z")]
+    found = judged_addresses(spark.createDataFrame(rows, "page_id long, url string")).collect()
     by = {(r.page_id, r.host): r for r in found}
-    assert len(found) == len(rows) - 5
-    assert by[1, "news3.example.com"].verdict == "allow" and by[2, "pills2.shop.com"].verdict == "block"
+    assert len(found) == len(rows)
+    assert by[1, "news.example.com"].verdict == "allow" and by[2, "pills.shop.com"].verdict == "block"
     assert (by[5, "a.org"].path, by[5, "a.org"].rule, by[5, "a.org"].verdict) == ("/fr/", "org/fr/", "allow")
     assert by[3, ""].path == "" and by[4, ""].rule is None
     assert judged_addresses(spark.createDataFrame([], "page_id long, url string")).count() == 0
