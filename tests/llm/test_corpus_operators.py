@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from cohortlab.llm.language import fit_text_model, identified_languages
 from cohortlab.llm.mixing import sampled_documents
 from cohortlab.llm.packing import bucket_limits, packed_batches
+from cohortlab.llm.repeated_lines import edit_distance
 from cohortlab.llm.token_counts import VOCABULARY, token_counts
 from cohortlab.llm.toxicity import toxicity_scores
 from cohortlab.llm.urls import judged_addresses
@@ -96,3 +97,19 @@ def test_packing_is_optimal_and_within_budget(spark):
     assert ((sizes["rows"] * sizes["limit"] <= 500) | (sizes["rows"] == 1)).all()
     assert (packed["pack_tokens"] <= packed["pack_limit"]).all()
     assert packed_batches(docs.limit(0), F.col("n").cast("long")).count() == 0
+
+
+def test_edit_distance_equals_the_full_table():
+    def by_table(x: str, y: str) -> int:
+        above = list(range(len(y) + 1))
+        for i, c in enumerate(x, 1):
+            row = [i]
+            for j, d in enumerate(y, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (c != d)))
+            above = row
+        return above[-1]
+
+    draw = random.Random(5)
+    for longest in [12] * 2000 + [90] * 50:
+        x, y = ("".join(draw.choices("ab é", k=draw.randrange(longest))) for _ in range(2))
+        assert edit_distance(x, y) == by_table(x, y)
