@@ -106,19 +106,24 @@ def build_design(levels: dict[str, list[str]], treatment: str = TREATMENT, arm:
     return Design(terms, cols, levels)
 
 
-def _scaled_pinv(xtx: np.ndarray) -> tuple[np.ndarray, int]:
-    """Pseudo-inverse of X'X computed on the unit-diagonal scaling, and the numerical rank."""
-    d = np.sqrt(np.clip(np.diag(xtx), 0, None))
-    d[d == 0] = 1.0
-    s = xtx / np.outer(d, d)
-    u, sv, vt = np.linalg.svd(s, hermitian=True)
-    keep = sv > RANK_TOLERANCE * sv.max()
-    rank = int(keep.sum())
-    inv = (vt[keep].T / sv[keep]) @ u[:, keep].T
-    if rank < len(sv):
-        # Minimum-norm solution in the original coordinates.
-        return np.linalg.pinv(xtx, hermitian=True), rank
-    return inv / np.outer(d, d), rank
+def scaled_inverse(xtx: np.ndarray) -> tuple[np.ndarray, int]:
+    """Pseudo-inverse of X'X and the numerical rank, both from the unit-diagonal scaling.
+
+    The scaling makes the rank independent of units, of rare levels and of the number of rows.  In a
+    rank-deficient design the scaled inverse is projected onto the row space of X in the original
+    units, which gives the minimum-norm coefficients.
+    """
+    d = np.sqrt(np.diag(xtx))
+    d = np.where(d > 0, d, 1.0)
+    value, vector = np.linalg.eigh(xtx / np.outer(d, d))
+    keep = value > RANK_TOLERANCE * value.max()
+    inverse = (vector[:, keep] / value[keep]) @ vector[:, keep].T / np.outer(d, d)
+    if not keep.all():
+        null = vector[:, ~keep] / d[:, None]
+        basis, _ = np.linalg.qr(null / np.linalg.norm(null, axis=0))
+        project = np.eye(len(d)) - basis @ basis.T
+        inverse = project @ inverse @ project
+    return inverse, int(keep.sum())
 
 
 @dataclass
@@ -150,8 +155,10 @@ class OLSFit:
 
 
 def fit_ols(frame: DataFrame, y: str = "wtp", treatment: str = TREATMENT, numeric=MODEL_NUMERIC, factors=MODEL_FACTORS) -> OLSFit:
-    """Fit wtp-style OLS over the frame; the model rows are persisted for the passes that follow."""
-    rows = model_rows(frame, y, numeric, factors).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit wtp-style OLS over the frame; the model's columns are persisted for the passes that follow."""
+    used = {UNIT, ITEM, ARM, y, *numeric, *factors}
+    rows = model_rows(frame, y, numeric, factors).select(*[c for c in frame.columns if c in used])
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     levels = observed_levels(rows, factors)
     design = build_design(levels, treatment, numeric=numeric)
     if design.k > MAX_DESIGN_COLUMNS:
@@ -162,7 +169,7 @@ def fit_ols(frame: DataFrame, y: str = "wtp", treatment: str = TREATMENT, numeri
     k = design.k
     xtx, xty, yty = m[:k, :k], m[:k, k], m[k, k]
     n = int(round(xtx[0, 0]))
-    bread, rank = _scaled_pinv(xtx)
+    bread, rank = scaled_inverse(xtx)
     beta = bread @ xty
     fit = OLSFit(design, rows, y, n, rank, xtx, beta, bread, float("nan"), float("nan"), {})
     e = fit.residual()
@@ -228,20 +235,20 @@ def cluster_covariance(fit: OLSFit, cluster: str = UNIT) -> tuple[np.ndarray, in
 
 
 def wald_all_slopes(beta: np.ndarray, cov: np.ndarray) -> tuple[float, int]:
-    """F = b' pinv(Vs) b / q over every slope (all terms but the intercept), with q = rank(Vs).
+    """F = z' pinv(R) z / q over every slope (all terms but the intercept), with q = rank(R).
 
-    Rank and pseudo-inverse use NumPy's default tolerances on the unscaled
-    slope block, the numerical rank a least-squares library reports.  A slope
-    whose variance is tiny next to the largest one (raw income beside dummies)
-    can fall under that tolerance and leave q below the slope count.
+    z holds the slopes' z statistics and R their correlations, so the test does not depend on the unit of
+    any covariate.  One cut-off decides both the rank and the pseudo-inverse.
     """
-    b = beta[1:]
-    vs = cov[1:, 1:]
-    if vs.size == 0:
+    se = np.sqrt(np.clip(np.diag(cov)[1:], 0, None))
+    if not len(se) or not np.isfinite(cov).all():
         return float("nan"), 0
-    q = int(np.linalg.matrix_rank(vs))
-    f = float(b @ np.linalg.pinv(vs) @ b / q) if q > 0 else float("nan")
-    return f, q
+    se = np.where(se > 0, se, np.inf)
+    value, vector = np.linalg.eigh(cov[1:, 1:] / np.outer(se, se))
+    keep = value > RANK_TOLERANCE * value.max()
+    q = int(keep.sum())
+    along = vector[:, keep].T @ (beta[1:] / se)
+    return (float(np.sum(along ** 2 / value[keep]) / q) if q else float("nan")), q
 
 
 def normality(fit: OLSFit) -> dict[str, float]:
@@ -257,38 +264,43 @@ def normality(fit: OLSFit) -> dict[str, float]:
     skew = m3 / m2 ** 1.5
     kurt = m4 / m2 ** 2
     jb = n / 6.0 * (skew ** 2 + (kurt - 3) ** 2 / 4.0)
-    zs = _skew_z(skew, n)
-    zk = _kurtosis_z(kurt, n)
+    zs = skewness_z(skew, n)
+    zk = kurtosis_z(kurt, n)
     omni = zs ** 2 + zk ** 2
     out = {"skew": skew, "kurtosis": kurt, "jb": jb, "jb_p": math.exp(-jb / 2), "omnibus": omni,
            "omnibus_p": math.exp(-omni / 2)}
     return {k: float(v) for k, v in out.items()}
 
 
-def _skew_z(b1: float, n: int) -> float:
-    """D'Agostino's normal approximation for sample skewness (D'Agostino, Belanger and D'Agostino 1990)."""
-    y = b1 * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
-
-
-def _kurtosis_z(b2: float, n: int) -> float:
-    """Anscombe and Glynn's normal approximation for sample kurtosis, as used in the omnibus test."""
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (b2 - e) / math.sqrt(varb2)
-    sqrtbeta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + math.sqrt(1 + 4.0 / (sqrtbeta1 ** 2)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    if denom == 0:
+def skewness_z(skew: float, n: int) -> float:
+    """Standard normal score of a sample skewness (D'Agostino 1970), from 8 values on.
+
+    Under normality the skewness has the variance and excess kurtosis below; a Johnson SU curve with
+    the same moments maps it to a normal score.
+    """
+    if n < 8:
         return float("nan")
-    term2 = math.copysign(((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0), denom)
-    return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    excess = 36 * (n - 7) * (n * n + 2 * n - 5) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w_squared = math.sqrt(2 * excess + 4) - 1
+    scale = math.sqrt(2 * variance / (w_squared - 1))
+    return math.asinh(skew / scale) / math.sqrt(math.log(w_squared) / 2)
+
+
+def kurtosis_z(kurtosis: float, n: int) -> float:
+    """Standard normal score of a sample kurtosis (Anscombe and Glynn 1983), from 8 values on.
+
+    The standardised kurtosis follows nearly a scaled inverse chi-square with ``freedom`` degrees of
+    freedom, matched on the third moment; its cube root is close to normal (Wilson and Hilferty).
+    """
+    if n < 8:
+        return float("nan")
+    spread = math.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 3) * (n + 5))) / (n + 1)
+    standard = (kurtosis - 3 * (n - 1) / (n + 1)) / spread
+    third = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / third * (2 / third + math.hypot(1, 2 / third))
+    ratio = (1 - 2 / freedom) / (1 + standard * math.sqrt(2 / (freedom - 4)))
+    return (1 - 2 / (9 * freedom) - math.cbrt(ratio)) * math.sqrt(4.5 * freedom)
 
 
 def durbin_watson(fit: OLSFit, order: Sequence[str] = (UNIT, ITEM), partitions: int | None = None) -> float:
@@ -339,6 +351,10 @@ def durbin_watson(fit: OLSFit, order: Sequence[str] = (UNIT, ITEM), partitions:
 
 
 def condition_number(fit: OLSFit) -> float:
-    """sqrt(largest / smallest eigenvalue) of the unscaled X'X."""
-    ev = np.linalg.eigvalsh(fit.xtx)
-    return float(math.sqrt(ev.max() / ev.min())) if ev.min() > 0 else float("inf")
+    """sqrt(largest / smallest eigenvalue) of the unscaled X'X; infinite if the design is rank deficient.
+
+    The smallest eigenvalue is read off the inverse, where it is the largest and so exact.
+    """
+    if fit.rank < fit.design.k:
+        return float("inf")
+    return math.sqrt(np.linalg.eigvalsh(fit.xtx).max() * np.linalg.eigvalsh(fit.bread).max())

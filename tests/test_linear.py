@@ -86,8 +86,8 @@ def test_residual_moments_and_durbin_watson(spark, sf001, dense):
 
 def test_condition_number(spark, sf001, dense):
     fit, pdf, x, y, beta, e = dense
-    ev = np.linalg.eigvalsh(x.T @ x)
-    assert models.condition_number(spark, sf001).first().cond == pytest.approx(math.sqrt(ev.max() / ev.min()), rel=1e-4)
+    values = np.linalg.svd(x, compute_uv=False)
+    assert models.condition_number(spark, sf001).first().cond == pytest.approx(values[0] / values[-1], rel=1e-7)
 
 
 def test_wald_f(spark, sf001, dense):
@@ -95,15 +95,34 @@ def test_wald_f(spark, sf001, dense):
     assert got.df_num >= 1 and got.f > 0 and 0 <= got.p <= 1
 
 
-def test_omnibus_on_known_sample():
-    # D'Agostino-Pearson K^2 of this sample, computed independently from the published formulas.
-    rng = np.random.default_rng(3)
-    v = rng.standard_normal(500) ** 3
-    c = v - v.mean()
-    s = (c ** 3).mean() / (c ** 2).mean() ** 1.5
-    k = (c ** 4).mean() / (c ** 2).mean() ** 2
-    z2 = L._skew_z(s, 500) ** 2 + L._kurtosis_z(k, 500) ** 2
-    assert z2 > 100
+def test_normality_scores_of_a_published_sample():
+    # 62 cholesterol values in D'Agostino, Belanger and D'Agostino (1990): skewness 1.02, kurtosis 4.58.
+    assert L.skewness_z(1.02, 62) == pytest.approx(3.14, abs=0.01)
+    assert L.kurtosis_z(4.58, 62) == pytest.approx(2.21, abs=0.01)
+    assert L.skewness_z(0.0, 62) == 0
+
+
+def test_rare_level_keeps_its_coefficient_beside_a_repeated_factor():
+    # 2 million rows as 200 distinct ones of equal weight, and 8 rows of a rare product.
+    rng = np.random.default_rng(4)
+    group = rng.integers(0, 2, 208)
+    rare = np.arange(208) >= 200
+    x = np.column_stack([np.ones(208), rng.uniform(15_000, 300_000, 208), group, group, rare])
+    y = x @ np.array([20, 1e-5, 3, 3, 39.86])
+    weight = np.where(rare, 1, 10_000)
+    inverse, rank = L.scaled_inverse((x.T * weight) @ x)
+    assert rank == 4
+    assert inverse @ ((x.T * weight) @ y) == pytest.approx([20, 1e-5, 3, 3, 39.86], rel=1e-6)
+
+
+def test_wald_f_does_not_depend_on_units():
+    rng = np.random.default_rng(5)
+    half = rng.standard_normal((6, 5))
+    beta, cov = rng.standard_normal(5), half.T @ half
+    unit = np.array([1, 1e-6, 1, 1e3, 1])
+    f, q = L.wald_all_slopes(beta, cov)
+    assert q == 4 and f == pytest.approx(beta[1:] @ np.linalg.solve(cov[1:, 1:], beta[1:]) / 4)
+    assert L.wald_all_slopes(beta * unit, cov * np.outer(unit, unit)) == (pytest.approx(f), 4)
 
 
 def test_wald_f_matches_numpy(spark, sf001, dense):
@@ -114,8 +133,10 @@ def test_wald_f_matches_numpy(spark, sf001, dense):
     g = scores.shape[0]
     v = g / (g - 1) * (n - 1) / (n - k) * bread @ (scores.T @ scores) @ bread
     vs, b = v[1:, 1:], beta[1:]
-    q = np.linalg.matrix_rank(vs)
-    f = b @ np.linalg.pinv(vs) @ b / q
+    se = np.sqrt(np.diag(vs))
+    related = vs / np.outer(se, se)
+    q = np.linalg.matrix_rank(related, tol=1e-10 * np.linalg.norm(related, 2))
+    f = (b / se) @ np.linalg.pinv(related, rcond=1e-10) @ (b / se) / q
     got = models.ols_wald_f(spark, sf001).first()
     assert got.df_num == q and got.df_den == g - 1
     assert got.f == pytest.approx(f, rel=1e-5)
