@@ -8,6 +8,7 @@ becomes one struct or array field through a scalar subquery.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,7 @@ from cohortlab.functions.text import direction_label, format_fixed, format_p_val
 from cohortlab.operators import describe as D
 from cohortlab.operators import linear as L
 from cohortlab.operators.anova import interaction_from_cells
+from cohortlab.operators.bootstrap import release_after
 from cohortlab.operators.calls import first_k_files
 from cohortlab.operators.frame import analysis_frame, unit_means
 from cohortlab.operators.mediation import mediation_paths
@@ -28,20 +30,22 @@ from cohortlab.sources import spec as specs
 from cohortlab.sources import tables
 
 SUMMARY_COLUMNS = ("section", "name", "estimate", "p", "direction", "line")
+#: Order of the results in the write-up; within a section they are sorted by name.
+SUMMARY_SECTIONS = (
+    "manipulation_check", "primary_effect", "secondary_effects", "per_item_effects", "subgroup_effects", "regression", "mediation",
+)
 CONCURRENT_JOBS = 8
 
 
 def materialize(results: dict[str, DataFrame], threads: int = CONCURRENT_JOBS) -> dict[str, DataFrame]:
-    """Cache every small result and compute them as concurrent Spark jobs.
+    """Checkpoint every small result, computing them as concurrent Spark jobs.
 
     Each result is a few rows, so one job leaves most cores idle; submitting
     the jobs from several threads lets the scheduler run them side by side.
-    The cached results are then reused by every consumer of the analysis.
+    Nothing stays cached, so the next analysis of the same folder reads its tables anew.
     """
-    cached = {name: df.cache() for name, df in results.items()}
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        list(pool.map(lambda df: df.count(), cached.values()))
-    return cached
+        return dict(zip(results, pool.map(release_after, results.values())))
 
 
 def study_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -94,7 +98,7 @@ def study_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     out["regression_fit"] = fit_stats_table(spark, fit)
     out["regression_wald"] = wald_table(spark, fit, clustered)
     results = materialize(out)
-    # Every result is now cached in full, so the large persisted inputs can go.
+    # Every result is now saved in full, so the persisted inputs can go.
     for df in (frame, means, unit_tests, cells):
         df.unpersist()
     fit.release()
@@ -106,7 +110,7 @@ def _document(spark: SparkSession, results: dict[str, DataFrame]) -> DataFrame:
     fields = []
     for name, df in results.items():
         row = F.struct(*df.columns)
-        value = df.select(row).limit(1) if name in single else df.select(F.collect_list(row))
+        value = df.select(row).limit(1) if name in single else df.select(F.sort_array(F.collect_list(row)))
         fields.append(value.scalar().alias(name))
     return spark.range(1).select(*fields)
 
@@ -169,10 +173,7 @@ def summary_lines(spark: SparkSession, results: dict[str, DataFrame]) -> DataFra
                     F.lit("), direct = "), format_fixed("direct", 3), F.lit(", indirect = "), format_fixed("indirect", 3),
                     F.lit("; "), direction_label("indirect", "_p"), F.lit(".")).alias("line"),
     ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*SUMMARY_COLUMNS)
+    return reduce(DataFrame.unionByName, parts).select(*SUMMARY_COLUMNS)
 
 
 def effect_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +201,11 @@ def write_study_report(spark: SparkSession, data_dir: str, examples: int = 2) ->
         F.lit(" (SD = "), format_fixed("age_sd", 1), F.lit("); median income $"), F.format_number("income_median", 0), F.lit("."),
     )).alias("lines"))
     prods = specs.product_list_text(spec).select(F.array(F.concat(F.lit("Products: "), F.col("text"))).alias("lines"))
-    body = summary_lines(spark, results).select(F.collect_list(F.concat(F.lit("- "), F.col("line"))).alias("lines"))
+    place = F.array_position(F.array(*map(F.lit, SUMMARY_SECTIONS)), F.col("section"))
+    body = summary_lines(spark, results).select(
+        F.sort_array(F.collect_list(F.struct(place.alias("place"), "name", F.concat(F.lit("- "), F.col("line")).alias("line"))))
+        .getField("line").alias("lines")
+    )
     calls = first_k_files(tables.call_archive(spark, data_dir), examples).orderBy("position").select(F.collect_list(
         F.concat(F.lit("Example call "), F.col("file_name"), F.lit(":\n"), F.col("task_prompt"), F.lit("\nReply: "),
                  F.coalesce(F.col("raw_response"), F.lit("")))
@@ -219,4 +224,3 @@ def write_study_report(spark: SparkSession, data_dir: str, examples: int = 2) ->
 def write_report_text(report: DataFrame, path: str) -> None:
     """Write the report lines, in order, as one Markdown text file folder."""
     report.orderBy("position").select("text").coalesce(1).write.mode("overwrite").text(path)
-

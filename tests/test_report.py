@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import shutil
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cohortlab.plans import design, report
@@ -74,3 +76,23 @@ def test_full_analysis_equals_standalone_jobs(spark, sf001):
     for merged, alone in pairs:
         assert merged.columns == alone.columns
         assert_same_rows(merged.collect(), alone.collect(), alone.columns, rel=1e-9, abs_=1e-12)
+
+
+def test_analysis_follows_changed_answers_and_leaves_nothing_cached(spark, sf0001, scratch):
+    for name in ("study_specs", "participants", "responses", "call_archive"):
+        shutil.copyfile(f"{sf0001}/{name}.parquet", f"{scratch}/{name}.parquet")
+    cached = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = cached()
+    whole = pq.read_table(f"{scratch}/responses.parquet")
+    assert report.analyse_study(spark, scratch).first().attention.n == len(whole)
+    pq.write_table(whole.slice(0, len(whole) // 2), f"{scratch}/responses.parquet")
+    document = report.analyse_study(spark, scratch).first()
+    assert document.attention.n == len(whole) // 2
+    assert cached() == before
+    items = [r.product_id for r in document.per_item_effects]
+    assert items == sorted(items)
+
+
+def test_report_text_is_the_same_on_every_run(spark, sf0001):
+    first, second = ([tuple(r) for r in report.write_study_report(spark, sf0001).orderBy("position").collect()] for _ in range(2))
+    assert first == second
