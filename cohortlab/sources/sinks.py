@@ -27,8 +27,10 @@ def current_snapshot(spark: SparkSession, table: str) -> str | None:
     try:
         log = spark.read.schema("seq long, snapshot string").json(os.path.join(table, COMMITS))
         latest = log.agg(F.max_by("snapshot", "seq").alias("s")).first()
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     if latest is None or latest["s"] is None:
         return None
     return os.path.join(table, latest["s"])
