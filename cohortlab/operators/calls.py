@@ -13,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.columns import ARM, ITEM, MEASURES, RESPONSE_COLUMNS, STATUS_OK, UNIT
+from cohortlab.columns import AMOUNT_MEASURES, ARM, ITEM, MEASURES, RESPONSE_COLUMNS, STATUS_OK, UNIT
 from cohortlab.functions.answers import parse_replies
+from cohortlab.functions.scores import null_if_nan
+from cohortlab.operators.prompts import system_prompt
+from cohortlab.sources import spec as specs
 
 INGEST_COLUMNS = (UNIT, ITEM, ARM) + MEASURES + ("status", "attempts")
 
@@ -120,7 +123,59 @@ def first_k_files(archive: DataFrame, k: int = 2) -> DataFrame:
     records = ok.join(F.broadcast(top), ["file_name", "called_at", "call_id"], "inner").dropDuplicates(["call_id"])
     position = F.row_number().over(Window.orderBy("file_name")).cast("int")
     return records.select(
-        position.alias("position"), "file_name", UNIT, ITEM, "system_prompt", "task_prompt", "raw_response"
+        position.alias("position"), "file_name", UNIT, ITEM, ARM, "system_prompt", "task_prompt", "raw_response"
+    )
+
+
+def stale_answers(archive: DataFrame, participants: DataFrame, spec: DataFrame) -> DataFrame:
+    """Answered pairs of known units whose prompts no longer match the unit's profile, its arm or the product.
+
+    Prompts are compared with the spec as the log is scanned and with the profile by their digest, so the long texts
+    are never shuffled.
+    """
+    arms = specs.arms(spec).agg(F.collect_list(F.struct("arm", "prompt_text"))).scalar()
+    price = F.concat(F.lit("$"), F.col("list_price").cast("string"))
+    entries = specs.products(spec).agg(F.map_from_entries(F.collect_list(
+        F.struct(ITEM, F.array_compact(F.array("product_name", "description", price)))
+    ))).scalar()
+    task = F.coalesce("task_prompt", F.lit(""))
+    shown = F.transform(
+        F.filter("arms", lambda a: a["prompt_text"].isNull() | F.contains(task, a["prompt_text"])), lambda a: a["arm"]
+    )
+    current = F.coalesce(F.forall(F.try_element_at("entries", F.col(ITEM)), lambda part: F.contains(task, part)), F.lit(False))
+    ok = archive.where(F.col("status") == STATUS_OK).withColumns({"arms": arms, "entries": entries})
+    records = distinct_calls(ok.select(
+        UNIT, ITEM, "call_id", "called_at", F.col("raw_response").alias("_raw"),
+        F.sha2("system_prompt", 256).alias("persona"), shown.alias("shown"), current.alias("current"),
+    ))
+    asked = parse_replies(records, "_raw").groupBy(UNIT, ITEM).agg(
+        F.max_by(F.struct("persona", "shown", "current"), F.when(F.col("valid"), _order())).alias("asked")
+    )
+    people = participants.select(UNIT, ARM, F.sha2(system_prompt(), 256).alias("persona"))
+    known_arm = F.coalesce(F.array_contains(specs.arms(spec).agg(F.collect_list("arm")).scalar(), F.col(ARM)), F.lit(False))
+    flags = asked.where("asked is not null").join(people, UNIT).select(
+        UNIT, ITEM,
+        (F.col("persona").isNotNull() & ~F.col("persona").eqNullSafe(F.col("asked.persona"))).alias("stale_profile"),
+        (known_arm & ~F.coalesce(F.array_contains("asked.shown", F.col(ARM)), F.lit(False))).alias("stale_arm"),
+        (~F.col("asked.current")).alias("stale_product"),
+    )
+    return flags.where("stale_profile or stale_arm or stale_product")
+
+
+def compact_answers(stored: DataFrame) -> DataFrame:
+    """One row per pair: each column's only value among the pair's rows, null where they hold none or several.
+
+    Adds rows, the pair's stored rows, and conflicts, how many columns hold several values.  NaN counts as missing.
+    """
+    columns = [*MEASURES, ARM]
+    clean = stored.withColumns({m: null_if_nan(m) for m in AMOUNT_MEASURES})
+    ends = clean.groupBy(UNIT, ITEM).agg(
+        F.count("*").alias("rows"), *(f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max))
+    )
+    several = {c: F.col(f"min_{c}") != F.col(f"max_{c}") for c in columns}
+    return ends.select(
+        UNIT, ITEM, *(F.when(~several[c], F.col(f"min_{c}")).alias(c) for c in (ARM, *MEASURES)), "rows",
+        sum((F.coalesce(several[c].cast("int"), F.lit(0)) for c in columns), F.lit(0)).alias("conflicts"),
     )
 
 

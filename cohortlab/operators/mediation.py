@@ -23,10 +23,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.columns import ARM, CONTROL, TREATMENT, UNIT
-from cohortlab.operators.bootstrap import poisson_weights, release_after
+from cohortlab.operators.bootstrap import release_after
 from cohortlab.functions.stats import safe_sqrt, t_two_sided_p
 
 
+def direct_effects(unit_table: DataFrame, y: str, mediators: dict[str, str], arm: str = ARM,
+                   treatment: str = TREATMENT, control: str = CONTROL) -> DataFrame:
+    """The treatment effect on ``y`` split into a direct and a mediated part, one row per mediator.
+
+    With two arms, the fit of ``y`` on treatment and mediator has the pooled within-arm slope of ``y`` on the
+    mediator, so means, variances and covariances of each arm are enough.  A mediator that is constant within both
+    arms has a within-arm variance of exactly 0 and leaves the direct part null.
+    """
+    both = lambda m: F.col(m).isNotNull() & F.col(y).isNotNull()
+    rows = []
+    for name, m in mediators.items():
+        sides = []
+        for side in (treatment, control):
+            use = both(m) & (F.col(arm) == side)
+            u, v = F.when(use, F.col(m).cast("double")), F.when(use, F.col(y).cast("double"))
+            n = F.count(v)
+            sides.append(F.struct(
+                n.alias("n"), F.avg(u).alias("m"), F.avg(v).alias("y"), (F.var_pop(u) * n).alias("mm"),
+                (F.covar_pop(u, v) * n).alias("my"), (F.var_pop(v) * n).alias("yy"),
+            ))
+        rows.append(F.struct(F.lit(name).alias("mediator"), sides[0].alias("t"), sides[1].alias("c")))
+    arms = unit_table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    n, shift = F.col("t.n") + F.col("c.n"), F.col("t.m") - F.col("c.m")
+    within = {k: F.col(f"t.{k}") + F.col(f"c.{k}") for k in ("mm", "my", "yy")}
+    out = arms.select(
+        "mediator", n.alias("n"), (F.col("t.y") - F.col("c.y")).alias("total"), shift.alias("shift"), within["mm"].alias("mm"),
+        F.when(n >= 4, F.try_divide(within["my"], within["mm"])).alias("slope"), within["my"].alias("my"), within["yy"].alias("yy"),
+        (F.try_divide(F.lit(1.0), F.col("t.n")) + F.try_divide(F.lit(1.0), F.col("c.n"))).alias("per_unit"),
+    )
+    error = F.greatest(F.col("yy") - F.col("slope") * F.col("my"), F.lit(0.0)) / (F.col("n") - 3)
+    spread = F.col("per_unit") + F.try_divide(F.col("shift") * F.col("shift"), F.col("mm"))
+    out = out.withColumn("direct", F.col("total") - F.col("slope") * F.col("shift")).withColumn(
+        "direct_se", F.when(F.col("direct").isNotNull(), F.sqrt(error * spread))
+    )
+    return out.select(
+        "mediator", "n", "total", "direct", "direct_se",
+        t_two_sided_p(F.try_divide("direct", "direct_se"), F.col("n") - 3).alias("direct_p"),
+        (F.col("total") - F.col("direct")).alias("mediated"),
+    )
+
+
 def _centred(u, v, n):
     return F.covar_pop(u, v) * n
 
@@ -75,6 +116,34 @@ def mediation_paths(unit_table: DataFrame, y: str, mediators: dict[str, str], ar
     )
 
 
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_M1 = np.uint64(0xBF58476D1CE4E5B9)
+_M2 = np.uint64(0x94D049BB133111EB)
+# Cumulative Poisson(1) probabilities P(K <= k) for k = 0..19.
+_POISSON1_CDF = np.cumsum([np.exp(-1.0) / np.prod(np.arange(1, k + 1, dtype=float)) for k in range(20)])
+
+
+def _splitmix(x: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        z = x + _GOLDEN
+        z = (z ^ (z >> np.uint64(30))) * _M1
+        z = (z ^ (z >> np.uint64(27))) * _M2
+        return z ^ (z >> np.uint64(31))
+
+
+def _uniforms(keys: np.ndarray, replicates: int) -> np.ndarray:
+    """Uniform (0, 1) draws, one per (key, replicate), from a keyed counter hash."""
+    with np.errstate(over="ignore"):
+        counter = keys[:, None].astype(np.uint64) + np.arange(replicates, dtype=np.uint64)[None, :] * _GOLDEN
+    bits = _splitmix(_splitmix(counter)) >> np.uint64(11)
+    return (bits.astype(np.float64) + 0.5) / float(2 ** 53)
+
+
+def _poisson_weights(keys: np.ndarray, replicates: int) -> np.ndarray:
+    """Poisson(1) weights per (unit, replicate), deterministic in the unit keys."""
+    return np.searchsorted(_POISSON1_CDF, _uniforms(keys, replicates)).astype(np.float64)
+
+
 # Weighted moment sums per replicate: path a needs units with m; path b needs units with m and y.
 _A_SUMS = ("a_w", "a_x", "a_m", "a_xx", "a_xm", "a_mm")
 _B_SUMS = ("b_w", "b_x", "b_m", "b_y", "b_xx", "b_xm", "b_mm", "b_xy", "b_my", "b_yy")
@@ -125,7 +194,7 @@ def bootstrap_indirect_ci(unit_table: DataFrame, y: str, mediators: dict[str, st
                 block = pdf.iloc[start:start + _BLOCK_UNITS]
                 keys = block["_key"].to_numpy().astype(np.int64).view(np.uint64)
                 # Column 0 weighs every unit once: the full-sample fit, reported as the estimate.
-                w = np.column_stack([np.ones(len(block)), poisson_weights(keys, np.ones(len(block)), replicates)])
+                w = np.column_stack([np.ones(len(block)), _poisson_weights(keys, replicates)])
                 x = block["_x"].to_numpy(dtype=float)
                 yv = block["_y"].to_numpy(dtype=float)
                 for j in range(len(names)):

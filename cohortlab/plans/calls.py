@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.columns import ARM
 from cohortlab.operators import calls as C
 from cohortlab.sources import sinks, tables
 
@@ -33,7 +34,7 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_k_calls(spark: SparkSession, data_dir: str, k: int = FIRST_K) -> DataFrame:
     """The first k archive files by name (the report's example calls)."""
-    return C.first_k_files(tables.call_archive(spark, data_dir), k)
+    return C.first_k_files(tables.call_archive(spark, data_dir), k).drop(ARM)
 
 
 def append_responses(spark: SparkSession, data_dir: str, retry_failed: bool = False) -> DataFrame:

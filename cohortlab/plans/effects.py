@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.columns import ARM, CONTROL, ITEM, TREATMENT, UNIT
 from cohortlab.functions import sql
 from cohortlab.functions.text import format_p_value, round_stat, significance_stars
-from cohortlab.operators.bootstrap import bootstrap_mean_ci
+from cohortlab.operators.bootstrap import bootstrap_mean_ci, resampled_sums, value_counts
 from cohortlab.operators.frame import analysis_frame, derive_columns, join_profiles, unit_means
 from cohortlab.operators.twosample import TEST_COLUMNS, arm_moments, min_per_arm, with_tests
 from cohortlab.sources import spec as specs
@@ -135,6 +135,10 @@ def subgroup_effects_unit_level(spark: SparkSession, data_dir: str) -> DataFrame
 
 BOOTSTRAP_REPLICATES = 1000
 BOOTSTRAP_SEED = 42
+ARM_CHART_OUTCOMES = ("wtp", "mc_composite")
+#: Participants per arm for which the power of a replication is worked out.
+STUDY_SIZES = (10, 20, 50, 100, 200, 500, 1000)
+POWER_REPLICATES = 2000
 
 
 def _arm_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +146,12 @@ def _arm_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_arm_ci(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean wtp per arm with a seeded 95% percentile bootstrap interval (1,000 replicates)."""
-    out = bootstrap_mean_ci(_arm_frame(spark, data_dir), "wtp", [ARM], BOOTSTRAP_REPLICATES, BOOTSTRAP_SEED)
-    return out.select(F.col(ARM).alias("condition"), "n", "mean", "ci_low", "ci_high")
+    """Mean wtp and felt loneliness per arm, over unit means, with seeded 95% percentile bootstrap intervals."""
+    means = unit_means(_arm_frame(spark, data_dir), ARM_CHART_OUTCOMES)
+    long = means.select(ARM, F.explode(F.array(*[
+        F.struct(F.lit(o).alias("outcome"), F.col(o).alias("value")) for o in ARM_CHART_OUTCOMES
+    ])).alias("o")).select("o.outcome", ARM, "o.value")
+    return bootstrap_mean_ci(long, "value", ["outcome", ARM], BOOTSTRAP_REPLICATES, BOOTSTRAP_SEED)
 
 
 def bootstrap_item_arm_ci(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +160,54 @@ def bootstrap_item_arm_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(ITEM, F.col(ARM).alias("condition"), "n", "mean", "ci_low", "ci_high")
 
 
+def power_curve(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Chance that a study of a given size finds the wtp effect: simulated studies drawn from the unit means of each arm.
+
+    2,000 studies a size keep the standard error of a chance below 0.012.  Without units in one arm the power is null.
+    """
+    means = unit_means(_arm_frame(spark, data_dir), ["wtp"]).where("wtp is not null")
+    # Centred amounts keep the sums of squares exact enough to see a sample without spread.
+    centred = means.select(ARM, (F.col("wtp") - means.agg(F.avg("wtp")).scalar()).alias("wtp"))
+    drawn = resampled_sums(value_counts(centred, "wtp", [ARM]), [ARM], POWER_REPLICATES, BOOTSTRAP_SEED, STUDY_SIZES)
+    n, squares = F.col("size"), F.col("squares")
+    around = squares - F.col("total") * F.col("total") / n
+    spread = F.when(around > 1e-12 * squares, around).otherwise(0.0) / (n - 1)
+    pick = lambda arm, value: F.max(F.when(F.col(ARM) == arm, value))
+    studies = drawn.groupBy("size", "replicate").agg(
+        pick(TREATMENT, F.col("total") / n).alias("mean_treat"), pick(CONTROL, F.col("total") / n).alias("mean_control"),
+        pick(TREATMENT, spread).alias("var_treat"), pick(CONTROL, spread).alias("var_control"),
+    ).withColumns({"n_treat": n, "n_control": n})
+    found = F.coalesce(F.col("p") < alpha, F.lit(False)).cast("double")
+    power = with_tests(studies).groupBy("size").agg(
+        F.avg(F.when(F.col("mean_treat").isNotNull() & F.col("mean_control").isNotNull(), found)).alias("power")
+    )
+    sizes = spark.range(1).select(F.explode(F.array(*map(F.lit, STUDY_SIZES))).alias("n_per_arm"))
+    return sizes.join(power, F.col("n_per_arm") == F.col("size"), "left").select("n_per_arm", "power")
+
+
+def adjusted_effect_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product and subgroup tests with p-values corrected for the number of tests of their family.
+
+    ``p_holm`` bounds the chance of any false finding in the family, ``p_bh`` the share of false ones among the findings.
+    The windows hold one row per product or subgroup level.
+    """
+    products = per_item_effects(spark, data_dir).select(F.lit("product").alias("family"), F.col(ITEM).cast("string").alias("test"), "p")
+    groups = subgroup_effects(spark, data_dir).select(F.lit("subgroup"), F.concat_ws(":", "dimension", "level"), "p")
+    tests = products.union(groups)
+    ascending = Window.partitionBy("family").orderBy(F.col("p").asc_nulls_last(), "test")
+    upto = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    onward = ascending.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    ranked = tests.select("*", F.row_number().over(ascending).alias("i"), F.count("p").over(Window.partitionBy("family")).alias("m"))
+    one, p, i, m = F.lit(1.0), F.col("p"), F.col("i"), F.col("m")
+    holm = F.max(F.when(p.isNotNull(), F.least(one, (m - i + 1) * p))).over(upto)
+    bh = F.min(F.when(p.isNotNull(), F.least(one, F.greatest(p, m * p / i)))).over(onward)
+    adjusted = ranked.select("family", "test", "p", holm.alias("p_holm"), bh.alias("p_bh"))
+    known = lambda c: F.when(p.isNotNull(), c)
+    return adjusted.select(
+        "family", "test", "p", known(F.greatest("p_holm", "p_bh")).alias("p_holm"), known(F.col("p_bh")).alias("p_bh")
+    )
+
+
 # Reference SQL (DuckDB, over views named after the study tables) stating each job's result.
 
 _TESTS = sql.test_columns()

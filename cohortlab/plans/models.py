@@ -20,7 +20,7 @@ from cohortlab.functions.stats import f_upper_p, normal_two_sided_p, t_two_sided
 from cohortlab.operators import linear as L
 from cohortlab.operators.anova import interaction_test
 from cohortlab.operators.frame import derive_columns, join_profiles, pair_means, unit_means
-from cohortlab.operators.mediation import bootstrap_indirect_ci
+from cohortlab.operators.mediation import bootstrap_indirect_ci, direct_effects
 from cohortlab.operators.mediation import mediation_paths as mediation
 from cohortlab.sources import tables
 
@@ -162,6 +162,12 @@ def mediation_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return mediation(means, "wtp", MEDIATORS)
 
 
+def mediation_direct_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The treatment effect on wtp split into a mediated and a direct part, with a test of the direct part."""
+    frame = join_profiles(tables.responses(spark, data_dir), tables.participants(spark, data_dir), ())
+    return direct_effects(unit_means(frame, ["wtp", *MEDIATORS.values()]), "wtp", MEDIATORS)
+
+
 def mediation_indirect_ci(spark: SparkSession, data_dir: str, replicates: int = 1000, seed: int = 42) -> DataFrame:
     """Bootstrap interval of each mediator's indirect effect a*b on wtp, resampling units (on unit means)."""
     frame = derive_columns(join_profiles(tables.responses(spark, data_dir), tables.participants(spark, data_dir), ()))

@@ -24,8 +24,9 @@ from cohortlab.operators.calls import first_k_files
 from cohortlab.operators.frame import analysis_frame, unit_means
 from cohortlab.operators.mediation import mediation_paths
 from cohortlab.operators.twosample import TEST_COLUMNS, arm_moments, min_per_arm, with_tests
+from cohortlab.plans.describe import attention_pass_rate
 from cohortlab.plans.effects import SUBGROUP_DIMENSIONS, dimension_rows, subgroup_table
-from cohortlab.plans.models import fit_stats_table, robust_table, wald_table
+from cohortlab.plans.models import fit_stats_table, ols_fit_stats, robust_table, wald_table
 from cohortlab.sources import spec as specs
 from cohortlab.sources import tables
 
@@ -34,6 +35,8 @@ SUMMARY_COLUMNS = ("section", "name", "estimate", "p", "direction", "line")
 SUMMARY_SECTIONS = (
     "manipulation_check", "primary_effect", "secondary_effects", "per_item_effects", "subgroup_effects", "regression", "mediation",
 )
+#: The report's exhibits, in order.
+EXHIBITS = ("attention_check", "regression_fit", "products", "example_calls")
 CONCURRENT_JOBS = 8
 
 
@@ -181,8 +184,41 @@ def effect_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_lines(spark, study_results(spark, data_dir))
 
 
+def _shown(value: Column | str) -> Column:
+    value = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(value.cast("string"), F.lit("None"))
+
+
+def exhibits(attention: DataFrame, fit: DataFrame, spec: DataFrame, calls: DataFrame) -> DataFrame:
+    """The report's exhibits as (section, position, text), from the attention rate, the regression fit, the spec and example calls."""
+    share = F.format_number(100 * F.col("rate"), 1)
+    rate = attention.select(F.lit("attention_check").alias("section"), F.lit(1).alias("position"), F.concat(
+        F.lit("Attention check pass rate: "), _shown(share), F.lit("% of observations ("), _shown("passed"), F.lit("/"), _shown("n"), F.lit(")."),
+    ).alias("text"))
+    quality = fit.select(F.lit("regression_fit"), F.lit(1), F.concat(F.lit("R² = "), _shown(F.format_number("r2", 4))))
+    listed = spec.select(F.posexplode("products").alias("i", "p")).select(F.lit("products"), F.col("i") + 1, F.concat(
+        (F.col("i") + 1).cast("string"), F.lit(". **"), _shown("p.product_name"), F.lit("** ("), _shown("p.product_category"),
+        F.lit(", $"), _shown("p.list_price"), F.lit("): "), _shown("p.description"),
+    ))
+    title = F.concat(
+        F.lit("Step 3 Example: Participant "), _shown("participant_id"), F.lit(" × Product "), _shown(ITEM), F.lit(" ("), _shown(ARM), F.lit(")"),
+    )
+    examples = calls.select(F.lit("example_calls"), "position", F.concat_ws(
+        "\n\n", title, F.lit("**[System Prompt]**"), _shown("system_prompt"), F.lit("**[Task Prompt]**"), _shown("task_prompt"),
+    ))
+    return rate.union(quality).union(listed).union(examples)
+
+
+def report_exhibits(spark: SparkSession, data_dir: str, examples: int = 2) -> DataFrame:
+    """Attention-check rate, regression fit, numbered product list and example calls with both prompts."""
+    return exhibits(
+        attention_pass_rate(spark, data_dir), ols_fit_stats(spark, data_dir), tables.study_specs(spark, data_dir),
+        first_k_files(tables.call_archive(spark, data_dir), examples),
+    )
+
+
 def write_study_report(spark: SparkSession, data_dir: str, examples: int = 2) -> DataFrame:
-    """The study write-up as ordered Markdown lines: design, sample, products, results and example calls."""
+    """The study write-up as ordered Markdown lines: design, sample, results and exhibits."""
     spec = tables.study_specs(spark, data_dir)
     people = tables.participants(spark, data_dir)
     results = study_results(spark, data_dir)
@@ -200,17 +236,17 @@ def write_study_report(spark: SparkSession, data_dir: str, examples: int = 2) ->
         F.lit(" treatment, "), F.col("n0").cast("string"), F.lit(" control); age M = "), format_fixed("age_mean", 1),
         F.lit(" (SD = "), format_fixed("age_sd", 1), F.lit("); median income $"), F.format_number("income_median", 0), F.lit("."),
     )).alias("lines"))
-    prods = specs.product_list_text(spec).select(F.array(F.concat(F.lit("Products: "), F.col("text"))).alias("lines"))
     place = F.array_position(F.array(*map(F.lit, SUMMARY_SECTIONS)), F.col("section"))
     body = summary_lines(spark, results).select(
         F.sort_array(F.collect_list(F.struct(place.alias("place"), "name", F.concat(F.lit("- "), F.col("line")).alias("line"))))
         .getField("line").alias("lines")
     )
-    calls = first_k_files(tables.call_archive(spark, data_dir), examples).orderBy("position").select(F.collect_list(
-        F.concat(F.lit("Example call "), F.col("file_name"), F.lit(":\n"), F.col("task_prompt"), F.lit("\nReply: "),
-                 F.coalesce(F.col("raw_response"), F.lit("")))
-    ).alias("lines"))
-    sections = [("design", head), ("sample", cohort), ("products", prods), ("results", body), ("examples", calls)]
+    shown = exhibits(
+        results["attention"], results["regression_fit"], spec, first_k_files(tables.call_archive(spark, data_dir), examples)
+    ).groupBy("section").agg(F.sort_array(F.collect_list(F.struct("position", "text"))).getField("text").alias("lines"))
+    shown = release_after(shown)
+    sections = [("design", head), ("sample", cohort), ("results", body)]
+    sections += [(name, shown.where(F.col("section") == name)) for name in EXHIBITS]
     out = None
     for i, (name, df) in enumerate(sections):
         part = df.select(F.lit(i).alias("_s"), F.lit(name).alias("section"), F.posexplode("lines").alias("_i", "text"))

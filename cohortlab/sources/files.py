@@ -7,12 +7,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.columns import MEASURES
 from cohortlab.functions.scores import null_if_nan
+from cohortlab.sources.tables import CALL_ARCHIVE_SCHEMA
 
 CALL_FILE_GLOB = "p*_prod*.json"
 
@@ -38,6 +39,35 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df.withColumns({c: null_if_nan(c) for c in doubles}) if doubles else df
 
 
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """The lines of a CSV table that fit ``schema``, and the lines set aside because they do not, as text.
+
+    Columns are found by their names in the header.  Whole numbers may end in ``.0``, as tools write them
+    that keep columns with missing values as decimals.  Quotes inside a text are doubled, and a text may hold line breaks.
+    An empty field is null.
+    """
+    lines = spark.read.csv(path, header=True, multiLine=True, escape='"', quote='"', inferSchema=False)
+    text = {f.name: F.nullif(F.col(f"`{f.name}`"), F.lit("")) for f in schema}
+    whole = (T.LongType, T.IntegerType)
+    typed = {
+        f.name: F.regexp_replace(text[f.name], r"\.0+$", "").try_cast(f.dataType) if isinstance(f.dataType, whole)
+        else text[f.name].try_cast(f.dataType) for f in schema
+    }
+    fits = F.forall(F.array(*(text[c].isNull() | typed[c].isNotNull() for c in typed)), lambda ok: ok)
+    return lines.where(fits).select(*(c.alias(n) for n, c in typed.items())), lines.where(~fits)
+
+
+def call_log(files: DataFrame, archived_at: Column) -> DataFrame:
+    """Per-call files as records of the call log: one successful attempt each, numbered by a hash of the file name."""
+    reply = F.col("raw_response")
+    record = {
+        "call_id": F.xxhash64("file_name").bitwiseAND(F.lit(2 ** 63 - 1)), "attempt": F.lit(1),
+        "status": F.when(reply.isNull(), "server_error").otherwise("ok"), "called_at": archived_at, "logged_at": archived_at,
+        "error": F.when(reply.isNull(), "no reply in the file"),
+    }
+    return files.withColumns(record).select(*(F.col(f.name).cast(f.dataType) for f in CALL_ARCHIVE_SCHEMA))
+
+
 def read_json_document(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """One multi-line JSON document (spec or results) as a one-row DataFrame."""
     return spark.read.schema(schema).option("multiLine", True).json(path)
@@ -50,5 +80,5 @@ def read_call_files(spark: SparkSession, folder: str) -> DataFrame:
         .option("multiLine", True)
         .option("pathGlobFilter", CALL_FILE_GLOB)
         .json(folder)
-        .withColumn("file_name", F.col("_metadata.file_name"))
+        .withColumns({"file_name": F.col("_metadata.file_name"), "written_at": F.col("_metadata.file_modification_time")})
     )

@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.session import checkpoint_dir
+
 COMMITS = "_commits"
 
 
@@ -62,6 +64,21 @@ def read_committed(spark: SparkSession, table: str, schema=None, fmt: str = "par
     return reader.load(snap)
 
 
+def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows appended to the Parquet folder ``path`` so far; none if nothing was."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's tables, in the shared checkpoint folder, for callers that name none."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header row."""
     df.write.mode("overwrite").option("header", True).csv(path)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cohortlab.columns import MEASURES, SCALE_MEASURES
+from cohortlab.sources.sinks import read_committed
 
 STUDY_SPEC_SCHEMA = T.StructType([
     T.StructField("study_id", T.LongType()),
@@ -113,16 +114,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def current_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table that jobs have committed to ``<data_dir>/<name>``, or the stored file where there is none."""
+    committed = read_committed(spark, os.path.join(data_dir, name), SCHEMAS[name])
+    return read_table(spark, data_dir, name) if committed is None else committed
+
+
 def study_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "study_specs")
 
 
 def participants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "participants")
+    return current_table(spark, data_dir, "participants")
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "responses")
+    return current_table(spark, data_dir, "responses")
 
 
 def call_archive(spark: SparkSession, data_dir: str) -> DataFrame:

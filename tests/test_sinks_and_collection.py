@@ -5,10 +5,13 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from cohortlab.columns import MEASURES
 from cohortlab.operators.inference import run_model_calls
 from cohortlab.plans import calls as call_jobs
-from cohortlab.plans.collection import collect_responses
+from cohortlab.plans import design
+from cohortlab.plans.collection import collect_new_answers, collect_responses
 from cohortlab.sources import sinks, tables
 
 
@@ -75,26 +78,49 @@ def test_always_failing_model_gives_failed_pair(spark):
     assert {r.status for r in answers_per_pair(recs).collect()} == {"failed"}
 
 
+def _silent():
+    def model(system, task):
+        raise AssertionError("a made-up model that must not be asked")
+    return model
+
+
+def _steady():
+    def model(system, task):
+        return GOOD
+    return model
+
+
 def test_second_collection_run_makes_no_calls(spark, sf0001, scratch):
-    def factory():
-        def model(system, task):
-            return GOOD
-        return model
+    archive, responses = os.path.join(scratch, "archive"), os.path.join(scratch, "responses")
+    first = collect_responses(spark, sf0001, _steady, archive, responses, sleep=lambda s: None).count()
+    records = spark.read.parquet(archive).count()
+    assert collect_responses(spark, sf0001, _silent, archive, responses, sleep=lambda s: None).count() == first
+    assert spark.read.parquet(archive).count() == records
 
+
+def test_stopped_collection_repeats_no_archived_call(spark, sf0001, scratch, monkeypatch):
     archive, responses = os.path.join(scratch, "archive"), os.path.join(scratch, "responses")
-    first = collect_responses(spark, sf0001, factory, archive, responses, sleep=lambda s: None).count()
-    runs = os.listdir(archive)
-    second = collect_responses(spark, sf0001, factory, archive, responses, sleep=lambda s: None).count()
-    new_runs = [r for r in os.listdir(archive) if r not in runs]
-    assert first == second
-    assert len(new_runs) == 1
-    # The second run's archive snapshot holds no call records: nothing was pending.
-    assert spark.read.parquet(sinks.current_snapshot(spark, os.path.join(archive, new_runs[0]))).count() == 0
 
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sinks, "commit_table", stop)
+        with pytest.raises(KeyboardInterrupt):
+            collect_new_answers(spark, sf0001, _steady, archive, responses, slice_pairs=2000, sleep=lambda s: None)
+    assert sinks.read_committed(spark, responses) is None
+    records = spark.read.parquet(archive).count()
+    new = collect_new_answers(spark, sf0001, _silent, archive, responses, sleep=lambda s: None)
+    assert spark.read.parquet(archive).count() == records
+    counts = {r["source"]: r["count"] for r in new.groupBy("source").count().collect()}
+    assert counts["called"] > 0 and counts["archived"] > 0
+    grid = design.pending_pairs(spark, sf0001)
+    assert new.count() == grid.count() and grid.join(new, ["participant_id", "product_id"], "left_anti").isEmpty()
+    complete = tables.participants(spark, sf0001).dropna()
+    assert new.where("source = 'failed'").join(complete, "participant_id", "left_semi").isEmpty()
 
-def test_assignment_written_back_and_ingest_rerun_is_equal(spark, sf0001, scratch):
-    from cohortlab.plans import design
 
+def test_assignment_written_back_and_ingest_rerun_is_equal(spark, sf0001, scratch):
     table = os.path.join(scratch, "participants")
     design.write_assignment(spark, sf0001, table)
     people = sinks.read_committed(spark, table, tables.PARTICIPANTS_SCHEMA)
