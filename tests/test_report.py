@@ -38,7 +38,7 @@ def test_report_lines_are_ordered_and_complete(spark, sf0001):
     rows = report.write_study_report(spark, sf0001).orderBy("position").collect()
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
     assert [r.section for r in rows][0] == "design" and rows[-1].section == "example_calls"
-    assert sum(r.section == "examples" for r in rows) == 2
+    assert sum(r.section == "example_calls" for r in rows) == 2
 
 
 def test_rendered_task_prompts_equal_archived_prompts(spark, sf001):
