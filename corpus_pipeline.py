@@ -30,9 +30,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that other documents have too; documents of which no word is left go."""
+    """Take out lines that other documents have too; documents of which no letter or digit of any script is left go."""
     cleaned = repeated_lines.without_repeated_lines(docs)
-    cleaned = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\w"))
+    cleaned = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

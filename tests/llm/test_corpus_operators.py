@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_repeated_lines
 from cohortlab.llm.language import fit_text_model, identified_languages
 from cohortlab.llm.mixing import sampled_documents
 from cohortlab.llm.packing import bucket_limits, packed_batches
@@ -113,3 +114,11 @@ def test_edit_distance_equals_the_full_table():
     for longest in [12] * 2000 + [90] * 50:
         x, y = ("".join(draw.choices("ab é", k=draw.randrange(longest))) for _ in range(2))
         assert edit_distance(x, y) == by_table(x, y)
+
+
+def test_documents_in_any_script_outlive_a_repeated_line(spark):
+    footer = "Все права на эти материалы защищены"
+    rows = [(1, f"Первая статья о погоде\n{footer}"), (2, f"Вторая статья о море\n{footer}"), (3, footer), (4, "...")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    found = {r.doc_id: r.text for r in drop_repeated_lines(spark, docs, "").collect()}
+    assert found == {1: rows[0][1], 2: "Вторая статья о море", 4: "..."}
