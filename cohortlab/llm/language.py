@@ -20,8 +20,8 @@ from cohortlab.llm.staging import read_table, staged
 from cohortlab.llm.textbytes import FOLD, text_runs
 
 FEATURES = 1 << 16
-#: Labelled documents of each language that the text model is fitted to, about, and languages that it knows at most.
-SAMPLE, MOST_LANGUAGES = 1_000, 64
+#: Labelled documents of each language that the text model is fitted to, about.
+SAMPLE = 1_000
 #: Pages' worth of belief that a host takes from its domain, a domain from the collection, a declaration from all others.
 PRIOR_PAGES = 10.0
 #: Three letter groups cover each letter, so their evidence counts a third.
@@ -44,24 +44,35 @@ def _letter_groups(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
     return code[at], np.searchsorted(starts[:-1], at, "right") - 1
 
 
+def _group_counts(place: dict[str, int]):
+    """From batches of text and language, how often each letter group occurs in each language; a cell is a pair of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = np.array([place[name] for name in batch.column(1).to_pylist()], np.int64)
+            for first, _, data, starts in text_runs(batch.column(0)):
+                code, text = _letter_groups(data, starts)
+                cell, often = np.unique(code.astype(np.int64) * len(place) + column[text + first], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(often)], names=["cell", "often"])
+    return run
+
+
 def fit_text_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log-probability of each letter group in each, from rows (doc_id, text, lang).
+    """Every language that a document names, and the log-probability of each letter group in each, from rows (doc_id, text, lang).
 
     Uses about a thousand documents of each language, drawn by a hash of doc_id.
     """
     labelled = labelled.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).where("lang is not null and text != ''")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
-    names = sorted(r["lang"] for r in counts)
+    counts = staged(labelled.groupBy("lang").agg(F.count("*").alias("documents")))
+    names = sorted(r["lang"] for r in counts.select("lang").collect())
     if not names:
         return [], np.zeros((FEATURES, 0), np.float32)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, SAMPLE / r["count"]))))
-    sample = labelled.where(draw < share[F.col("lang")]).select("text", "lang").toArrow()
-    column = np.searchsorted(names, sample["lang"].to_pylist())
-    held = np.zeros((FEATURES, len(names)))
-    for first, _, data, starts in text_runs(sample["text"].combine_chunks()):
-        code, text = _letter_groups(data, starts)
-        np.add.at(held, (code, column[text + first]), 1)
+    sample = labelled.join(F.broadcast(counts), "lang").where(draw < F.lit(float(SAMPLE)) / F.col("documents")).select("text", "lang")
+    cells = sample.mapInArrow(_group_counts({name: i for i, name in enumerate(names)}), "cell long, often long")
+    found = cells.groupBy("cell").agg(F.sum("often").alias("often")).toArrow()
+    held = np.zeros(FEATURES * len(names))
+    held[found["cell"].to_numpy()] = found["often"].to_numpy()
+    held = held.reshape(FEATURES, len(names))
     return names, np.log((held + 0.1) / (held.sum(axis=0) + 0.1 * FEATURES)).astype(np.float32)
 
 

@@ -75,6 +75,17 @@ def test_languages_and_texts_in_none(spark):
     assert got == {i: lang for i, _, lang, _ in rows} | {9001: "und", 9002: "und", 9003: "und", 90: "de"}
 
 
+def test_rare_languages_are_known_among_many(spark):
+    rng = random.Random(9)
+    # Languages made up for the test; the last ones have the fewest documents.
+    words = {f"x{i:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(5)] for i in range(70)}
+    rows = [(" ".join(rng.choices(words[lang], k=20)), lang) for i, lang in enumerate(words) for _ in range(3 if i < 60 else 2)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    nothing = F.lit(None).cast("string")
+    found = identified_languages(docs, fit_text_model(docs), F.col("text"), nothing, nothing, nothing, nothing)
+    assert {r.doc_id: r.lid_language for r in found.collect()} == {i: lang for i, (_, lang) in enumerate(rows)}
+
+
 def test_mixing_meets_target_shares(spark):
     rows = [(i, "some plain words here " * 5, "en" if i % 3 else None, "big" if i % 10 else "small") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
