@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cohortlab.llm.staging import read_table
+from cohortlab.llm.staging import read_table, staged
+from cohortlab.llm.token_counts import default_vocabulary, token_counts
 
 BUCKETS = 16
 BATCH_TOKENS = 65_536
@@ -21,11 +22,6 @@ EXACT_BITS = 8
 SHARD_BATCHES = 64
 
 
-def token_count(text: Column) -> Column:
-    """Words between white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
-
-
 def rounded_length(length: Column) -> Column:
     """``length`` rounded up to eight significant bits, which leaves at most 128 lengths for each power of two."""
     step = F.expr("1L") * F.pow(F.lit(2), F.greatest(F.lit(0), F.length(F.bin(length)) - EXACT_BITS)).cast("long")
@@ -84,8 +80,8 @@ def packed_batches(docs: DataFrame, length: Column, buckets: int = BUCKETS, batc
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Batches for all documents, their lengths counted in words."""
-    docs = read_table(spark, folder, "documents").select("doc_id", token_count(F.col("text")).alias("n_tokens"))
+    """Batches for all documents, their lengths counted in tokens of the vocabulary."""
+    docs = staged(token_counts(read_table(spark, folder, "documents"), default_vocabulary()).select("doc_id", "n_tokens"))
     return packed_batches(docs, F.col("n_tokens")).select(
         "doc_id", "n_tokens", F.col("pack_bucket").alias("bucket"), F.col("pack_limit").alias("padded_tokens"),
         F.col("pack_batch").alias("batch"), F.col("pack_slot").alias("slot"),

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlab.llm.staging import read_table
 from cohortlab.llm.textbytes import text_runs
@@ -288,8 +289,33 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
         )
 
 
+def _appended(vocabulary: str):
+    """Append to each batch, whose first column is the text, the texts' tokens."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = _counter(vocabulary)
+        for batch in batches:
+            found = [np.zeros(0, np.int64), *(counter.counts(data, starts) for _, _, data, starts in text_runs(batch.column(0), RUN))]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.concatenate(found))], names=[*batch.schema.names, "n_tokens"]
+            )
+    return run
+
+
+def with_token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``docs`` with n_tokens, counted as in ``token_counts``; a column of that name is replaced."""
+    docs = docs.drop("n_tokens")
+    rows = docs.select(F.col("text").cast("string"), *(c for c in docs.columns if c != "text"))
+    with open(vocabulary, encoding="utf-8") as file:
+        counted = rows.mapInArrow(_appended(file.read()), T.StructType([*rows.schema.fields, T.StructField("n_tokens", T.LongType())]))
+    return counted.select(*docs.columns, "n_tokens")
+
+
+def default_vocabulary() -> str:
+    """Path of the vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, and whether they exceed a context of 512 tokens."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    counts = token_counts(read_table(spark, folder, "documents"), path)
+    counts = token_counts(read_table(spark, folder, "documents"), default_vocabulary())
     return counts.withColumn("over_limit", F.col("n_tokens") > LIMIT)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import language, mixing, near_duplicates, packing, repeated_lines
+from cohortlab.llm import language, mixing, near_duplicates, packing, repeated_lines, token_counts
 from cohortlab.llm.staging import read_table, staged
 
 
@@ -49,7 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Assign every document to a batch of similar lengths."""
-    return packing.packed_batches(docs, packing.token_count(F.col("text")))
+    counted = staged(token_counts.with_token_counts(docs, token_counts.default_vocabulary()))
+    return packing.packed_batches(counted, F.col("n_tokens")).drop("n_tokens")
 
 
 STAGES = [

@@ -9,10 +9,10 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import drop_repeated_lines
+from corpus_pipeline import drop_repeated_lines, pack_batches
 from cohortlab.llm.language import fit_text_model, identified_languages
 from cohortlab.llm.mixing import sampled_documents
-from cohortlab.llm.packing import bucket_limits, packed_batches
+from cohortlab.llm.packing import bucket_limits, packed_batches, packed_documents
 from cohortlab.llm.repeated_lines import edit_distance
 from cohortlab.llm.token_counts import VOCABULARY, token_counts
 from cohortlab.llm.toxicity import toxicity_scores
@@ -111,6 +111,18 @@ def test_packing_is_optimal_and_within_budget(spark):
     assert packed_batches(docs.limit(0), F.col("n").cast("long")).count() == 0
 
 
+def test_packing_counts_tokens_also_without_spaces(spark, scratch):
+    texts = ["plain words here", "天气很好" * 50, "x9Qz" * 400, "", None, "plain words here"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    expected = sorted((min(i, 4), len(tokenizer.encode(t or "").ids)) for i, t in enumerate(texts))
+    docs = spark.createDataFrame([(min(i, 4), t, "x") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert sorted((r.doc_id, r.n_tokens) for r in packed_documents(spark, scratch).collect()) == expected
+    packed = pack_batches(spark, docs, scratch)
+    assert sorted((r.doc_id, r.pack_tokens) for r in packed.collect()) == expected
+    assert packed.columns[:3] == docs.columns
+
+
 def test_edit_distance_equals_the_full_table():
     def by_table(x: str, y: str) -> int:
         above = list(range(len(y) + 1))
