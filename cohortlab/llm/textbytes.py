@@ -7,7 +7,9 @@ hash them for many texts at once without creating a Python string.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,14 @@ import pyarrow.compute as pc
 FOLD = np.array(
     [ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 0 for b in range(256)], dtype=np.uint8
 )
+#: Blocks of the scripts that put no spaces between words: from South East Asia, then kana, Han and Yi characters.
+UNSPACED = (
+    (0x0E00, 0x0F00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x1950, 0x1A00), (0x1A20, 0x1AB0), (0x1B00, 0x1B80), (0xA980, 0xAAE0),
+    (0x3005, 0x3008), (0x3040, 0x3130), (0x31A0, 0x31C0), (0x31F0, 0x3200), (0x3400, 0x4DC0), (0x4E00, 0xA4D0),
+    (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x1AFF0, 0x1B170), (0x20000, 0x33480),
+)
+# Kinds of characters: what separates words, what words consist of, words of their own, and marks on these.
+BETWEEN, INSIDE, ALONE, MARK = range(4)
 with np.errstate(over="ignore"):
     POWERS = np.multiply.accumulate(np.full(1024, 0x9E3779B97F4A7C15, dtype=np.uint64))
 
@@ -57,15 +67,48 @@ def text_runs(column: pa.Array | pa.ChunkedArray, limit: int = 1 << 20) -> Itera
             first = end
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """Kind of every code point."""
+    kinds = np.array([BETWEEN if unicodedata.category(chr(i))[0] in "ZPS" else INSIDE for i in range(0x110000)], np.uint8)
+    kinds[0x80:0xA0] = kinds[[0x200B, 0xFEFF]] = BETWEEN
+    for low, high in UNSPACED:
+        for i in range(low, high):
+            if kinds[i] == INSIDE:
+                kinds[i] = MARK if unicodedata.category(chr(i))[0] == "M" else ALONE
+    return kinds
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, number of bytes and kind of each character beyond ASCII."""
+    lead = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[lead] >= 0xE0).astype(np.int64) + (data[lead] >= 0xF0)
+    point = data[lead] & (0x7F >> size)
+    for i in range(1, 4):
+        more = size > i
+        point[more] = point[more] << 6 | (data[lead[more] + i] & 0x3F)
+    return lead, size, _character_kinds()[point]
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each word begins, the text it belongs to, and its 64-bit hash.
 
-    A word is a run of ASCII letters and digits, case folded, and of any characters beyond ASCII.
+    A word is a run of letters, digits and marks, ASCII letters case folded.  In scripts without spaces
+    between words, each character is a word, together with the marks on it.
     """
     low = FOLD[data]
+    lead, size, kind = _wide_characters(data)
+    for i in range(4):
+        low[lead[(kind == BETWEEN) & (size > i)] + i] = 0
     inside = low != 0
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
+    after = (lead + size)[kind >= ALONE]
+    after = after[after < len(data)]
+    opens[after] = inside[after]
+    opens[lead[kind == ALONE]] = True
+    mark = lead[kind == MARK]
+    opens[mark] = (mark == 0) | ~inside[mark - 1]
     begin = starts[:-1][starts[:-1] < len(data)]
     opens[begin] = inside[begin]
     first = np.flatnonzero(opens)

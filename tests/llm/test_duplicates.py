@@ -10,6 +10,7 @@ import numpy as np
 from cohortlab.llm.exact_duplicates import exact_duplicate_groups
 from cohortlab.llm.near_duplicates import dart_signatures, near_duplicate_groups
 from cohortlab.llm.repeated_lines import without_repeated_lines
+from cohortlab.llm.textbytes import word_hashes
 from cohortlab.llm.vectors import near_duplicate_vectors
 
 DOCS = "doc_id long, text string, node string, component string"
@@ -106,3 +107,29 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert {i: r.removed_lines for i, r in found.items()} == {1: [], 2: [0], 3: [0], 4: [], 5: [], 6: [0]}
     assert found[2].text == "short one\nNothing like it elsewhere, really." and found[4].text is None and found[1].node == "x"
     assert without_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_words_of_all_scripts():
+    def words(*texts):
+        raw = [t.encode() for t in texts]
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        first, text, value = word_hashes(data, np.cumsum([0, *map(len, raw)]))
+        assert len(first) == len(text) == len(value)
+        return value.tolist()
+
+    assert words("“Привет”—мир…") == words("Привет мир")
+    assert words("天气，很好 abc。") == words("天", "气", "很", "好", "abc")
+    assert words("ที่นี่x") == words("ที่", "นี่", "x") and len(words("ที่นี่x")) == 3
+    assert words("naïve café", "ß") == words("naïve", "café", "ß") and len(words("naïve")) == 1
+
+
+def test_copies_in_scripts_without_spaces(spark):
+    rng = random.Random(7)
+    text = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    page, line = text(300), text(30)
+    near = [(1, page), (2, page[:150] + "啊" + page[151:]), (3, text(300))]
+    found = near_duplicate_groups(spark.createDataFrame([(i, t, "x", "y") for i, t in near], DOCS)).collect()
+    assert {r.doc_id: r.group_id for r in found} == {1: 1, 2: 1, 3: 3}
+    repeated = [(1, f"{text(20)}\n{line}"), (2, f"{text(20)}\n{line}。")]
+    found = without_repeated_lines(spark.createDataFrame([(i, t, "x", "y") for i, t in repeated], DOCS)).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [1]}
