@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from cohortlab.llm.staging import staged
 
 #: Nodes drawn for each key in the first and in the second round.
 PIVOTS = (3, 16)
+#: Members of a key that a block is meant to hold when all are compared.
+BLOCK = 1024
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,6 +46,44 @@ def _differing_bits(x: str, y: str) -> F.Column:
     return bits
 
 
+def _near_pairs(most_bits: int):
+    """From lists of members, side 0 against side 1, the pairs of different components whose sketches are near; one side alone meets itself."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(0)
+            ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            node, s1, s2, component, side = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
+            for same, begin, end in zip(batch.column(1).to_pylist(), ends[:-1], ends[1:]):
+                x = begin + np.flatnonzero(side[begin:end] == 0)
+                y = x if same else begin + np.flatnonzero(side[begin:end] == 1)
+                bits = sum(np.bitwise_count(s[x][:, None] ^ s[y]).astype(np.int16) for s in (s1.view(np.uint64), s2.view(np.uint64)))
+                i, j = np.nonzero((bits <= most_bits) & (component[x][:, None] != component[y]))
+                a, b = node[x[i]], node[y[j]]
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+    return run
+
+
+def _remaining_pairs(placed: DataFrame, most_bits: int) -> DataFrame:
+    """All pairs ``a``, ``b`` that share a key, lie in different components and have near sketches.
+
+    ``placed`` holds the members of keys with several components, ``main`` being the key's largest.  Members of it need not meet
+    each other.  Blocks of bounded size meet inside tasks, which return near pairs only.
+    """
+    settled = F.col("component") == F.col("main")
+    blocks = placed.groupBy("key").agg(
+        F.ceil(F.count_if(~settled) / BLOCK).cast("int").alias("open"), F.ceil(F.count_if(settled) / BLOCK).cast("int").alias("closed")
+    )
+    block = F.when(settled, F.col("open") + F.pmod(F.hash("node"), F.col("closed"))).otherwise(F.pmod(F.hash("node"), F.col("open")))
+    partners = F.sequence(F.lit(0), F.when(settled, F.col("open")).otherwise(F.col("open") + F.col("closed")) - 1)
+    meeting = placed.join(blocks, "key").withColumn("block", block).withColumn("other", F.explode(partners))
+    member = F.struct("node", "s1", "s2", "component", (F.col("block") > F.col("other")).cast("int").alias("side"))
+    products = meeting.groupBy("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).agg(
+        F.collect_list(member).alias("members")
+    )
+    return products.select("members", (F.col("i") == F.col("j")).alias("same")).mapInArrow(_near_pairs(most_bits), "a long, b long").distinct()
+
+
 def link_members(
     members: DataFrame, most_bits: int, verifier: Callable[[DataFrame], Callable[[DataFrame], DataFrame]]
 ) -> DataFrame:
@@ -51,17 +93,16 @@ def link_members(
     of it.  Pairs whose sketches differ in more than ``most_bits`` bits are not looked at.  ``verifier`` gets
     every ``node`` that shares a key, and returns a function that keeps the truly similar ones of the pairs ``a``, ``b``.
 
-    Comparing all pairs that share a key would grow with the square of the group.  So each member is first
-    compared with a few nodes drawn from the key's members.  The links found make components.
-    Where members of a key still lie in different components, those outside the key's largest component are
-    compared once more, with sixteen nodes drawn from other components.  The work grows with the number of members only.
-    In keys with more members than that, a node that is similar to very few of them can stay on its own.
+    Most links are found without comparing all pairs.  Each member is first compared with a few nodes drawn from the
+    key's members, and the links found make components.  Where members of a key lie in different components, those outside
+    the key's largest are compared with sixteen more.  What then is still apart is compared in full, by the
+    sketches, so no similar pair that shares a key stays unlinked.
     """
     repeated = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     members = staged(members.join(repeated.select("key"), "key").withColumn("component", F.col("node")))
     node = F.struct("node", "s1", "s2", "component")
     verify = verifier(members.select("node").distinct())
-    asking, placed, links = members, members, []
+    asking, placed, links = members, members, None
     for turn, pivots in enumerate(PIVOTS):
         drawn = placed.groupBy("key").agg(F.array(*(
             F.min_by(node, F.xxhash64("node", F.lit(100 * turn + i))) for i in range(pivots)
@@ -71,12 +112,11 @@ def link_members(
             .where((F.col("m.component") != F.col("p.component")) & (_differing_bits("m", "p") <= most_bits))
             .select(F.least("m.node", "p.node").alias("a"), F.greatest("m.node", "p.node").alias("b")).distinct()
         )
-        links.append(staged(verify(staged(pairs))))
-        if turn:
-            break
-        found = connected_components(links[0])
+        found = staged(verify(staged(pairs)))
+        links = found if links is None else links.unionByName(found)
         located = staged(
-            members.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            members.drop("component").join(connected_components(links), "node", "left")
+            .withColumn("component", F.coalesce("component", "node"))
         )
         mixed = (
             located.groupBy("key", "component").count().groupBy("key")
@@ -85,4 +125,4 @@ def link_members(
         )
         placed = staged(located.join(mixed, "key"))
         asking = placed.where("component != main")
-    return links[0].unionByName(links[1])
+    return links.unionByName(staged(verify(staged(_remaining_pairs(placed, most_bits)))))

@@ -8,6 +8,7 @@ import random
 import numpy as np
 
 from cohortlab.llm.exact_duplicates import exact_duplicate_groups
+from cohortlab.llm.groups import link_members
 from cohortlab.llm.near_duplicates import dart_signatures, near_duplicate_groups
 from cohortlab.llm.repeated_lines import without_repeated_lines
 from cohortlab.llm.textbytes import word_hashes
@@ -54,6 +55,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_few_similar_members_of_a_large_key_are_linked(spark):
+    rng = np.random.default_rng(11)
+    sketch = rng.integers(-(1 << 63), 1 << 63, (2500, 2))
+    sketch[1:20:2] = sketch[0:20:2] ^ 5
+    sketch[1000:2000] = sketch[1000]
+    rows = [(key, i, int(x), int(y)) for key in (1, 2) for i, (x, y) in enumerate(sketch)]
+    members = spark.createDataFrame(rows, "key long, node long, s1 long, s2 long")
+    found = {(r.a, r.b) for r in link_members(members, 20, lambda shared: lambda pairs: pairs).collect()}
+    assert {p for p in found if p[0] < 1000} == {(i, i + 1) for i in range(0, 20, 2)}
+    assert set(_components(range(1000, 2000), [p for p in found if p[0] >= 1000]).values()) == {1000}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     element = rng.integers(1, 1 << 48, 400).astype(np.uint64)
