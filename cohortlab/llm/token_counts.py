@@ -212,6 +212,11 @@ class TokenCounter:
         specials = self._specials(data, starts)
         edges = np.unique(np.concatenate([starts, specials.reshape(-1)]))
         opens = piece_starts(data, edges)
+        # No piece, and so no lane, opens inside a special string.
+        depth = np.zeros(len(data) + 2, np.int64)
+        np.add.at(depth, specials[:, 0] + 1, 1)
+        np.add.at(depth, specials[:, 1], -1)
+        opens &= np.cumsum(depth[: len(data)]) <= 0
         opens[edges[:-1]] = True
         piece = np.flatnonzero(opens)
         # A lane opens at each text or special string, and at the first piece after every so many bytes.

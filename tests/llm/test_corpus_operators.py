@@ -145,3 +145,12 @@ def test_documents_in_any_script_outlive_a_repeated_line(spark):
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
     found = {r.doc_id: r.text for r in drop_repeated_lines(spark, docs, "").collect()}
     assert found == {1: rows[0][1], 2: "Вторая статья о море", 4: "..."}
+
+
+def test_special_strings_at_every_offset(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    tokenizer = Tokenizer.from_file(path)
+    special = "<|endoftext|>"
+    texts = ["ab " * (i // 3) + "x" * (i % 3) + special + special + " end of it" for i in range(600)]
+    found = token_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    assert {r.doc_id: r.n_tokens for r in found} == {i: len(tokenizer.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
