@@ -57,6 +57,13 @@ def format_percent(value: str | Column, places: int = 1) -> Column:
     return F.concat(F.format_number(_col(value).cast("double") * 100.0, places), F.lit("%"))
 
 
+def plain_number(value: str | Column) -> Column:
+    """The shortest decimals of a double, with at least one and never an exponent, e.g. ``12500000.0``."""
+    text = _col(value).cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(F.contains(text, F.lit("E")), F.coalesce(digits, text)).otherwise(text)
+
+
 def direction_label(estimate: str | Column, p: str | Column, alpha: float = 0.05) -> Column:
     """``higher`` / ``lower`` for a significant positive / negative effect, else ``no reliable difference``."""
     est, p = _col(estimate), _col(p)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortlab.columns import AMOUNT_MEASURES, ARM, ITEM, MEASURES, RESPONSE_COLUMNS, STATUS_OK, UNIT
 from cohortlab.functions.answers import parse_replies
 from cohortlab.functions.scores import null_if_nan
+from cohortlab.functions.text import plain_number
 from cohortlab.operators.prompts import system_prompt
 from cohortlab.sources import spec as specs
 
@@ -134,7 +135,7 @@ def stale_answers(archive: DataFrame, participants: DataFrame, spec: DataFrame)
     are never shuffled.
     """
     arms = specs.arms(spec).agg(F.collect_list(F.struct("arm", "prompt_text"))).scalar()
-    price = F.concat(F.lit("$"), F.col("list_price").cast("string"))
+    price = F.concat(F.lit("$"), plain_number("list_price"))
     entries = specs.products(spec).agg(F.map_from_entries(F.collect_list(
         F.struct(ITEM, F.array_compact(F.array("product_name", "description", price)))
     ))).scalar()

@@ -35,6 +35,27 @@ def scale_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.responses(spark, data_dir).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
+def agreement(counts: DataFrame) -> DataFrame:
+    """Agreement per measure, from how often (c) each two values (earlier, later) were compared."""
+
+    def ranks(side: str) -> DataFrame:
+        values = counts.groupBy("measure", side).agg(F.sum("c").alias("ties"))
+        upto = F.sum("ties").over(Window.partitionBy("measure").orderBy(side))
+        return values.select("measure", side, (upto - (F.col("ties") - 1) / 2).alias(f"{side}_rank"))
+
+    x, y, c = F.col("earlier_rank"), F.col("later_rank"), F.col("c")
+    ranked = counts.join(ranks("earlier"), ["measure", "earlier"]).join(ranks("later"), ["measure", "later"])
+    n = F.sum("c")
+    middle = n.cast("double") * (n + 1) * (n + 1) / 4.0  # beyond the range of integers from two million comparisons on
+    varied = (F.min("earlier") < F.max("earlier")) & (F.min("later") < F.max("later"))
+    spread = F.sqrt((F.sum(c * x * x) - middle) * (F.sum(c * y * y) - middle))
+    return ranked.groupBy("measure").agg(
+        n.alias("n"), (F.sum(F.when(F.col("earlier") == F.col("later"), c).otherwise(0)) / n).alias("same_share"),
+        F.percentile(F.abs(F.col("later") - F.col("earlier")), F.lit(0.5), c).alias("median_abs_diff"),
+        F.when(varied, F.try_divide(F.sum(c * x * y) - middle, spread)).alias("rank_corr"),
+    )
+
+
 def answer_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the model repeats itself: each valid reply against the one before it to the same question, per measure.
 
@@ -55,23 +76,7 @@ def answer_stability(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.col(f"answer.{m}").cast("double").alias("later")) for m in MEASURES
     )))).where("earlier is not null and later is not null")
     counts = pairs.groupBy("measure", "earlier", "later").agg(F.count("*").alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def ranks(side: str) -> DataFrame:
-        values = counts.groupBy("measure", side).agg(F.sum("c").alias("ties"))
-        upto = F.sum("ties").over(Window.partitionBy("measure").orderBy(side))
-        return values.select("measure", side, (upto - (F.col("ties") - 1) / 2).alias(f"{side}_rank"))
-
-    x, y, c = F.col("earlier_rank"), F.col("later_rank"), F.col("c")
-    ranked = counts.join(ranks("earlier"), ["measure", "earlier"]).join(ranks("later"), ["measure", "later"])
-    n = F.sum("c")
-    middle = n * (n + 1) * (n + 1) / 4.0
-    varied = (F.min("earlier") < F.max("earlier")) & (F.min("later") < F.max("later"))
-    spread = F.sqrt((F.sum(c * x * x) - middle) * (F.sum(c * y * y) - middle))
-    found = ranked.groupBy("measure").agg(
-        n.alias("n"), (F.sum(F.when(F.col("earlier") == F.col("later"), c).otherwise(0)) / n).alias("same_share"),
-        F.percentile(F.abs(F.col("later") - F.col("earlier")), F.lit(0.5), c).alias("median_abs_diff"),
-        F.when(varied, F.try_divide(F.sum(c * x * y) - middle, spread)).alias("rank_corr"),
-    )
+    found = agreement(counts)
     every = spark.range(1).select(F.explode(F.array(*map(F.lit, MEASURES))).alias("measure"))
     result = every.join(found, "measure", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
     return release_after(result, counts)

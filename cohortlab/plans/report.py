@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.columns import ARM, CONTROL, ITEM, MEASURES, MEDIATORS, TREATMENT
-from cohortlab.functions.text import direction_label, format_fixed, format_p_value, significance_stars
+from cohortlab.functions.text import direction_label, format_fixed, format_p_value, plain_number, significance_stars
 from cohortlab.operators import describe as D
 from cohortlab.operators import linear as L
 from cohortlab.operators.anova import interaction_from_cells
@@ -167,6 +167,13 @@ def summary_lines(spark: SparkSession, results: dict[str, DataFrame]) -> DataFra
                     format_fixed("se", 3), F.lit(", z = "), format_fixed("z", 3), F.lit(", "), format_p_value("p"),
                     F.lit(" "), significance_stars("p"), F.lit("; "), direction_label("coef", "p"), F.lit(".")).alias("line"),
     ))
+    parts.append(results["interaction"].select(
+        F.lit("interaction").alias("section"), F.lit("treatment x product").alias("name"),
+        F.lit(None).cast("double").alias("estimate"), "p", F.lit(None).cast("string").alias("direction"),  # an F test has no sign
+        F.concat_ws("", F.lit("Treatment effect by product: F("), F.col("df_num").cast("string"), F.lit(", "), F.col("df_den").cast("string"),
+                    F.lit(") = "), format_fixed("f", 3), F.lit(", "), format_p_value("p"), F.lit(" "), significance_stars("p"), F.lit("; "),
+                    F.when(F.col("p") < 0.05, "differs by product").otherwise("no reliable difference"), F.lit(".")).alias("line"),
+    ))
     med = results["mediation"].withColumn("_p", F.greatest("a_p", "b_p"))
     parts.append(med.select(
         F.lit("mediation").alias("section"), F.col("mediator").alias("name"), F.col("indirect").alias("estimate"),
@@ -198,7 +205,7 @@ def exhibits(attention: DataFrame, fit: DataFrame, spec: DataFrame, calls: DataF
     quality = fit.select(F.lit("regression_fit"), F.lit(1), F.concat(F.lit("R² = "), _shown(F.format_number("r2", 4))))
     listed = spec.select(F.posexplode("products").alias("i", "p")).select(F.lit("products"), F.col("i") + 1, F.concat(
         (F.col("i") + 1).cast("string"), F.lit(". **"), _shown("p.product_name"), F.lit("** ("), _shown("p.product_category"),
-        F.lit(", $"), _shown("p.list_price"), F.lit("): "), _shown("p.description"),
+        F.lit(", $"), _shown(plain_number("p.list_price")), F.lit("): "), _shown("p.description"),
     ))
     title = F.concat(
         F.lit("Step 3 Example: Participant "), _shown("participant_id"), F.lit(" × Product "), _shown(ITEM), F.lit(" ("), _shown(ARM), F.lit(")"),

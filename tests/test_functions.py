@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.columns import AGE_BINS
 from cohortlab.functions.scores import bin_right_closed, clamp_scale, composite_score, floor_amount, treatment_indicator
-from cohortlab.functions.text import format_p_value, round_stat, significance_stars
+from cohortlab.functions.text import format_p_value, plain_number, round_stat, significance_stars
+from cohortlab.plans.reliability import agreement
 
 
 def test_composite_skips_missing(spark):
@@ -43,3 +44,17 @@ def test_rounding_and_digit_grouping(spark):
     df = spark.createDataFrame([(1.015, 63246.5)], "a double, b double")
     r = df.select(round_stat("a", 2).alias("a"), F.format_number("b", 0).alias("b")).first()
     assert r.a == 1.01 and r.b == "63,246"
+
+
+def test_plain_number_has_no_exponent(spark):
+    values = [12.5, 12500000.0, 123456789.25, 0.0001, 3.0, None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double").select("i", plain_number("v").alias("t"))
+    assert [r.t for r in rows.orderBy("i").collect()] == ["12.5", "12500000.0", "123456789.25", "0.0001", "3.0", None]
+
+
+def test_agreement_of_three_million_comparisons(spark):
+    counts = spark.createDataFrame(
+        [("wtp", 1.0, 1.0, 1_500_000), ("wtp", 2.0, 2.0, 1_500_000)], "measure string, earlier double, later double, c long"
+    )
+    row = agreement(counts).first()
+    assert row.n == 3_000_000 and row.same_share == 1.0 and row.median_abs_diff == 0.0 and abs(row.rank_corr - 1) < 1e-9

@@ -14,7 +14,7 @@ from cohortlab.sources import tables
 
 def test_summary_labels_follow_sign_and_p(spark, sf0001):
     lines = report.effect_summary_lines(spark, sf0001).collect()
-    assert {r.section for r in lines} >= {"manipulation_check", "primary_effect", "regression", "mediation"}
+    assert {r.section for r in lines} >= {"manipulation_check", "primary_effect", "interaction", "regression", "mediation"}
     for r in lines:
         if r.p is None or r.estimate is None:
             assert r.direction is None

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from cohortlab.columns import MEASURES
-from cohortlab.operators.inference import run_model_calls
+from cohortlab.operators.inference import prompt_digest, publish_model_calls, run_model_calls
 from cohortlab.plans import calls as call_jobs
 from cohortlab.plans import design
 from cohortlab.plans.collection import collect_new_answers, collect_responses
@@ -107,7 +107,7 @@ def test_stopped_collection_repeats_no_archived_call(spark, sf0001, scratch, mon
     with monkeypatch.context() as stopped:
         stopped.setattr(sinks, "commit_table", stop)
         with pytest.raises(KeyboardInterrupt):
-            collect_new_answers(spark, sf0001, _steady, archive, responses, slice_pairs=2000, sleep=lambda s: None)
+            collect_new_answers(spark, sf0001, _steady, archive, responses, sleep=lambda s: None)
     assert sinks.read_committed(spark, responses) is None
     records = spark.read.parquet(archive).count()
     new = collect_new_answers(spark, sf0001, _silent, archive, responses, sleep=lambda s: None)
@@ -120,6 +120,39 @@ def test_stopped_collection_repeats_no_archived_call(spark, sf0001, scratch, mon
     assert new.where("source = 'failed'").join(complete, "participant_id", "left_semi").isEmpty()
 
 
+def _interrupted():
+    """A made-up model that takes its task down after some answers."""
+    left = iter(range(70))
+
+    def model(system, task):
+        if next(left, None) is None:
+            raise KeyboardInterrupt
+        return GOOD
+
+    return model
+
+
+def test_killed_tasks_keep_their_finished_calls_whatever_is_committed(spark, sf0001, scratch):
+    archive, responses = os.path.join(scratch, "archive"), os.path.join(scratch, "responses")
+    with pytest.raises(Exception, match="KeyboardInterrupt"):
+        collect_new_answers(spark, sf0001, _interrupted, archive, responses, save_every=20, sleep=lambda s: None)
+    kept = spark.read.parquet(archive).select("call_id")
+    assert kept.count() >= 60
+    kept = kept.checkpoint()
+    call_jobs.append_to_table(spark, sf0001, responses)
+    collect_new_answers(spark, sf0001, _steady, archive, responses, save_every=500, sleep=lambda s: None)
+    calls = spark.read.parquet(archive)
+    assert kept.join(calls, "call_id", "left_anti").isEmpty()
+    assert calls.groupBy("participant_id", "product_id", "prompt_digest").count().where("count > 1").isEmpty()
+
+
+def test_saved_calls_are_not_repeated_by_a_second_attempt(spark, scratch):
+    requests = _requests(spark, 50).withColumn("prompt_digest", prompt_digest()).coalesce(1)
+    assert publish_model_calls(requests, _steady, "r", scratch, save_every=20) == 50
+    assert publish_model_calls(requests, _silent, "r", scratch, save_every=20) == 0
+    assert spark.read.parquet(scratch).count() == 50
+
+
 def test_assignment_written_back_and_ingest_rerun_is_equal(spark, sf0001, scratch):
     table = os.path.join(scratch, "participants")
     design.write_assignment(spark, sf0001, table)
