@@ -1,27 +1,17 @@
-"""Stream the call log into an upserted per-pair answer table.
-
-The log is read as a file stream in archive order (logged_at).  A
-re-delivered record repeats with every column equal, so copies are dropped
-by call id within a watermark on logged_at; the dedup state is spread by call
-id and bounded by the watermark.  Replies are parsed as records arrive (a
-stateless projection), then one stateful aggregation keyed by the
-(unit, item) pair keeps, per pair: the record count, the latest valid reply
-by (called_at, call_id), and the latest record's arm and any ok status.
-Every part merges partially, so the per-pair state is one small row even for
-a pair with very many records.  Lateness is measured on called_at, which the
-aggregation orders by, so a record called days earlier still updates its
-pair and never replaces a newer answer.  The archive appends in logged_at
-order, so the only records that arrive more than the window behind the newest
-logged_at seen are re-delivered copies; such a record is dropped as late.  A
-source that can deliver new records out of logged_at order needs a window at
-least as long as that disorder.
-
-State lives in RocksDB unless the session names another state store.
-Each micro-batch emits only the pairs it changed (update mode).  The sink
-writes them to a folder named after the batch id, overwriting that folder
-if the batch is replayed after a failure, so the sink is idempotent and the
-checkpoint gives exactly-once results.  Readers merge the batches with the
-latest batch winning per pair.
+"""Stream the call log into a table of answers, one row per pair, in the layout of stored responses.
+
+Records and their copies may arrive in any order and any number of days late.  A re-delivered record repeats its call id, so
+the first stateful step passes each call id once; it keeps every id, spread over the cluster and on disk, and so needs no
+window.  Replies are parsed as records arrive.  The second stateful step keeps one small row per (unit, item) pair: the
+number of records, the latest valid reply by (called_at, call_id), and the arm of the latest record.  All of these merge in
+any order, so a late record counts and never replaces a newer answer.
+
+A stream owns one lasting folder, from which a later application resumes:
+
+* ``checkpoint`` holds offsets and state,
+* ``changes`` the pairs that each micro-batch changed.  A batch replayed after a failure appends equal rows, which count once,
+* ``answers`` the committed table, into which the changes are folded after every ``COMPACT_EVERY`` batches and at the end of a
+  run, so a read never goes through more than that many batches.
 """
 
 from __future__ import annotations
@@ -34,52 +24,54 @@ from pyspark.sql import functions as F
 
 from cohortlab.columns import ARM, ITEM, MEASURES, STATUS_OK, UNIT
 from cohortlab.functions.answers import parse_replies
-from cohortlab.operators.calls import distinct_calls
+from cohortlab.operators.calls import INGEST_COLUMNS, distinct_calls
 from cohortlab.session import checkpoint_dir
+from cohortlab.sources import sinks
 from cohortlab.sources.tables import CALL_ARCHIVE_SCHEMA
 
-PAIR_STATE_COLUMNS = (UNIT, ITEM, "calls", "best", "last_arm", "any_ok")
-# State store for the per-pair state when the session names none: RocksDB keeps state on local disk
-# with changelog checkpoints, so billions of pairs do not have to fit in executor heap.
+# State store when the session names none: RocksDB keeps state on local disk with changelog checkpoints, so billions of
+# call ids and pairs do not have to fit in executor heap.
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 LARGE_STATE_STORE = {
     STATE_STORE_KEY: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# How far behind the newest archived record a re-delivered copy may arrive and still be recognised.
-REDELIVERY_WINDOW = "1 day"
+#: Micro-batches after which their changes are folded into the committed table.
+COMPACT_EVERY = 50
 
 
-def pair_state(records: DataFrame) -> DataFrame:
-    """Per-pair aggregation of distinct call records; works on a batch or a streaming DataFrame."""
+def pair_answers(records: DataFrame) -> DataFrame:
+    """Cleaned answers per pair with the latest record's arm and any ok status; ``records`` may be a stream."""
     is_ok = F.col("status") == STATUS_OK
-    narrow = records.select(UNIT, ITEM, ARM, "call_id", "called_at", "logged_at", "status",
-                            F.when(is_ok, F.col("raw_response")).alias("_raw"))
-    if records.isStreaming:
-        distinct = narrow.withWatermark("logged_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["call_id"])
-    else:
-        distinct = distinct_calls(narrow)
-    parsed = parse_replies(distinct, "_raw")
+    narrow = records.select(UNIT, ITEM, ARM, "call_id", "called_at", "status", F.when(is_ok, F.col("raw_response")).alias("_raw"))
+    calls = narrow.dropDuplicates(["call_id"]) if records.isStreaming else distinct_calls(narrow)
     order = F.struct("called_at", "call_id")
-    best = F.max_by(F.struct(*[F.col(m) for m in MEASURES], F.col(ARM).alias(ARM)), F.when(F.col("valid"), order))
-    return parsed.groupBy(UNIT, ITEM).agg(
-        F.count(F.lit(1)).alias("calls"),
-        best.alias("best"),
-        F.max_by(F.col(ARM), order).alias("last_arm"),
+    pairs = parse_replies(calls, "_raw").groupBy(UNIT, ITEM).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max_by(F.struct(*MEASURES, ARM), F.when(F.col("valid"), order)).alias("best"),
+        F.max_by(ARM, order).alias("last_arm"),
         F.max(is_ok).alias("any_ok"),
     )
+    answered = F.col("best").isNotNull()
+    return pairs.select(
+        UNIT, ITEM, F.when(answered, F.col(f"best.{ARM}")).otherwise(F.col("last_arm")).alias(ARM),
+        *(F.col(f"best.{m}").alias(m) for m in MEASURES),
+        F.when(answered, "ok").otherwise("failed").alias("status"), "attempts", "last_arm", "any_ok",
+    )
 
 
-def run_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-               max_files_per_trigger: int | None = None) -> None:
-    """Consume every file now in ``source`` (available-now trigger) and upsert the pairs into ``table``."""
+def run_stream(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
+               compact_every: int = COMPACT_EVERY) -> None:
+    """Consume every file of ``source`` that the stream of ``folder`` has not seen, and upsert the pairs into its answers."""
     reader = spark.readStream.schema(CALL_ARCHIVE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    state = pair_state(reader.parquet(source))
+    answers = pair_answers(reader.parquet(source))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+        batch.write.mode("append").parquet(os.path.join(folder, "changes", f"batch_id={batch_id}"))
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, folder)
 
     # A provider the session sets stays in force; otherwise RocksDB, for this query only.
     chosen = spark.conf.getAll
@@ -88,8 +80,8 @@ def run_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
         spark.conf.set(key, value)
     try:
         query = (
-            state.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
+            answers.writeStream.outputMode("update")
+            .option("checkpointLocation", os.path.join(folder, "checkpoint"))
             .foreachBatch(upsert)
             .trigger(availableNow=True)
             .start()
@@ -98,60 +90,68 @@ def run_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
     finally:
         for key in added:
             spark.conf.unset(key)
+    compact(spark, folder)
 
 
-def current_pairs(spark: SparkSession, table: str) -> DataFrame:
-    """The upserted pair table: per pair, the row of the latest batch that touched it."""
-    log = spark.read.parquet(table)
-    latest = F.max_by(F.struct(*[F.col(c) for c in PAIR_STATE_COLUMNS[2:]]), F.col("batch_id"))
-    return log.groupBy(UNIT, ITEM).agg(latest.alias("s")).select(UNIT, ITEM, "s.*")
+def _table_and_changes(spark: SparkSession, folder: str) -> tuple[DataFrame | None, DataFrame]:
+    """The committed answers, if any, and the changes of later batches."""
+    schema = pair_answers(spark.createDataFrame([], CALL_ARCHIVE_SCHEMA)).withColumn("batch_id", F.lit(0).cast("long")).schema
+    changes = sinks.read_appended(spark, os.path.join(folder, "changes"), schema)
+    table = sinks.read_committed(spark, os.path.join(folder, "answers"), schema)
+    if table is not None:
+        last = table.agg(F.max("batch_id")).first()[0]
+        changes = changes.where(F.col("batch_id") > (-1 if last is None else last))
+    return table, changes
 
 
-def answers_view(pairs: DataFrame) -> DataFrame:
-    """Per-pair cleaned answers in the ingest layout."""
-    answered = F.col("best").isNotNull()
-    return pairs.select(
-        UNIT, ITEM,
-        F.when(answered, F.col(f"best.{ARM}")).otherwise(F.col("last_arm")).alias(ARM),
-        *[F.col(f"best.{m}").alias(m) for m in MEASURES],
-        F.when(answered, F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
-        F.col("calls").cast("long").alias("attempts"),
-    )
+def current_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair as the latest batch that changed it left it, with that batch's number."""
+    table, changes = _table_and_changes(spark, folder)
+    rows = changes if table is None else table.unionByName(changes)
+    values = [c for c in rows.columns if c not in (UNIT, ITEM)]
+    latest = rows.groupBy(UNIT, ITEM).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(UNIT, ITEM, "latest.*")
+
+
+def compact(spark: SparkSession, folder: str) -> None:
+    """Fold the changes since the last commit into the table of answers; without any, the table stays as it is."""
+    table, changes = _table_and_changes(spark, folder)
+    if table is None or not changes.isEmpty():
+        sinks.commit_table(current_pairs(spark, folder), os.path.join(folder, "answers"))
 
 
 def status_view(pairs: DataFrame) -> DataFrame:
     """Collection progress per arm (the arm of each pair's latest record)."""
     return pairs.groupBy(F.col("last_arm").alias("condition")).agg(
-        F.sum("calls").cast("long").alias("calls"),
+        F.sum("attempts").cast("long").alias("calls"),
         F.count(F.lit(1)).alias("pairs"),
         F.count_if(F.col("any_ok")).alias("answered_pairs"),
         F.count_if(~F.col("any_ok")).alias("given_up_pairs"),
     )
 
 
-def _work_folder(spark: SparkSession, source: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(checkpoint_dir(spark), f"call-log-stream-{tag}")
-
+def stream_call_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the stream of ``folder`` up to date with the call log of ``data_dir`` and read its pairs.
 
-def stream_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the call log of ``data_dir`` into its pair table (resuming from the checkpoint) and read it."""
+    Without ``folder``, the stream lives below the session's checkpoint folder, under a name that follows from ``data_dir``.
+    """
     # A glob keeps the source a folder pattern, as the file stream source requires.
     source = os.path.join(data_dir, "call_archive*.parquet")
-    work = _work_folder(spark, source)
-    table = os.path.join(work, "pairs")
-    run_stream(spark, source, table, os.path.join(work, "checkpoint"))
-    return current_pairs(spark, table)
+    if folder is None:
+        tag = hashlib.sha256(os.path.abspath(source).encode()).hexdigest()[:16]
+        folder = os.path.join(checkpoint_dir(spark), f"call-log-answers-{tag}")
+    run_stream(spark, source, folder)
+    return current_pairs(spark, folder)
 
 
-def stream_ingest_call_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_call_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream-ingested cleaned answers, one row per pair, equal to the batch ingest of the same log."""
-    return answers_view(stream_call_log(spark, data_dir))
+    return stream_call_log(spark, data_dir, folder).select(*INGEST_COLUMNS)
 
 
-def stream_collection_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_collection_status(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Live collection progress per arm, maintained from the call-log stream."""
-    return status_view(stream_call_log(spark, data_dir))
+    return status_view(stream_call_log(spark, data_dir, folder))
 
 
 # Reference SQL (DuckDB, over views named after the study tables) stating the final status result.
