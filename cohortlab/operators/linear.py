@@ -32,10 +32,14 @@ from cohortlab.columns import ARM, ITEM, TREATMENT, UNIT
 MODEL_NUMERIC = ("age", "income")
 MODEL_FACTORS = ("gender", "education", "employment", "relationship_status", "product_id")
 RANK_TOLERANCE = 1e-10
-# Widest design whose k x k partial matrices are summed per partition; a wider one is refused, never trimmed.
+# Widest design whose k x k partial matrices are summed per partition; a wider one needs a factor absorbed.
 MAX_DESIGN_COLUMNS = 2000
 
 
+class DesignTooWide(ValueError):
+    """The factors have more levels than a dense design can code; ``absorbed.fit_absorbed`` takes one of them out."""
+
+
 def cross_products(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
     """Sum over rows of v v' for v = the given numeric columns, as a dense matrix.
 
@@ -86,9 +90,16 @@ def model_rows(frame: DataFrame, y: str = "wtp", numeric=MODEL_NUMERIC, factors=
 
 
 def observed_levels(rows: DataFrame, factors=MODEL_FACTORS) -> dict[str, list[str]]:
-    """Distinct levels of each factor among the rows, ascending (numeric order for numeric factors)."""
+    """Distinct levels of each factor among the rows, ascending (numeric order for numeric factors).
+
+    Raises ``DesignTooWide`` if there are more levels than a design can code; no more than that reach the driver.
+    """
+    if not factors:
+        return {}
     pairs = F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level")) for f in factors])
-    found = rows.select(F.explode(pairs).alias("p")).select("p.factor", "p.level").distinct().collect()
+    found = rows.select(F.explode(pairs).alias("p")).select("p.factor", "p.level").distinct().limit(MAX_DESIGN_COLUMNS + 1).collect()
+    if len(found) > MAX_DESIGN_COLUMNS:
+        raise DesignTooWide(f"the factors {', '.join(factors)} have more than {MAX_DESIGN_COLUMNS} levels")
     numeric = {f.name: f.dataType.typeName() in ("long", "integer", "short", "byte") for f in rows.schema.fields}
     levels: dict[str, list[str]] = {f: [] for f in factors}
     for r in found:
@@ -96,13 +107,19 @@ def observed_levels(rows: DataFrame, factors=MODEL_FACTORS) -> dict[str, list[st
     return {f: sorted(v, key=_level_sort_key(numeric.get(f, False))) for f, v in levels.items()}
 
 
-def build_design(levels: dict[str, list[str]], treatment: str = TREATMENT, arm: str = ARM, numeric=MODEL_NUMERIC) -> Design:
+def build_design(levels: dict[str, list[str]], treatment: str = TREATMENT, arm: str = ARM, numeric=MODEL_NUMERIC,
+                 moderator: str | None = None) -> Design:
+    """The design's columns; with ``moderator``, also the treatment times each column of that covariate or factor."""
     terms = ["Intercept", "treatment", *numeric]
     cols = [F.lit(1.0), F.col(arm).eqNullSafe(F.lit(treatment)).cast("double"), *[F.col(c).cast("double") for c in numeric]]
     for factor, values in levels.items():
         for level in values[1:]:
             terms.append(f"{factor}[{level}]")
             cols.append((F.col(factor).cast("string") == F.lit(level)).cast("double"))
+    for term, column in list(zip(terms, cols)):
+        if moderator is not None and (term == moderator or term.startswith(f"{moderator}[")):
+            terms.append(f"treatment:{term}")
+            cols.append(cols[1] * column)
     return Design(terms, cols, levels)
 
 
@@ -154,15 +171,21 @@ class OLSFit:
         return F.col(self.y).cast("double") - fitted
 
 
-def fit_ols(frame: DataFrame, y: str = "wtp", treatment: str = TREATMENT, numeric=MODEL_NUMERIC, factors=MODEL_FACTORS) -> OLSFit:
-    """Fit wtp-style OLS over the frame; the model's columns are persisted for the passes that follow."""
+def fit_ols(frame: DataFrame, y: str = "wtp", treatment: str = TREATMENT, numeric=MODEL_NUMERIC, factors=MODEL_FACTORS,
+            moderator: str | None = None) -> OLSFit:
+    """Fit wtp-style OLS over the frame; the model's columns are persisted for the passes that follow.
+
+    With ``moderator``, the treatment effect may differ with that covariate or factor.
+    """
     used = {UNIT, ITEM, ARM, y, *numeric, *factors}
     rows = model_rows(frame, y, numeric, factors).select(*[c for c in frame.columns if c in used])
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    levels = observed_levels(rows, factors)
-    design = build_design(levels, treatment, numeric=numeric)
-    if design.k > MAX_DESIGN_COLUMNS:
-        raise ValueError(f"design has {design.k} columns (more than {MAX_DESIGN_COLUMNS}); recode high-cardinality factors")
+    try:
+        levels = observed_levels(rows, factors)
+    except DesignTooWide:
+        rows.unpersist()
+        raise
+    design = build_design(levels, treatment, numeric=numeric, moderator=moderator)
     names = [f"_x{i}" for i in range(design.k)]
     aug = rows.select(*[c.alias(n) for c, n in zip(design.columns, names)], F.col(y).cast("double").alias("_y"))
     m = cross_products(aug, names + ["_y"])
@@ -234,23 +257,28 @@ def cluster_covariance(fit: OLSFit, cluster: str = UNIT) -> tuple[np.ndarray, in
     return cov, g
 
 
-def wald_all_slopes(beta: np.ndarray, cov: np.ndarray) -> tuple[float, int]:
-    """F = z' pinv(R) z / q over every slope (all terms but the intercept), with q = rank(R).
+def wald(beta: np.ndarray, cov: np.ndarray) -> tuple[float, int]:
+    """F = z' pinv(R) z / q that all the coefficients are zero, with q = rank(R).
 
-    z holds the slopes' z statistics and R their correlations, so the test does not depend on the unit of
+    z holds their z statistics and R their correlations, so the test does not depend on the unit of
     any covariate.  One cut-off decides both the rank and the pseudo-inverse.
     """
-    se = np.sqrt(np.clip(np.diag(cov)[1:], 0, None))
-    if not len(se) or not np.isfinite(cov).all():
+    if not len(beta) or not np.isfinite(cov).all():
         return float("nan"), 0
+    se = np.sqrt(np.clip(np.diag(cov), 0, None))
     se = np.where(se > 0, se, np.inf)
-    value, vector = np.linalg.eigh(cov[1:, 1:] / np.outer(se, se))
+    value, vector = np.linalg.eigh(cov / np.outer(se, se))
     keep = value > RANK_TOLERANCE * value.max()
     q = int(keep.sum())
-    along = vector[:, keep].T @ (beta[1:] / se)
+    along = vector[:, keep].T @ (beta / se)
     return (float(np.sum(along ** 2 / value[keep]) / q) if q else float("nan")), q
 
 
+def wald_all_slopes(beta: np.ndarray, cov: np.ndarray) -> tuple[float, int]:
+    """The joint test of every slope: all terms but the intercept."""
+    return wald(beta[1:], cov[1:, 1:])
+
+
 def normality(fit: OLSFit) -> dict[str, float]:
     """Skew, kurtosis, Jarque-Bera and D'Agostino omnibus statistics of the residuals (population moments)."""
     n = fit.n

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.columns import MEDIATORS
+from cohortlab.columns import ARM, ITEM, MEDIATORS, TREATMENT, UNIT
 from cohortlab.functions import sql
 from cohortlab.functions.stats import f_upper_p, normal_two_sided_p, t_two_sided_p
 from cohortlab.operators import linear as L
+from cohortlab.operators.absorbed import fit_absorbed, widest_factor
 from cohortlab.operators.anova import interaction_test
 from cohortlab.operators.frame import derive_columns, join_profiles, pair_means, unit_means
 from cohortlab.operators.mediation import bootstrap_indirect_ci, direct_effects
@@ -56,32 +58,43 @@ def classical_terms(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
     return df.withColumn("p", t_two_sided_p(F.col("t"), F.lit(fit.df_resid)))
 
 
+def _dense_or_absorbed(spark: SparkSession, data_dir: str, dense, absorbed) -> DataFrame:
+    """A table of the adjusted model; with more levels than a design can code, the largest factor is absorbed."""
+    frame = _model_frame(spark, data_dir)
+    try:
+        fit = L.fit_ols(frame)
+    except L.DesignTooWide:
+        return absorbed(fit_absorbed(frame, widest_factor(L.model_rows(frame))))
+    return table_from_fit(spark, fit, dense)
+
+
 def ols_classical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients with classical standard errors, t and p on N - rank degrees of freedom."""
-    return table_from_fit(spark, fit_adjusted_model(spark, data_dir), classical_terms)
+    return _dense_or_absorbed(spark, data_dir, classical_terms, lambda fit: fit.terms.select(
+        "term", "coef", "se", F.try_divide("coef", "se").alias("t")
+    ).withColumn("p", t_two_sided_p(F.col("t"), F.lit(fit.n - fit.rank))))
+
+
+def _robust_columns(terms: DataFrame, n: int, clusters: int) -> DataFrame:
+    """z, p and the 95% interval of each (term, coef, se)."""
+    coef, se = F.col("coef"), F.col("se")
+    return terms.withColumn("z", F.try_divide(coef, se)).select(
+        "term", "coef", "se", "z", normal_two_sided_p(F.col("z")).alias("p"), (coef - Z_975 * se).alias("ci_low"),
+        (coef + Z_975 * se).alias("ci_high"), F.lit(n).cast("long").alias("n_obs"), F.lit(clusters).cast("long").alias("n_clusters"),
+    )
 
 
 def robust_table(spark: SparkSession, fit: L.OLSFit, clustered=None) -> DataFrame:
     cov, g = clustered or L.cluster_covariance(fit)
-    rows = []
-    for i, term in enumerate(fit.design.terms):
-        v = float(cov[i, i])
-        se = v ** 0.5 if v >= 0 else None
-        b = float(fit.beta[i])
-        z = b / se if se else None
-        lo = b - Z_975 * se if se is not None else None
-        hi = b + Z_975 * se if se is not None else None
-        rows.append((term, b, se, z, lo, hi, fit.n, g))
-    schema = "term string, coef double, se double, z double, ci_low double, ci_high double, n_obs long, n_clusters long"
-    df = spark.createDataFrame(rows, schema)
-    return df.withColumn("p", normal_two_sided_p(F.col("z"))).select(
-        "term", "coef", "se", "z", "p", "ci_low", "ci_high", "n_obs", "n_clusters"
-    )
+    rows = [(t, float(b), float(v) ** 0.5 if v >= 0 else None) for t, b, v in zip(fit.design.terms, fit.beta, cov.diagonal())]
+    return _robust_columns(spark.createDataFrame(rows, "term string, coef double, se double"), fit.n, g)
 
 
 def ols_cluster_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients with standard errors clustered by participant (normal-law z and p)."""
-    return table_from_fit(spark, fit_adjusted_model(spark, data_dir), robust_table)
+    return _dense_or_absorbed(spark, data_dir, robust_table, lambda fit: _robust_columns(
+        fit.terms.select("term", "coef", F.col("robust_se").alias("se")), fit.n, fit.clusters
+    ))
 
 
 def fit_stats_table(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
@@ -111,6 +124,35 @@ def ols_wald_f(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_from_fit(spark, fit_adjusted_model(spark, data_dir), wald_table)
 
 
+def enough_of_both_arms(rows: DataFrame, factor: str, least: int) -> DataFrame:
+    """``rows`` without the levels of ``factor`` that fewer than ``least`` participants of either arm have."""
+    treated = F.col(ARM).eqNullSafe(F.lit(TREATMENT))
+    units = rows.select(factor, UNIT, treated.alias("_treated")).distinct()
+    sizes = units.groupBy(factor).agg(F.count_if("_treated").alias("_with"), F.count_if(~F.col("_treated")).alias("_without"))
+    return rows.join(sizes.where((F.col("_with") >= least) & (F.col("_without") >= least)).select(factor), factor, "left_semi")
+
+
+def moderation_tests(spark: SparkSession, data_dir: str, least: int = 10) -> DataFrame:
+    """Whether the treatment effect on wtp differs with each covariate and factor of the adjusted model.
+
+    Each moderator has a fit of its own, in which the treatment also multiplies the moderator's columns; a cluster-robust
+    F test asks whether all these products are zero.  Levels with fewer than ``least`` participants in an arm are left out.
+    """
+    rows = L.model_rows(_model_frame(spark, data_dir)).select(UNIT, ARM, "wtp", *L.MODEL_NUMERIC, *L.MODEL_FACTORS).persist()
+    tests = []
+    for moderator in (*L.MODEL_NUMERIC, *L.MODEL_FACTORS):
+        kept = enough_of_both_arms(rows, moderator, least) if moderator in L.MODEL_FACTORS else rows
+        fit = L.fit_ols(kept, moderator=moderator)
+        added = [i for i, term in enumerate(fit.design.terms) if term.startswith("treatment:")]
+        cov, clusters = L.cluster_covariance(fit)
+        f, q = L.wald(fit.beta[added], cov[np.ix_(added, added)])
+        tests.append((moderator, fit.n, None if math.isnan(f) else f, q, clusters - 1))
+        fit.release()
+    rows.unpersist()
+    table = spark.createDataFrame(tests, "moderator string, n long, f double, df_num int, df_den long")
+    return table.withColumn("p", f_upper_p(F.col("f"), F.col("df_num"), F.col("df_den")))
+
+
 def normality_table(spark: SparkSession, fit: L.OLSFit) -> DataFrame:
     s = L.normality(fit)
     schema = "skew double, kurtosis double, jb double, jb_p double, omnibus double, omnibus_p double"
@@ -144,9 +186,15 @@ def levels_table(spark: SparkSession, levels: dict[str, list[str]]) -> DataFrame
 
 
 def model_factor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed levels of each model factor, their sort position and the baseline flag."""
+    """Observed levels of each model factor, their sort position and the baseline flag, for any number of levels."""
     rows = L.model_rows(_model_frame(spark, data_dir))
-    return levels_table(spark, L.observed_levels(rows))
+    number = {ITEM: F.col(ITEM).cast("long")}
+    every = F.array(*(F.struct(
+        F.lit(f).alias("factor"), F.col(f).cast("string").alias("level"), number.get(f, F.lit(0).cast("long")).alias("number")
+    ) for f in L.MODEL_FACTORS))
+    levels = rows.select(F.explode(every).alias("l")).select("l.*").distinct()
+    position = F.row_number().over(Window.partitionBy("factor").orderBy("number", "level"))
+    return levels.select("factor", "level", position.alias("position")).withColumn("baseline", F.col("position") == 1)
 
 
 def anova_interaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cohortlab.operators import linear as L
+from cohortlab.operators.absorbed import fit_absorbed
 from cohortlab.plans import models
 from cohortlab.sources import tables
 from cohortlab.operators.frame import join_profiles
@@ -150,3 +151,64 @@ def test_tables_outlive_the_released_model_rows(spark, sf0001):
     assert not (level.useMemory or level.useDisk)
     rows = {r.term: r for r in table.collect()}
     assert rows["treatment"].n_obs == fit.n and rows["treatment"].se > 0
+
+
+@pytest.mark.parametrize("table", [models.ols_cluster_robust, models.ols_classical])
+def test_absorbed_products_give_the_coded_result(spark, sf001, monkeypatch, table):
+    coded = {r.term: r.asDict() for r in table(spark, sf001).collect()}
+    monkeypatch.setattr(L, "MAX_DESIGN_COLUMNS", 25)
+    absorbed = {r.term: r.asDict() for r in table(spark, sf001).collect()}
+    assert coded.keys() == absorbed.keys()
+    for term, row in coded.items():
+        for name, value in row.items():
+            assert absorbed[term][name] == (value if isinstance(value, str) else pytest.approx(value, rel=1e-6, abs=1e-9))
+
+
+def test_twenty_thousand_levels(spark):
+    # Made-up answers: 3 to a product, with a known effect of each product and of the treatment.
+    n = 60_000
+    rows = spark.range(n).selectExpr(
+        "id % 7001 as participant_id", "id % 20000 as product_id", "if(id % 7001 % 2 = 0, 'loneliness', 'control') as condition",
+        "id % 7001 % 50 as age", "id % 7001 % 1013 * 100.0 as income", "'a' as gender", "'b' as education", "'c' as employment",
+        "'d' as relationship_status",
+    ).selectExpr("*", "10 + product_id % 100 + if(condition = 'loneliness', 3, 0) + 0.5 * age as wtp")
+    fit = fit_absorbed(rows)
+    terms = {r.term: r for r in fit.terms.collect()}
+    assert len(terms) == 20_003 and fit.n == n and fit.rank == 20_003 and fit.clusters == 7001
+    assert terms["treatment"].coef == pytest.approx(3) and terms["age"].coef == pytest.approx(0.5)
+    assert terms["product_id[19999]"].coef == pytest.approx(99) and terms["Intercept"].coef == pytest.approx(10)
+
+
+def test_moderation_matches_numpy(spark, sf001):
+    got = {r.moderator: r for r in models.moderation_tests(spark, sf001).collect()}
+    assert list(got) == [*L.MODEL_NUMERIC, *L.MODEL_FACTORS]
+    frame = join_profiles(tables.responses(spark, sf001), tables.participants(spark, sf001))
+    for moderator in ("income", "employment", "product_id"):
+        pdf = L.model_rows(frame).toPandas()
+        treated = (pdf["condition"] == "loneliness").to_numpy(float)
+        if moderator != "income":
+            sizes = pdf.assign(t=treated).groupby([moderator, "t"])["participant_id"].nunique().unstack(fill_value=0)
+            kept = pdf[moderator].isin(sizes.index[(sizes >= 10).all(axis=1)]).to_numpy()
+            pdf, treated = pdf[kept], treated[kept]
+        blocks = {c: pdf[[c]].to_numpy(float) / pdf[c].std() for c in L.MODEL_NUMERIC}
+        blocks |= {c: np.column_stack([pdf[c] == v for v in sorted(pdf[c].unique())[1:]]).astype(float) for c in L.MODEL_FACTORS}
+        added = blocks[moderator] * treated[:, None]
+        x = np.column_stack([np.ones(len(pdf)), treated, *blocks.values(), added])
+        y = pdf["wtp"].to_numpy(float)
+        e = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+        beta, bread = np.linalg.lstsq(x, y, rcond=None)[0], inverse_gram(x)
+        scores = pdf[["participant_id"]].assign(**{f"s{i}": x[:, i] * e for i in range(x.shape[1])}).groupby("participant_id").sum().to_numpy()
+        g, (n, k), q = len(scores), x.shape, added.shape[1]
+        v = g / (g - 1) * (n - 1) / (n - k) * bread @ scores.T @ scores @ bread
+        f = beta[-q:] @ np.linalg.solve(v[-q:, -q:], beta[-q:]) / q
+        row = got[moderator]
+        assert (row.n, row.df_num, row.df_den) == (n, q, g - 1)
+        assert row.f == pytest.approx(f, rel=1e-5) and 0 <= row.p <= 1
+
+
+def test_treatment_by_product_products_equal_the_anova(spark, sf001):
+    # With no covariates, the classical test of the products is the two-way interaction test.
+    frame = join_profiles(tables.responses(spark, sf001), tables.participants(spark, sf001), ()).where("condition is not null")
+    both = [L.fit_ols(frame, numeric=(), factors=("product_id",), moderator=m) for m in (None, "product_id")]
+    anova = models.anova_interaction(spark, sf001).first()
+    assert (both[0].sse - both[1].sse) == pytest.approx(anova.ss_interaction, rel=1e-6)
