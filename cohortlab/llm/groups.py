@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,11 @@ from cohortlab.llm.staging import staged
 PIVOTS = (3, 16)
 #: Members of a key that a block is meant to hold when all are compared.
 BLOCK = 1024
+#: Bytes of content that a block is meant to hold.
+BLOCK_BYTES = 8 << 20
+
+#: From the contents of some members, a function that tells which of several members are similar to one, all given by their places.
+Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -46,62 +51,71 @@ def _differing_bits(x: str, y: str) -> F.Column:
     return bits
 
 
-def _near_pairs(most_bits: int):
-    """From lists of members, side 0 against side 1, the pairs of different components whose sketches are near; one side alone meets itself."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(0)
-            ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-            node, s1, s2, component, side = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
-            for same, begin, end in zip(batch.column(1).to_pylist(), ends[:-1], ends[1:]):
-                x = begin + np.flatnonzero(side[begin:end] == 0)
-                y = x if same else begin + np.flatnonzero(side[begin:end] == 1)
-                bits = sum(np.bitwise_count(s[x][:, None] ^ s[y]).astype(np.int16) for s in (s1.view(np.uint64), s2.view(np.uint64)))
-                i, j = np.nonzero((bits <= most_bits) & (component[x][:, None] != component[y]))
-                a, b = node[x[i]], node[y[j]]
-                if len(a):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+def _joining_links(most_bits: int, comparer: Comparer):
+    """Of the members of two blocks (sides 0 and 1, or one side that meets itself), the links that join components.
+
+    Of the pairs with near sketches, only those are compared whose members no earlier link has joined.
+    """
+    def run(rows: pa.Table) -> pa.Table:
+        node, s1, s2, component, side = (rows[c].to_numpy() for c in ("node", "s1", "s2", "component", "side"))
+        similar = comparer(rows["content"].combine_chunks())
+        one, two = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        two = one if rows["i"][0] == rows["j"][0] else two
+        sketches = [s.view(np.uint64) for s in (s1, s2)]
+        label, links = component.copy(), []
+        for x in one:
+            near = two[(label[two] != label[x]) & (sum(np.bitwise_count(s[two] ^ s[x]).astype(np.int16) for s in sketches) <= most_bits)]
+            found = near[similar(x, near)] if len(near) else near
+            if len(found):
+                joined, first = np.unique(label[found], return_index=True)
+                links += [(node[x], node[y]) for y in found[first]]
+                label[np.isin(label, joined)] = label[x]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
     return run
 
 
-def _remaining_pairs(placed: DataFrame, most_bits: int) -> DataFrame:
-    """All pairs ``a``, ``b`` that share a key, lie in different components and have near sketches.
+def _remaining_links(placed: DataFrame, most_bits: int, comparer: Comparer) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar members of a key that still lie in different components.
 
-    ``placed`` holds the members of keys with several components, ``main`` being the key's largest.  Members of it need not meet
-    each other.  Blocks of bounded size meet inside tasks, which return near pairs only.
+    ``placed`` holds the members of keys with several components, with their ``content``, ``main`` being the key's largest component.
+    Members of it need not meet each other.  Blocks of bounded size meet inside tasks.
     """
     settled = F.col("component") == F.col("main")
-    blocks = placed.groupBy("key").agg(
-        F.ceil(F.count_if(~settled) / BLOCK).cast("int").alias("open"), F.ceil(F.count_if(settled) / BLOCK).cast("int").alias("closed")
-    )
+    parts = lambda chosen: F.ceil(F.greatest(
+        F.count_if(chosen) / BLOCK, F.sum(F.when(chosen, F.col("bytes")).otherwise(0)) / BLOCK_BYTES
+    )).cast("int")
+    blocks = placed.groupBy("key").agg(parts(~settled).alias("open"), parts(settled).alias("closed"))
     block = F.when(settled, F.col("open") + F.pmod(F.hash("node"), F.col("closed"))).otherwise(F.pmod(F.hash("node"), F.col("open")))
     partners = F.sequence(F.lit(0), F.when(settled, F.col("open")).otherwise(F.col("open") + F.col("closed")) - 1)
     meeting = placed.join(blocks, "key").withColumn("block", block).withColumn("other", F.explode(partners))
-    member = F.struct("node", "s1", "s2", "component", (F.col("block") > F.col("other")).cast("int").alias("side"))
-    products = meeting.groupBy("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).agg(
-        F.collect_list(member).alias("members")
-    )
-    return products.select("members", (F.col("i") == F.col("j")).alias("same")).mapInArrow(_near_pairs(most_bits), "a long, b long").distinct()
+    return meeting.select(
+        "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "s1", "s2", "component",
+        (F.col("block") > F.col("other")).cast("int").alias("side"), "content",
+    ).groupBy("key", "i", "j").applyInArrow(_joining_links(most_bits, comparer), "a long, b long")
 
 
 def link_members(
-    members: DataFrame, most_bits: int, verifier: Callable[[DataFrame], Callable[[DataFrame], DataFrame]]
+    members: DataFrame, most_bits: int, verifier: Callable[[DataFrame], tuple[Callable[[DataFrame], DataFrame], DataFrame]],
+    comparer: Comparer,
 ) -> DataFrame:
     """Verified links ``a``, ``b`` that join similar nodes that share a key, directly or through others.
 
     ``members`` has a row (key, node, s1, s2) for each key of a node, s1 and s2 being a 128-bit sketch
     of it.  Pairs whose sketches differ in more than ``most_bits`` bits are not looked at.  ``verifier`` gets
-    every ``node`` that shares a key, and returns a function that keeps the truly similar ones of the pairs ``a``, ``b``.
+    every ``node`` that shares a key, and returns a function that keeps the truly similar ones of the pairs ``a``, ``b``, and
+    a table of each node's ``content`` and its ``bytes``.  ``comparer`` decides the same from contents inside a task.
 
     Most links are found without comparing all pairs.  Each member is first compared with a few nodes drawn from the
     key's members, and the links found make components.  Where members of a key lie in different components, those outside
-    the key's largest are compared with sixteen more.  What then is still apart is compared in full, by the
-    sketches, so no similar pair that shares a key stays unlinked.
+    the key's largest are compared with sixteen more.  What then is still apart is compared in full inside tasks, which
+    return only links that join components.  So no similar pair that shares a key stays unlinked, and the number
+    of links grows with the members, not with their pairs.
     """
     repeated = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     members = staged(members.join(repeated.select("key"), "key").withColumn("component", F.col("node")))
     node = F.struct("node", "s1", "s2", "component")
-    verify = verifier(members.select("node").distinct())
+    verify, contents = verifier(members.select("node").distinct())
     asking, placed, links = members, members, None
     for turn, pivots in enumerate(PIVOTS):
         drawn = placed.groupBy("key").agg(F.array(*(
@@ -125,4 +139,4 @@ def link_members(
         )
         placed = staged(located.join(mixed, "key"))
         asking = placed.where("component != main")
-    return links.unionByName(staged(verify(staged(_remaining_pairs(placed, most_bits)))))
+    return links.unionByName(staged(_remaining_links(placed.join(contents, "node"), most_bits, comparer)))

@@ -164,6 +164,22 @@ def _sets(by_count: bool):
     return run
 
 
+def _same_shingles(similarity: float):
+    """Tell by their shingles which texts have a Jaccard similarity of ``similarity`` or more with one."""
+    def prepare(content: pa.ListArray):
+        at, element = content.offsets.to_numpy(), content.values.to_numpy()
+
+        def similar(one: int, others: np.ndarray) -> np.ndarray:
+            own = np.sort(element[at[one] : at[one + 1]])
+            size = at[others + 1] - at[others]
+            every = np.concatenate([element[at[i] : at[i + 1]] for i in others])
+            shared = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+            common = np.add.reduceat(shared.astype(np.int64), np.cumsum(size) - size)
+            return common >= similarity * (len(own) + size - common)
+        return similar
+    return prepare
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, by_count: bool = False) -> DataFrame:
     """The near-duplicate group of every row of ``docs`` (doc_id, text; other columns are not read).
 
@@ -202,9 +218,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, by_co
             common = F.size(F.array_intersect("x", "y"))
             return both.where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
 
-        return verify
+        return verify, sets.select("node", F.col("elements").alias("content"), (8 * F.size("elements")).alias("bytes"))
 
-    components = connected_components(link_members(members, MOST_BITS, verifier))
+    components = connected_components(link_members(members, MOST_BITS, verifier, _same_shingles(similarity)))
     placed = described.select("doc_id", "node", "n_shingles").join(components, "node", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component"),

@@ -62,11 +62,28 @@ def test_few_similar_members_of_a_large_key_are_linked(spark):
     sketch[1000:2000] = sketch[1000]
     rows = [(key, i, int(x), int(y)) for key in (1, 2) for i, (x, y) in enumerate(sketch)]
     members = spark.createDataFrame(rows, "key long, node long, s1 long, s2 long")
-    found = {(r.a, r.b) for r in link_members(members, 20, lambda shared: lambda pairs: pairs).collect()}
+    everything = lambda content: lambda one, others: np.ones(len(others), bool)
+    verifier = lambda shared: (lambda pairs: pairs, shared.selectExpr("node", "0 as content", "1 as bytes"))
+    found = {(r.a, r.b) for r in link_members(members, 20, verifier, everything).collect()}
     assert {p for p in found if p[0] < 1000} == {(i, i + 1) for i in range(0, 20, 2)}
     assert set(_components(range(1000, 2000), [p for p in found if p[0] >= 1000]).values()) == {1000}
 
 
+def test_loosely_similar_texts_make_few_links_and_lose_none(spark):
+    rng = random.Random(13)
+    base = _words(rng, 60)
+    rows = []
+    for i in range(400):  # each differs from the base in two words, and so from most others by more than the similarity allows
+        words = list(base)
+        for place in rng.sample(range(60), 2):
+            words[place] = rng.choice("xyz") * 5
+        rows.append((i, " ".join(words)))
+    sets = {i: {tuple(t.split()[j : j + 5]) for j in range(56)} for i, t in rows}
+    linked = [(a, b) for a in sets for b in sets if a < b and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    found = near_duplicate_groups(spark.createDataFrame([(i, t, "x", "y") for i, t in rows], DOCS)).collect()
+    assert {r.doc_id: r.group_id for r in found} == _components(sets, linked)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     element = rng.integers(1, 1 << 48, 400).astype(np.uint64)
