@@ -112,16 +112,15 @@ def attempt_outcomes(archive: DataFrame) -> DataFrame:
 def first_k_files(archive: DataFrame, k: int = 2) -> DataFrame:
     """The first ``k`` archive files by name, each holding its pair's latest ok record.
 
-    The k names are picked from a narrow per-file aggregate (name and the
-    ordering key only); the prompt and reply texts of just those k records
-    are then fetched with a broadcast semi-join of k rows.
+    The k records are picked from a narrow per-file aggregate (name and the
+    ordering key only).  Their texts are then fetched by the names and call ids
+    as literals, with which the scan skips whatever part of the log cannot hold them.
     """
     ok = archive.where(F.col("status") == STATUS_OK)
     latest = ok.groupBy("file_name").agg(F.max(_order()).alias("_o"))
-    top = latest.orderBy("file_name").limit(k).select(
-        "file_name", F.col("_o.called_at").alias("called_at"), F.col("_o.call_id").alias("call_id")
-    )
-    records = ok.join(F.broadcast(top), ["file_name", "called_at", "call_id"], "inner").dropDuplicates(["call_id"])
+    top = latest.orderBy("file_name").limit(k).select("file_name", "_o.call_id").collect()
+    named = F.col("file_name").isin([r["file_name"] for r in top]) & F.col("call_id").isin([r["call_id"] for r in top])
+    records = ok.where(named).dropDuplicates(["call_id"])
     position = F.row_number().over(Window.orderBy("file_name")).cast("int")
     return records.select(
         position.alias("position"), "file_name", UNIT, ITEM, ARM, "system_prompt", "task_prompt", "raw_response"
@@ -180,6 +179,19 @@ def compact_answers(stored: DataFrame) -> DataFrame:
     )
 
 
+def calls_of_new_pairs(archive: DataFrame, stored: DataFrame, retry_failed: bool = False) -> DataFrame:
+    """The log's records of pairs without a stored row; with ``retry_failed``, of pairs without a stored answer.
+
+    The pairs are found from the log's keys alone.  The few new ones of an update then filter the log before its reply
+    texts are shuffled or parsed.
+    """
+    done = stored
+    if retry_failed:
+        done = stored.where(F.greatest(*(F.col(m).isNotNull() for m in MEASURES)))
+    new = archive.select(UNIT, ITEM).distinct().join(done.select(UNIT, ITEM), [UNIT, ITEM], "left_anti")
+    return archive.join(new, [UNIT, ITEM], "left_semi")
+
+
 def merge_answers(stored: DataFrame, new: DataFrame, retry_failed: bool = False) -> DataFrame:
     """Stored answer rows plus the new row of every pair not stored yet, aligned by column name.
 

@@ -39,8 +39,9 @@ def first_k_calls(spark: SparkSession, data_dir: str, k: int = FIRST_K) -> DataF
 
 def append_responses(spark: SparkSession, data_dir: str, retry_failed: bool = False) -> DataFrame:
     """Stored responses plus newly ingested answers of pairs not stored yet."""
-    new = C.answers_per_pair(tables.call_archive(spark, data_dir))
-    return C.merge_answers(tables.responses(spark, data_dir), new, retry_failed)
+    stored = tables.responses(spark, data_dir)
+    new = C.answers_per_pair(C.calls_of_new_pairs(tables.call_archive(spark, data_dir), stored, retry_failed))
+    return C.merge_answers(stored, new, retry_failed)
 
 
 def write_ingested(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -67,7 +68,7 @@ def append_to_table(spark: SparkSession, data_dir: str, table: str, retry_failed
     stored = sinks.read_committed(spark, table, tables.RESPONSES_SCHEMA)
     if stored is None:
         stored = tables.responses(spark, data_dir)
-    new = C.answers_per_pair(tables.call_archive(spark, data_dir))
+    new = C.answers_per_pair(C.calls_of_new_pairs(tables.call_archive(spark, data_dir), stored, retry_failed))
     return sinks.commit_table(C.merge_answers(stored, new, retry_failed), table)
 
 

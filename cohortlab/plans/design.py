@@ -43,14 +43,19 @@ def design_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.design_grid(tables.participants(spark, data_dir), ids)
 
 
+def _pending(spark: SparkSession, data_dir: str, retry_failed: bool) -> DataFrame:
+    ids = D.spec_item_ids(tables.study_specs(spark, data_dir))
+    return D.pending_pairs(tables.participants(spark, data_dir), ids, tables.responses(spark, data_dir), retry_failed)
+
+
 def pending_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid pairs with no stored answer row at all (stored failures are not retried)."""
-    return D.pending_pairs(design_grid(spark, data_dir), tables.responses(spark, data_dir))
+    return _pending(spark, data_dir, retry_failed=False)
 
 
 def pending_pairs_retry_failed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid pairs with no answered row; pairs whose stored rows all failed are pending again."""
-    return D.pending_pairs(design_grid(spark, data_dir), tables.responses(spark, data_dir), retry_failed=True)
+    return _pending(spark, data_dir, retry_failed=True)
 
 
 def collection_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ def test_assignment_ignores_other_rows_in_the_plan(spark):
 
 
 def test_pending_pairs_keep_stored_failures_done(spark):
-    grid = spark.createDataFrame([(1, 1, "control"), (1, 2, "control"), (2, 1, None)],
-                                 "participant_id long, product_id long, condition string")
+    units = spark.createDataFrame([(1, "control"), (2, None)], "participant_id long, condition string")
+    items = F.array(F.lit(1).cast("long"), F.lit(2).cast("long"))
     measures = ", ".join(f"{m} double" for m in ("mc_lonely", "mc_disconnected", "mc_isolated", "wtp",
                                                    "purchase_intention", "appeal_1", "appeal_2", "appeal_3",
                                                    "attention_check", "med_nostalgia", "med_comfort", "med_surrogate"))
@@ -35,10 +35,10 @@ def test_pending_pairs_keep_stored_failures_done(spark):
         [(1, 1) + failed, (1, 1) + failed, (9, 9) + tuple([1.0] * 12)],
         f"participant_id long, product_id long, {measures}",
     )
-    plain = sorted((r.participant_id, r.product_id) for r in D.pending_pairs(grid, stored).collect())
-    retry = sorted((r.participant_id, r.product_id) for r in D.pending_pairs(grid, stored, True).collect())
-    assert plain == [(1, 2), (2, 1)]
-    assert retry == [(1, 1), (1, 2), (2, 1)]
+    plain = sorted((r.participant_id, r.product_id) for r in D.pending_pairs(units, items, stored).collect())
+    retry = sorted((r.participant_id, r.product_id) for r in D.pending_pairs(units, items, stored, True).collect())
+    assert plain == [(1, 2), (2, 1), (2, 2)]
+    assert retry == [(1, 1), (1, 2), (2, 1), (2, 2)]
 
 
 def test_grid_has_every_pair_once(spark, sf0001):

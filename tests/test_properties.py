@@ -8,6 +8,7 @@ import math
 import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cohortlab.columns import MEASURES
 from cohortlab.functions.answers import parse_replies
@@ -78,13 +79,13 @@ def test_pending_and_merge_agree_with_set_logic(spark, stored, new):
         return (*values, pair[0], pair[1], "control")
 
     stored_df = spark.createDataFrame([row(p, a) for p, a in stored], schema)
-    grid = spark.createDataFrame([(u, i, None) for u in range(1, 6) for i in range(1, 4)],
-                                 "participant_id long, product_id long, condition string")
+    units = spark.createDataFrame([(u, None) for u in range(1, 6)], "participant_id long, condition string")
+    items = F.array(*(F.lit(i).cast("long") for i in range(1, 4)))
     grid_pairs = {(u, i) for u in range(1, 6) for i in range(1, 4)}
     done = {p for p, _ in stored}
     answered = {p for p, a in stored if a}
-    plain = {(r.participant_id, r.product_id) for r in pending_pairs(grid, stored_df).collect()}
-    retry = {(r.participant_id, r.product_id) for r in pending_pairs(grid, stored_df, True).collect()}
+    plain = {(r.participant_id, r.product_id) for r in pending_pairs(units, items, stored_df).collect()}
+    retry = {(r.participant_id, r.product_id) for r in pending_pairs(units, items, stored_df, True).collect()}
     assert plain == grid_pairs - done and retry == grid_pairs - answered
 
     # One new row per pair (the latest wins), with an ok status when answered.
