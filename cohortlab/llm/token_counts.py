@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.llm.staging import read_table
-from cohortlab.llm.textbytes import text_runs
+from cohortlab.llm.textbytes import POWERS, mix, text_runs
 
 VOCABULARY = "byte_bpe_50k.json"
 LIMIT = 512
@@ -30,6 +30,8 @@ LIMIT = 512
 CHUNK, LANE = 128, 256
 #: The counter remembers for up to two to this power pairs of tokens whether they stay side by side.
 PAIR_BITS = 21
+#: Bytes of a piece up to which equal ones are looked for.
+SHORT = 32
 #: Bytes of text that are counted together.
 RUN = 4 << 20
 
@@ -152,6 +154,11 @@ class TokenCounter:
         raw = lambda token: bytes(letter[c] for c in token)
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.ranks = {(raw(a), raw(b)): i for i, (a, b) in enumerate(pairs)}
+        self.made = {a + b: (rank, a, b) for (a, b), rank in self.ranks.items()}
+        order = lambda token: self.made[token][0] if token in self.made else -1
+        #: Whether every token has one merge, later than those of its parts; then merges happen in the order of their ranks.
+        self.ordered = len(self.made) == len(self.ranks) and all(r > max(order(a), order(b)) for r, a, b in self.made.values())
+        self.alone: dict[bytes, bool] = {}
         self.special = [t["content"].encode() for t in spec["added_tokens"]]
         tokens = {bytes([b]) for b in range(256)} | {a + b for a, b in self.ranks}
         self.names = sorted({t[:i] for t in tokens for i in range(len(t) + 1)}, key=lambda t: (len(t), t))
@@ -188,6 +195,32 @@ class TokenCounter:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def _stay_apart(self, a: bytes, b: bytes) -> bool:
+        """Whether BPE turns the bytes of two tokens into just these (of ``b`` alone, if ``a`` is empty).
+
+        Seen backwards, the merges that made the tokens undo one by one.  The parts x and y that meet at the border at each time
+        must have no merge of their own that comes before the one by which x or y grew.
+        """
+        if b not in self.alone:
+            self.alone[b] = self.merged(b) == [b]
+        if not a or not self.alone[b]:
+            return self.alone[b]
+        if not self.ordered:
+            return self.merged(a + b) == [a, b]
+        never = len(self.ranks)
+        x, y, x_grows, y_grows = a, b, never, never
+        while True:
+            rank = self.ranks.get((x, y), never)
+            if rank < x_grows and rank <= y_grows and rank < never:
+                return False
+            x_made, y_made = self.made.get(x), self.made.get(y)
+            if x_made and (not y_made or x_made[0] > y_made[0]):
+                x_grows, _, x = x_made
+            elif y_made:
+                y_grows, y, _ = y_made
+            else:
+                return True
+
     def _side_by_side(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Whether BPE leaves the tokens next to each other; before is 0 where a piece begins."""
         pair = before.astype(np.int64) * len(self.names) + token
@@ -197,7 +230,7 @@ class TokenCounter:
         if not known.all():
             new, back = np.unique(pair[~known], return_inverse=True)
             names = [(self.names[p // len(self.names)], self.names[p % len(self.names)]) for p in new.tolist()]
-            stay = np.array([self.merged(a + b) == ([a, b] if a else [b]) for a, b in names])[back]
+            stay = np.array([self._stay_apart(a, b) for a, b in names])[back]
             found[~known] = stay
             # Of two pairs that fall on one slot, the last stays known.
             last = {s: i for i, s in enumerate(slot[~known].tolist())}
@@ -219,21 +252,39 @@ class TokenCounter:
         opens &= np.cumsum(depth[: len(data)]) <= 0
         opens[edges[:-1]] = True
         piece = np.flatnonzero(opens)
-        # A lane opens at each text or special string, and at the first piece after every so many bytes.
+        size = np.diff(np.append(piece, len(data)))
+        special = np.isin(piece, specials[:, 0])
+        # Of equal short pieces, one is counted for all.
+        short = np.flatnonzero((size <= SHORT) & ~special)
+        long = np.flatnonzero((size > SHORT) & ~special)
+        place = np.minimum(np.arange(len(data)) - np.repeat(piece, size), SHORT)
+        with np.errstate(over="ignore"):
+            value = mix(np.add.reduceat((data + np.uint64(1)) * POWERS[place], piece)) if len(piece) else piece
+        _, first, same = np.unique(value[short], return_index=True, return_inverse=True)
+        once = np.concatenate([short[first], long])
+        begin = np.append(0, np.cumsum(size[once]))
+        found = self._piece_counts(data[np.repeat(piece[once] - begin[:-1], size[once]) + np.arange(begin[-1])], begin)
+        tokens = np.ones(len(piece), np.int64)
+        tokens[short], tokens[long] = found[: len(first)][same], found[len(first) :]
+        return np.bincount(np.searchsorted(starts[:-1], piece, "right") - 1, tokens, texts).astype(np.int64)
+
+    def _piece_counts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Tokens of each piece between ``starts``; none is empty."""
+        piece = starts[:-1]
+        opens = np.zeros(len(data), bool)
+        opens[piece] = True
+        # A lane opens at the first piece after every so many bytes.
         later = np.searchsorted(piece, np.arange(0, len(data), LANE))
-        lane = np.unique(np.concatenate([edges[:-1], piece[later[later < len(piece)]]]))
-        size = np.diff(np.append(lane, len(data)))
-        special = np.isin(lane, specials[:, 0])
-        text = np.searchsorted(starts[:-1], lane, "right") - 1
-        total = np.bincount(text[special], minlength=texts)
-        lane, size, text = lane[~special], size[~special], text[~special]
+        first = np.unique(piece[later[later < len(piece)]])
+        size = np.diff(np.append(first, len(data)))
         order = np.argsort(-size, kind="stable")
-        lane, size, text = lane[order], size[order], text[order]
+        lane, size = first[order], size[order]
         running = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), "left")
         wrap, n = self.window - 1, len(lane)
         # For the latest places of each lane: the token that ends there, and the tokens up to there.
         token, count = np.zeros((self.window, n), np.int32), np.zeros((self.window, n), np.int32)
         state, begin = np.zeros(n, np.int32), np.zeros(n, np.int64)
+        total = np.zeros(len(data) + 1, np.int32)  # the tokens of a lane up to each place
         for i, n in enumerate(running):
             at = lane[:n] + i
             new = opens[at]
@@ -248,7 +299,8 @@ class TokenCounter:
                 token[(i + 1) & wrap, done] = last[fits]
                 count[(i + 1) & wrap, done] = count[place[fits] & wrap, done] + 1
                 row, last = row[~fits], self.shorter[last[~fits]]
-        return total + np.bincount(text, count[size & wrap, np.arange(len(size))], texts).astype(np.int64)
+            total[at + 1] = count[(i + 1) & wrap, :n]
+        return total[starts[1:]] - np.where(np.isin(piece, first), 0, total[piece])
 
     def _specials(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """First and end byte of each special string inside a text; each is one token."""
