@@ -129,7 +129,7 @@ def identified_languages(
 
     def measured(*kept: str) -> DataFrame:
         # The text leads, as the function that reads it expects; text columns aren't sent twice.
-        wide = rows.select(text.cast("string").alias("lid_body"), *(c for c in kept), *(v.alias(k) for k, v in marks.items()))
+        wide = rows.select(text.cast("string").alias("lid_body"), *(F.col(c).alias(f"lid_kept_{i}") for i, c in enumerate(kept)), *(v.alias(k) for k, v in marks.items()))
         return wide.mapInArrow(
             _text_evidence(table), T.StructType([*wide.schema.fields, T.StructField("lid_text", T.ArrayType(T.DoubleType()))])
         )
@@ -175,7 +175,7 @@ def identified_languages(
     posterior = _normalised(log_scores)
     best = F.array_max(F.zip_with(posterior, F.array(*map(F.lit, names)), lambda p, name: F.struct(p.alias("p"), name.alias("name"))))
     return fused.withColumn("lid_best", best).select(
-        *carried, F.coalesce("lid_best.name", F.lit(UNKNOWN)).alias("lid_language"), F.coalesce("lid_best.p", F.lit(0.0)).alias("lid_probability")
+        *(F.col(f"lid_kept_{i}").alias(c) for i, c in enumerate(carried)), F.coalesce("lid_best.name", F.lit(UNKNOWN)).alias("lid_language"), F.coalesce("lid_best.p", F.lit(0.0)).alias("lid_probability")
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.llm.staging import read_table, staged
+from cohortlab.llm.staging import read_table, staged, unused_name
 from cohortlab.llm.textbytes import text_runs, word_hashes
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -121,9 +121,10 @@ def sampled_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]
         F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("weight") / top * F.pow(F.lit(2.0), F.col("step") / 16))).alias("kept")
     ).where(F.col("kept") >= keep * (total or 0)).agg(F.min("step")).first()[0]
     rate = F.least(F.lit(1.0), F.col("weight") * (2 ** ((kept or 0) / 16) / top))
-    rates = staged(raked.select(*(F.col(name).alias(f"mix_{name}_key") for name in DIMENSIONS), rate.alias("mix_probability")))
+    keys = {name: unused_name(f"mix_{name}_key", docs.columns) for name in DIMENSIONS}
+    rates = staged(raked.select(*(F.col(name).alias(key) for name, key in keys.items()), rate.alias("mix_probability")))
     measured = _with_measures(docs.select(F.col("text").cast("string"), *(c for c in docs.columns if c != "text")))
-    match = [place[name] == F.col(f"mix_{name}_key") for name in DIMENSIONS]
+    match = [place[name] == F.col(key) for name, key in keys.items()]
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return measured.join(rates, match).select(
         *docs.columns, "mix_tokens", "mix_topic", "mix_probability", (draw < F.col("mix_probability")).alias("mix_kept")

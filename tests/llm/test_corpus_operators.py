@@ -13,7 +13,7 @@ from corpus_pipeline import drop_repeated_lines, pack_batches
 from cohortlab.llm.language import fit_text_model, identified_languages
 from cohortlab.llm.mixing import sampled_documents
 from cohortlab.llm.packing import bucket_limits, packed_batches, packed_documents
-from cohortlab.llm.repeated_lines import edit_distance
+from cohortlab.llm.repeated_lines import edit_distance, without_repeated_lines
 from cohortlab.llm.token_counts import VOCABULARY, token_counts
 from cohortlab.llm.toxicity import toxicity_scores
 from cohortlab.llm.urls import judged_addresses
@@ -75,6 +75,17 @@ def test_languages_and_texts_in_none(spark):
     assert got == {i: lang for i, _, lang, _ in rows} | {9001: "und", 9002: "und", 9003: "und", 90: "de"}
 
 
+def test_columns_named_like_working_columns_are_kept(spark):
+    names = ["repeats_of", "lid_text", "lid_host", "mix_source_key"]
+    line = "the same words stand in both texts"
+    rows = [(1, f"the first text\n{line}", "en", "s", *names), (2, f"the second text\n{line}", "en", "s", *names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    nothing = F.lit(None).cast("string")
+    known = identified_languages(docs, fit_text_model(docs), F.col("text"), F.col("lang"), nothing, F.col("source"), nothing)
+    for found in (without_repeated_lines(docs), sampled_documents(docs), known):
+        assert [tuple(r[n] for n in names) for r in found.collect()] == [tuple(names)] * 2
+
+
 def test_rare_languages_are_known_among_many(spark):
     rng = random.Random(9)
     # Languages made up for the test; the last ones have the fewest documents.
