@@ -132,6 +132,18 @@ def _interrupted():
     return model
 
 
+def _interrupted_early():
+    """A made-up model that takes its task down after 35 answers."""
+    left = iter(range(35))
+
+    def model(system, task):
+        if next(left, None) is None:
+            raise KeyboardInterrupt
+        return GOOD
+
+    return model
+
+
 def test_killed_tasks_keep_their_finished_calls_whatever_is_committed(spark, sf0001, scratch):
     archive, responses = os.path.join(scratch, "archive"), os.path.join(scratch, "responses")
     with pytest.raises(Exception, match="KeyboardInterrupt"):
@@ -153,6 +165,18 @@ def test_saved_calls_are_not_repeated_by_a_second_attempt(spark, scratch):
     assert spark.read.parquet(scratch).count() == 50
 
 
+def test_calls_of_a_batch_end_up_in_one_file(spark, scratch):
+    requests = _requests(spark, 50).withColumn("prompt_digest", prompt_digest()).coalesce(1)
+    with pytest.raises(Exception, match="KeyboardInterrupt"):
+        publish_model_calls(requests, _interrupted_early, "r", scratch, save_every=10)
+    assert len(spark.read.parquet(scratch).inputFiles()) == 3
+    publish_model_calls(requests, _steady, "r", scratch, save_every=10)
+    calls = spark.read.parquet(scratch)
+    assert calls.select("participant_id", "product_id").distinct().count() == calls.select("call_id").distinct().count() == 50
+    publish_model_calls(requests, _steady, "other", scratch + "/fresh", save_every=10)
+    assert len(spark.read.parquet(scratch + "/fresh").inputFiles()) == 1
+
+
 def test_assignment_written_back_and_ingest_rerun_is_equal(spark, sf0001, scratch):
     table = os.path.join(scratch, "participants")
     design.write_assignment(spark, sf0001, table)
