@@ -5,24 +5,26 @@ treatment code, numeric covariates and treatment-coded dummies of each
 factor's observed levels (the first level in ascending order is the
 baseline).  Nothing row-level reaches the driver:
 
+* rows travel as they are, a handful of columns each; the 0/1 columns exist only
+  as NumPy matrices inside the tasks, one batch at a time;
 * cross-product matrices (X'X with X'y and y'y) are summed per partition with
-  NumPy inside ``mapInPandas`` and the partials are added up by Spark, so
-  only k x k numbers are collected;
+  NumPy and the partials are added up by Spark, so only k x k numbers are collected;
 * only the k x k solve runs on the driver, on X'X scaled to a unit diagonal
   (raw income beside 0/1 columns makes the unscaled matrix ill-conditioned);
-* residuals are a Spark expression of the coefficients, so SSE, residual
-  moments, per-cluster score sums and the Durbin-Watson sums are ordinary
-  aggregates over the same rows.
+* SSE, residual moments and per-cluster score sums come from further passes over
+  the same rows; for other uses the residual is also a Spark expression.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +58,19 @@ def cross_products(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
             acc += x.T @ x
         yield pd.DataFrame({"pos": np.arange(k * k, dtype=np.int64), "v": acc.ravel()})
 
-    parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(partial, "pos long, v double")
-    totals = parts.groupBy("pos").agg(F.sum("v").alias("v")).collect()
-    out = np.zeros(k * k)
-    for row in totals:
+    return _total(df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(partial, "pos long, v double"), k * k).reshape(k, k)
+
+
+def _total(parts: DataFrame, size: int) -> np.ndarray:
+    """The sum of arrays of ``size`` numbers, given as rows (pos, v)."""
+    out = np.zeros(size)
+    for row in parts.groupBy("pos").agg(F.sum("v").alias("v")).collect():
         out[row["pos"]] = row["v"]
-    return out.reshape(k, k)
+    return out
+
+
+def _numbers(values: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(values.size)), pa.array(values.ravel())], names=["pos", "v"])
 
 
 def _level_sort_key(factor_is_numeric: bool):
@@ -75,11 +84,43 @@ class Design:
     terms: list[str]
     columns: list[Column]
     levels: dict[str, list[str]] = field(default_factory=dict)
+    #: Places of the columns that the treatment multiplies in the last columns.
+    moderated: list[int] = field(default_factory=list)
 
     @property
     def k(self) -> int:
         return len(self.terms)
 
+    @property
+    def coded(self) -> int:
+        """Number of columns that code the factors' levels."""
+        return sum(max(len(values) - 1, 0) for values in self.levels.values())
+
+    def inputs(self) -> list[Column]:
+        """What ``matrix`` needs of a row: treatment, numeric covariates, and the factors as text."""
+        return [*self.columns[1 : self.k - self.coded - len(self.moderated)], *(F.col(f).cast("string") for f in self.levels)]
+
+    def matrix(self) -> Callable[[Sequence[pa.Array]], np.ndarray]:
+        """A function for tasks that turns a batch of the ``inputs`` into rows of the design."""
+        k, moderated = self.k, self.moderated
+        plain = k - self.coded - len(moderated)
+        levels = [pa.array(values, pa.string()) for values in self.levels.values()]
+
+        def build(inputs: Sequence[pa.Array]) -> np.ndarray:
+            x = np.zeros((len(inputs[0]), k))
+            x[:, 0] = 1.0
+            for i, column in enumerate(inputs[: plain - 1], 1):
+                x[:, i] = column.to_numpy(zero_copy_only=False)
+            at = plain
+            for values, column in zip(levels, inputs[plain - 1 :]):
+                code = pc.fill_null(pc.index_in(column, value_set=values), 0).to_numpy(zero_copy_only=False)
+                row = np.flatnonzero(code)
+                x[row, at + code[row] - 1] = 1.0
+                at += max(len(values) - 1, 0)
+            x[:, at:] = x[:, moderated] * x[:, [1]]
+            return x
+        return build
+
 
 def model_rows(frame: DataFrame, y: str = "wtp", numeric=MODEL_NUMERIC, factors=MODEL_FACTORS) -> DataFrame:
     """Rows with the outcome and every covariate present."""
@@ -97,7 +138,8 @@ def observed_levels(rows: DataFrame, factors=MODEL_FACTORS) -> dict[str, list[st
     if not factors:
         return {}
     pairs = F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level")) for f in factors])
-    found = rows.select(F.explode(pairs).alias("p")).select("p.factor", "p.level").distinct().limit(MAX_DESIGN_COLUMNS + 1).collect()
+    combinations = rows.select(*factors).distinct()  # most factors have few levels, so this leaves few rows to take apart
+    found = combinations.select(F.explode(pairs).alias("p")).select("p.factor", "p.level").distinct().limit(MAX_DESIGN_COLUMNS + 1).collect()
     if len(found) > MAX_DESIGN_COLUMNS:
         raise DesignTooWide(f"the factors {', '.join(factors)} have more than {MAX_DESIGN_COLUMNS} levels")
     numeric = {f.name: f.dataType.typeName() in ("long", "integer", "short", "byte") for f in rows.schema.fields}
@@ -116,11 +158,10 @@ def build_design(levels: dict[str, list[str]], treatment: str = TREATMENT, arm:
         for level in values[1:]:
             terms.append(f"{factor}[{level}]")
             cols.append((F.col(factor).cast("string") == F.lit(level)).cast("double"))
-    for term, column in list(zip(terms, cols)):
-        if moderator is not None and (term == moderator or term.startswith(f"{moderator}[")):
-            terms.append(f"treatment:{term}")
-            cols.append(cols[1] * column)
-    return Design(terms, cols, levels)
+    moderated = [i for i, term in enumerate(terms) if moderator and (term == moderator or term.startswith(f"{moderator}["))]
+    terms += [f"treatment:{terms[i]}" for i in moderated]
+    cols += [cols[1] * cols[i] for i in moderated]
+    return Design(terms, cols, levels, moderated)
 
 
 def scaled_inverse(xtx: np.ndarray) -> tuple[np.ndarray, int]:
@@ -186,27 +227,36 @@ def fit_ols(frame: DataFrame, y: str = "wtp", treatment: str = TREATMENT, numeri
         rows.unpersist()
         raise
     design = build_design(levels, treatment, numeric=numeric, moderator=moderator)
-    names = [f"_x{i}" for i in range(design.k)]
-    aug = rows.select(*[c.alias(n) for c, n in zip(design.columns, names)], F.col(y).cast("double").alias("_y"))
-    m = cross_products(aug, names + ["_y"])
-    k = design.k
-    xtx, xty, yty = m[:k, :k], m[:k, k], m[k, k]
+    k, matrix = design.k, design.matrix()
+    inputs = rows.select(*(c.alias(f"_{i}") for i, c in enumerate(design.inputs())), F.col(y).cast("double").alias("_y"))
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((k + 1, k + 1))
+        for batch in batches:
+            *given, outcome = batch.columns
+            v = np.column_stack([matrix(given), outcome.to_numpy(zero_copy_only=False)])
+            total += v.T @ v
+        yield _numbers(total)
+
+    m = _total(inputs.mapInArrow(products, "pos long, v double"), (k + 1) ** 2).reshape(k + 1, k + 1)
+    xtx, xty = m[:k, :k], m[:k, k]
     n = int(round(xtx[0, 0]))
     bread, rank = scaled_inverse(xtx)
     beta = bread @ xty
-    fit = OLSFit(design, rows, y, n, rank, xtx, beta, bread, float("nan"), float("nan"), {})
-    e = fit.residual()
-    stats = rows.select(e.alias("e"), F.col(y).cast("double").alias("y")).agg(
-        F.sum(F.col("e") * F.col("e")).alias("sse"),
-        F.sum("e").alias("s1"),
-        F.sum(F.pow("e", 3)).alias("s3"),
-        F.sum(F.pow("e", 4)).alias("s4"),
-        (F.var_pop("y") * F.count("y")).alias("sst"),
-    ).first()
-    fit.sse = float(stats["sse"]) if stats["sse"] is not None else float("nan")
-    fit.sst = float(stats["sst"]) if stats["sst"] is not None else float("nan")
-    fit.resid_moments = {k_: (float(stats[k_]) if stats[k_] is not None else float("nan")) for k_ in ("s1", "s3", "s4")}
-    return fit
+    mean = xty[0] / n if n else float("nan")
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(5)
+        for batch in batches:
+            *given, outcome = batch.columns
+            v = outcome.to_numpy(zero_copy_only=False)
+            e = v - matrix(given) @ beta
+            total += [e @ e, e.sum(), (e ** 3).sum(), (e ** 4).sum(), ((v - mean) ** 2).sum()]
+        yield _numbers(total)
+
+    sums = _total(inputs.mapInArrow(moments, "pos long, v double"), 5) if n else np.full(5, np.nan)
+    sse, s1, s3, s4, sst = map(float, sums)
+    return OLSFit(design, rows, y, n, rank, xtx, beta, bread, sse, sst, {"s1": s1, "s3": s3, "s4": s4})
 
 
 def classical_table(fit: OLSFit) -> list[tuple]:
@@ -221,40 +271,44 @@ def classical_table(fit: OLSFit) -> list[tuple]:
     return out
 
 
-def design_and_residual(fit: OLSFit, *keep: str) -> tuple[list[str], DataFrame]:
-    """The model rows as design columns ``_x0..`` plus the residual ``_e``, each computed once per row.
-
-    The residual is built from the already projected design columns in a
-    projection of its own; Catalyst keeps a non-trivial column that later
-    expressions use many times in its own projection, so each of the k
-    per-row products that follow reads ``_e`` instead of re-deriving the
-    k-term fitted value.
-    """
-    xs = [f"_x{i}" for i in range(fit.design.k)]
-    design = fit.rows.select(*[F.col(c) for c in keep], *[c.alias(x) for c, x in zip(fit.design.columns, xs)],
-                             F.col(fit.y).cast("double").alias("_y"))
-    fitted = sum((F.lit(float(b)) * F.col(x) for b, x in zip(fit.beta, xs)), F.lit(0.0))
-    return xs, design.select(*keep, *xs, (F.col("_y") - fitted).alias("_e"))
-
-
 def cluster_covariance(fit: OLSFit, cluster: str = UNIT) -> tuple[np.ndarray, int]:
     """Cluster-robust covariance G/(G-1) (N-1)/(N-K) B (sum s s') B and the cluster count G.
 
-    Per-cluster score sums are one grouped aggregate (partial aggregation
-    before the shuffle keeps a hot cluster from landing whole in one task's
-    buffer); their cross-product matrix is summed per partition.
+    Rows are sorted by cluster within each partition, so a task sums the scores s of a cluster as its rows pass by and
+    never holds more than a batch, however large the cluster.
     """
-    names = [f"_s{i}" for i in range(fit.design.k)]
-    xs, e = design_and_residual(fit, cluster)
-    scores = e.select(F.col(cluster), *[(F.col(x) * F.col("_e")).alias(n) for x, n in zip(xs, names)])
-    sums = scores.groupBy(cluster).agg(*[F.sum(n).alias(n) for n in names])
-    meat = cross_products(sums.select(*names, F.lit(1.0).alias("_one")), names + ["_one"])
-    k = fit.design.k
-    g = int(round(meat[k, k]))
-    n = fit.n
+    k, n, beta, matrix = fit.design.k, fit.n, fit.beta, fit.design.matrix()
+    rows = fit.rows.select(
+        F.col(cluster).alias("_cluster"), *(c.alias(f"_{i}") for i, c in enumerate(fit.design.inputs())),
+        F.col(fit.y).cast("double").alias("_y"),
+    )
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, clusters, last, left = np.zeros((k, k)), 0, None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            name, *given, outcome = batch.columns
+            x = matrix(given)
+            scores = x * (outcome.to_numpy(zero_copy_only=False) - x @ beta)[:, None]
+            code = pc.fill_null(name.dictionary_encode().indices, -1).to_numpy(zero_copy_only=False)
+            sums = np.add.reduceat(scores, np.flatnonzero(np.append(True, code[1:] != code[:-1])), axis=0)
+            if left is not None and name[0].as_py() == last:
+                sums[0] += left
+            elif left is not None:
+                sums = np.vstack([left, sums])
+            total += sums[:-1].T @ sums[:-1]
+            clusters += len(sums) - 1
+            last, left = name[-1].as_py(), sums[-1]
+        if left is not None:
+            total += np.outer(left, left)
+            clusters += 1
+        yield _numbers(np.append(total, clusters))
+
+    sums = _total(rows.repartition("_cluster").sortWithinPartitions("_cluster").mapInArrow(products, "pos long, v double"), k * k + 1)
+    meat, g = sums[:-1].reshape(k, k), int(round(sums[-1]))
     factor = (g / (g - 1)) * ((n - 1) / (n - k)) if g > 1 and n > k else float("nan")
-    cov = factor * fit.bread @ meat[:k, :k] @ fit.bread
-    return cov, g
+    return factor * fit.bread @ meat @ fit.bread, g
 
 
 def wald(beta: np.ndarray, cov: np.ndarray) -> tuple[float, int]:

@@ -212,3 +212,26 @@ def test_treatment_by_product_products_equal_the_anova(spark, sf001):
     both = [L.fit_ols(frame, numeric=(), factors=("product_id",), moderator=m) for m in (None, "product_id")]
     anova = models.anova_interaction(spark, sf001).first()
     assert (both[0].sse - both[1].sse) == pytest.approx(anova.ss_interaction, rel=1e-6)
+
+
+def test_moderated_fit_is_the_dense_one_in_batches_of_any_size(spark, sf001):
+    frame = join_profiles(tables.responses(spark, sf001), tables.participants(spark, sf001))
+    fit = L.fit_ols(frame, moderator="gender")
+    inputs = fit.rows.select(*(c.alias(f"i{i}") for i, c in enumerate(fit.design.inputs())), *(
+        c.alias(f"x{i}") for i, c in enumerate(fit.design.columns)
+    )).toArrow().combine_chunks()
+    given = [inputs[c].combine_chunks() for c in inputs.column_names if c.startswith("i")]
+    x = np.column_stack([inputs[f"x{i}"].to_numpy() for i in range(fit.design.k)])
+    assert fit.design.terms[-1].startswith("treatment:gender[") and np.array_equal(fit.design.matrix()(given), x)
+    whole, clusters = L.cluster_covariance(fit)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 3)
+    try:
+        parts, again = L.cluster_covariance(fit)
+    finally:
+        spark.conf.set(size, before)
+    assert again == clusters == fit.rows.select("participant_id").distinct().count()
+    se = np.sqrt(np.diag(whole))
+    assert np.allclose(parts / np.outer(se, se), whole / np.outer(se, se), rtol=0, atol=1e-9)
+    fit.release()
