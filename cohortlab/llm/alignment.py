@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,12 @@ BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PIECE = 512
 #: Characters of text that are tokenized and merged together; a longer text is a run of its own.
 RUN = 1 << 20
+#: A single space between two words: no token reaches across the place before it.
+SEAM = re.compile(r"(?<=\S) (?=\w)")
+#: Words that byte-level patterns keep in one piece.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+#: Words of up to so many characters are remembered with their tokens, and so many of them in a task, the first ones it meets.
+WORD, WORDS = 32, 1 << 17
 #: Up to so many linked id pairs are sent to every executor to look up their counts; more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 COLUMNS = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, links array<long>"
@@ -89,18 +98,46 @@ class Tokenizers:
             for i in ids
         ]
         self.a_size, self.b_size = (np.array([len(t) for t in x], np.int64) for x in (self.a_bytes, self.b_bytes))
+        # A token that holds a space after a visible character could reach across a seam.
+        self.seams = not any(re.search(r"\S ", t.decode(errors="replace")) for t in self.a_bytes + self.b_bytes)
+        # The byte-level pattern keeps a space and the letters after it together, so the merges can start at once.
+        self.keeps_words = self.a.normalizer is None and isinstance(self.a.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel)
+        self.letters = {b: c for c, b in letters.items()}
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
         # Each id as text, followed by what may stand after it in a list of groups.
         self.written = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|;"]
 
-    def tokens(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids by both tokenizers; none where either does not give back a space and the text."""
-        first = [e.ids for e in self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)]
-        second = self.b.encode(texts, num_threads=1)
-        for i, text in enumerate(texts):
-            raw = b" " + text.encode()
-            if not text or b"".join([self.a_bytes[t] for t in first[i]]) != raw or b"".join([self.b_bytes[t] for t in second[i]]) != raw:
-                first[i], second[i] = [], []
-        return first, second
+    def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids by both tokenizers; none where either does not give back a space and the text.
+
+        Texts are cut at their seams, and equal words are tokenized once.
+        """
+        cut = [(SEAM.split(t) if self.seams else [t]) if t else [] for t in texts]
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
+        self.known.update(zip(new, self._word_tokens(new)))
+        ids = [], []
+        for words in cut:
+            found = [self.known[w] for w in words]
+            if None in found:
+                found = []
+            for side, out in enumerate(ids):
+                out.append(np.frombuffer(b"".join([f[side] for f in found]), np.int32))
+        room = WORDS - len(self.known) + len(new)
+        for i, w in enumerate(new):
+            if i >= room or len(w) > WORD:
+                del self.known[w]
+        return ids
+
+    def _word_tokens(self, words: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
+        """Ids of a space and each word by both tokenizers, 4 bytes each, or None where either does not give the text back."""
+        plain = [self.keeps_words and LETTERS.fullmatch(w) is not None for w in words]
+        others = iter(self.a.encode_batch_fast([" " + w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        merge = self.a.model.tokenize
+        for word, p, b in zip(words, plain, self.b.encode(words, num_threads=1)):
+            raw = b" " + word.encode()
+            a = [t.id for t in merge(raw.decode("latin-1").translate(self.letters))] if p else next(others).ids
+            same = b"".join([self.a_bytes[t] for t in a]) == raw and b"".join([self.b_bytes[t] for t in b]) == raw
+            yield (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
 
 
 @cache
@@ -122,6 +159,7 @@ def _linked(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarr
 def _aligned(byte_level: str, pieces: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = _tokenizers(byte_level, pieces)
+        tools.known.clear()
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1)
@@ -144,7 +182,7 @@ def _rows(tools: Tokenizers, texts: list[str]) -> list[pa.Array]:
     """All columns but the ids, for texts whose ends are merged as one list."""
     first, second = tools.tokens(texts)
     n_a, n_b = (np.array([len(t) for t in x], np.int64) for x in (first, second))
-    a, b = (np.fromiter((t for ids in x for t in ids), np.int64) for x in (first, second))
+    a, b = (np.concatenate(x).astype(np.int64) for x in (first, second))
     n_groups, n_links = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
     digests, pairs, links = [""] * len(texts), [[]] * len(texts), [[]] * len(texts)
     if len(a):

@@ -54,6 +54,23 @@ def plain(tools, texts):
                hashlib.sha256(written.encode()).hexdigest() if written else "")
 
 
+def test_words_are_tokenized_once_with_the_tokens_of_the_whole_text():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, alignment.BYTE_LEVEL), encoding="utf-8") as one, open(os.path.join(folder, alignment.PIECES), "rb") as two:
+        tools = alignment.Tokenizers(one.read(), two.read())
+    texts = [
+        "the cat and the cat", "the  cat \n and\tthe cat ", " It's 12 345 cats, isn't it? naïve Straße", "a\u00a0 b \u0301c \u200bd", "Привет мир 日本 語 x² ½ y",
+        "a <|endoftext|> b <s> </s>", "holds ▁ itself and ▁more", "éa e\u0301 ﬁ x", "x" * 50 + " " + "y" * 50,
+    ]
+    whole = zip((e.ids for e in tools.a.encode_batch([" " + t for t in texts], add_special_tokens=False)), tools.b.encode(texts), texts)
+    same = lambda ids, names, text: b"".join(names[i] for i in ids) == b" " + text.encode()
+    expected = [(a, b) if same(a, tools.a_bytes, t) and same(b, tools.b_bytes, t) else ([], []) for a, b, t in whole]
+    assert [(a.tolist(), b.tolist()) for a, b in zip(*tools.tokens(texts))] == expected
+    tools.known.clear()
+    tools.tokens(["the cat and the cat", "and the cat"] * 3)
+    assert set(tools.known) == {"the", "cat", "and"}
+
+
 @pytest.mark.parametrize("broadcast_pairs", [0, 10**6])
 def test_equals_plain_walk(spark, broadcast_pairs):
     folder = os.environ["TOKENIZER_DIR"]
