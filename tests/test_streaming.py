@@ -76,3 +76,9 @@ def test_state_in_rocksdb_unless_the_session_chooses(spark, sf0001, scratch):
     assert "RocksDBStateStoreProvider" in recorded
     # The session's own settings are left as they were.
     assert calllog.STATE_STORE_KEY not in spark.conf.getAll
+
+
+def test_an_up_to_date_table_is_read_without_grouping_its_pairs_again(spark, sf0001, scratch):
+    pairs = calllog.stream_call_log(spark, sf0001, scratch)
+    assert "Aggregate" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == answers_per_pair(tables.call_archive(spark, sf0001)).count()
