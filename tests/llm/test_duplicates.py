@@ -139,6 +139,15 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert without_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_lines_just_within_the_similarity_are_alike(spark):
+    words = " ".join(_words(random.Random(4), 22))
+    line = lambda same, other: f"{words} {'x' * same}{other * (18 - same)}"
+    rows = [(1, line(3, "q")), (2, line(3, "z")), (3, line(2, "w"))]
+    assert {len(text) for _, text in rows} == {150}
+    found = without_repeated_lines(spark.createDataFrame([(i, t, "x", "y") for i, t in rows], DOCS)).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [0], 3: []}
+
+
 def test_words_of_all_scripts():
     def words(*texts):
         raw = [t.encode() for t in texts]
