@@ -6,11 +6,12 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cohortlab.llm.exact_duplicates import exact_duplicate_groups
 from cohortlab.llm.groups import link_members
 from cohortlab.llm.near_duplicates import dart_signatures, near_duplicate_groups
-from cohortlab.llm.repeated_lines import without_repeated_lines
+from cohortlab.llm.repeated_lines import edit_distance, within_edits, without_repeated_lines
 from cohortlab.llm.textbytes import word_hashes
 from cohortlab.llm.vectors import near_duplicate_vectors
 
@@ -69,6 +70,26 @@ def test_few_similar_members_of_a_large_key_are_linked(spark):
     assert set(_components(range(1000, 2000), [p for p in found if p[0] >= 1000]).values()) == {1000}
 
 
+def test_small_keys_are_settled_without_blocks(spark):
+    rng = np.random.default_rng(12)
+    rows, size = [], [2, 3, 4, 9, 16] * 20
+    for key, n in enumerate(size):
+        rows += [(key, 100 * key + i, 7, 7) for i in rng.permutation(n).tolist()]
+    members = spark.createDataFrame(rows, "key long, node long, s1 long, s2 long")
+
+    def no_blocks(content):
+        raise AssertionError("a small key was sent to a block")
+
+    # Only the two last members of each key are similar.
+    last = F.element_at(F.array(*map(F.lit, size)), (F.col("b") / 100).cast("int") + 1) - 1
+    verifier = lambda shared: (
+        lambda pairs: pairs.where((F.col("b") % 100 == last) & (F.col("a") == F.col("b") - 1)),
+        shared.selectExpr("node", "0 as content", "1 as bytes"),
+    )
+    found = {(r.a, r.b) for r in link_members(members, 20, verifier, no_blocks).collect()}
+    assert found == {(100 * key + n - 2, 100 * key + n - 1) for key, n in enumerate(size)}
+
+
 def test_loosely_similar_texts_make_few_links_and_lose_none(spark):
     rng = random.Random(13)
     base = _words(rng, 60)
@@ -148,6 +169,22 @@ def test_lines_just_within_the_similarity_are_alike(spark):
     assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [0], 3: []}
 
 
+def test_edits_by_words_are_never_fewer_than_the_distance():
+    rng = random.Random(5)
+    quick = 0
+    for _ in range(2000):
+        one = _words(rng, rng.randrange(1, 12))
+        two = list(one)
+        for _ in range(rng.randrange(4)):
+            place = rng.randrange(len(two) + 1)
+            two[place : place + rng.randrange(2)] = rng.choice(([], ["other"], [rng.choice(one)[:-1] + "x"]))
+        x, y = " ".join(one), " ".join(two)
+        distance = edit_distance(x, y)
+        assert not within_edits(x, y, distance - 1)
+        quick += within_edits(x, y, distance + 2)
+    assert quick > 1000 and within_edits("", "", 0) and not within_edits("", "a", 0)
+
+
 def test_words_of_all_scripts():
     def words(*texts):
         raw = [t.encode() for t in texts]
